@@ -15,13 +15,17 @@ N = "drm_keys_needed"
 
 
 def discrete_quantile(p: float, col: str = N) -> Column:
-    """Exact discrete quantile: smallest value with share >= p at or below it."""
-    return F.expr(f"percentile_disc({float(p)}) WITHIN GROUP (ORDER BY `{col}`)").cast("bigint")
+    """Exact discrete quantile: smallest value with share >= p at or below it.
+
+    Returns the aggregate itself (a DOUBLE), so it can also run ``.over()`` a
+    window; cast the result to the value's type.
+    """
+    return F.expr(f"percentile_disc({float(p)}) WITHIN GROUP (ORDER BY `{col}`)")
 
 
 def approx_quantile(p: float, col: str = N, accuracy: int = 10_000) -> Column:
     """Quantile from Spark's mergeable GK sketch; rank error <= 1/accuracy."""
-    return F.percentile_approx(F.col(col), float(p), accuracy).cast("bigint")
+    return F.percentile_approx(F.col(col), float(p), accuracy)
 
 
 def rounded(col: Column, scale: int = 0) -> Column:
