@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A request Date gives a day when, after trimming white space, it is
-# yyyy-mm-dd alone or followed by a space or "T" and a clock time.
-REQUEST_DATE_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)?$"
-_EDGE_SPACE = r"^\s+|\s+$"
+# yyyy-mm-dd alone or followed by a space or "T" and a clock time.  The
+# surrounding white space is matched by the pattern itself.
+REQUEST_DATE_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2})(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)?\s*$"
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -26,9 +26,9 @@ def request_day(text: Column | str) -> Column:
     row never fails a job.
     """
     col = F.col(text) if isinstance(text, str) else text
-    trimmed = F.regexp_replace(col, _EDGE_SPACE, "")
-    ymd = F.regexp_extract(trimmed, REQUEST_DATE_PATTERN, 1)
-    return F.try_to_date(F.nullif(ymd, F.lit("")), "yyyy-MM-dd")
+    ymd = F.regexp_extract(col, REQUEST_DATE_PATTERN, 1)
+    # The pattern fixes the layout; the cast rejects impossible calendar dates.
+    return F.nullif(ymd, F.lit("")).try_cast("date")
 
 
 def utc_day(ts: Column | str) -> Column:

@@ -222,16 +222,20 @@ def daily_demand(viewer_days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def gap_filled(daily: DataFrame, rules: DemandRules = DEFAULT_RULES, by: Sequence[str] = ()) -> DataFrame:
     """Every window day present, 0 where no customer needed a key.
 
-    With segments, each segment present in ``daily`` gets every window day:
-    the calendar is generated per segment row (one row per segment), so the
-    grid is produced without a join.
+    With segments, each segment's days are packed into a map in one
+    aggregation (at most one entry per window day, so the group is bounded by
+    the calendar) and the calendar is generated from that row; the counts are
+    computed once and no join is needed.
     """
     days = F.explode(F.sequence(F.lit(rules.start), F.lit(rules.end), F.expr("INTERVAL 1 DAY")))
     if by:
-        grid = daily.select(*by).distinct().select(*by, days.alias("date"))
+        packed = daily.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("date", N))).alias("_days"))
+        grid = packed.select(*by, "_days", days.alias("date"))
+        count = F.try_element_at(F.col("_days"), F.col("date"))
+        filled = grid.select(*by, "date", count.alias(N))
     else:
-        grid = window_days(daily.sparkSession, rules.start, rules.end)
-    filled = grid.join(daily.select(*by, "date", N), [*by, "date"], "left")
+        calendar = window_days(daily.sparkSession, rules.start, rules.end)
+        filled = calendar.join(daily.select("date", N), ["date"], "left")
     return filled.select(
         *by,
         "date",

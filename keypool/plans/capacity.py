@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keypool.config import DEFAULT_CAPACITY, Capacity
 from keypool.operators import capacity as C
+from keypool.operators import concurrency
 from keypool.operators import series as S
-from keypool.plans.demand import daily_series
+from keypool.plans.demand import daily_series, saved_series
 from keypool.session import run_dir
 from keypool.sources.tables import read_inputs, save_table
 
@@ -25,10 +26,10 @@ def capacity_planning_report(spark: SparkSession, folder: str) -> DataFrame:
     """Observed demand against keys held and quota, the ceiling and the excess.
 
     Also delivers the per-day rolling averages and the before/after-cutover
-    comparison as tables.
+    comparison as tables.  The series is built and saved once; the three
+    outputs are computed from the saved table.
     """
-    series = daily_series(read_inputs(spark, folder))
-    return capacity_report(series, run_dir(spark, "tables"))
+    return capacity_report(saved_series(spark, folder), run_dir(spark, "tables"))
 
 
 def ceiling_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,3 +46,14 @@ def daily_dashboard_feed(spark: SparkSession, folder: str) -> DataFrame:
     """One row per day for the dashboard, written as the table it reads."""
     feed = C.dashboard_feed(daily_series(read_inputs(spark, folder)))
     return save_table(feed, FEED_TABLE, run_dir(spark, f"tables/{FEED_TABLE}")).orderBy("date")
+
+
+def concurrent_key_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: the peak number of keys held at once, and when.
+
+    A key is held for two hours from each play start or timed key request,
+    in five-minute slots.  Columns: date, peak_concurrent_keys, peak_at,
+    holders_starting.
+    """
+    inputs = read_inputs(spark, folder)
+    return concurrency.peak_concurrency([inputs.views_a, inputs.views_b], inputs.requests).orderBy("date")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keypool.config import DEFAULT_RULES
+from keypool.operators import arima
 from keypool.operators import demand as D
 from keypool.operators import forecast as FC
+from keypool.operators import seasonality
 from keypool.plans.demand import daily_series, sources_of
 from keypool.sources.tables import read_inputs
 
@@ -29,3 +31,24 @@ def subscriber_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares fit of daily demand on active listed contracts."""
     inputs = read_inputs(spark, folder)
     return FC.subscriber_regression(daily_series(inputs), FC.contracts_begun(inputs.subscriptions))
+
+
+def arima_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """7-day forecast from a weekly-differenced AR(1) fitted by exact maximum likelihood.
+
+    Columns: date, step, forecast_keys, lower_95, upper_95 and the fitted
+    phi, mu, sigma2 and aic (the same on every row).
+    """
+    filled = D.gap_filled(daily_series(read_inputs(spark, folder)), DEFAULT_RULES)
+    return arima.forecast_seasonal_ar1_ml(filled).orderBy("step")
+
+
+def seasonality_budget_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekday, holiday and event factors and the trend drift of daily demand.
+
+    Columns: component, label, date, factor, days (see
+    :func:`keypool.operators.seasonality.seasonal_factors`).
+    """
+    filled = D.gap_filled(daily_series(read_inputs(spark, folder)), DEFAULT_RULES)
+    # The four components read the series four times: materialize it once.
+    return seasonality.seasonal_factors(filled.checkpoint())
