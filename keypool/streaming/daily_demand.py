@@ -5,7 +5,11 @@ their declared schemas; the catalogue and the subscriptions are fixed tables
 joined to each micro-batch (stream-static left-semi joins).  Each source is
 reduced to (customer, day) rows, the three are unioned, and
 
-* ``withWatermark`` on the day (midnight UTC as a TIMESTAMP) bounds state;
+* ``withWatermark`` on the day (midnight UTC as a TIMESTAMP) bounds state.
+  A row is dropped as late once its day is at or before the newest day seen
+  minus the allowance; with two chained stateful operators Spark applies
+  the watermark of two micro-batches back to incoming rows, so rows are
+  kept a little longer than the allowance, never shorter;
 * ``dropDuplicates`` on (customer, day) keeps one row per customer-day across
   streams and micro-batches, so a customer counts once per day;
 * a per-day ``count`` of customers gives the demand, emitted in update mode:
@@ -95,10 +99,11 @@ def daily_counts(viewer_days: DataFrame, lateness_days: int = 14) -> DataFrame:
     return unique.groupBy("day_start").agg(F.count("CustomerID").alias("drm_keys_needed"))
 
 
-def _sink_writer(sink: str, cap: Capacity):
+def _sink_writer(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        day = F.date_from_unix_date((F.unix_seconds("day_start") / F.lit(86_400)).cast("int"))
         rows = batch.select(
-            F.to_date(F.col("day_start")).alias("date"),
+            day.alias("date"),
             F.col("drm_keys_needed").cast("bigint").alias("drm_keys_needed"),
         )
         rows.write.mode("append").parquet(f"{sink}/batch_id={batch_id}")
@@ -112,7 +117,6 @@ def start_daily_demand(
     catalog: DataFrame,
     subscriptions: DataFrame,
     rules: DemandRules = DEFAULT_RULES,
-    cap: Capacity = DEFAULT_CAPACITY,
     lateness_days: int = 14,
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
@@ -123,7 +127,7 @@ def start_daily_demand(
     )
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_sink_writer(paths.sink, cap))
+        .foreachBatch(_sink_writer(paths.sink))
         .option("checkpointLocation", paths.checkpoint)
         .queryName("keypool_daily_demand")
     )
