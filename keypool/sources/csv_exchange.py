@@ -37,10 +37,23 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# Spark's reader would map a quoted empty field to NULL, like an unquoted one,
+# because both markers default to "".  Quoted empties are read as this
+# private-use character instead and turned back into "".
+EMPTY_MARK = "\ue000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a header CSV export under ``schema``; bad values fail the read."""
-    opts = {**CSV_OPTIONS, "emptyValue": "", "mode": "FAILFAST", "multiLine": "true"}
-    return spark.read.schema(schema).options(**opts).csv(path)
+    opts = {**CSV_OPTIONS, "emptyValue": EMPTY_MARK, "mode": "FAILFAST", "multiLine": "true"}
+    raw = spark.read.schema(schema).options(**opts).csv(path)
+    cols = []
+    for field in schema.fields:
+        col = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.StringType):
+            col = F.when(col == F.lit(EMPTY_MARK), F.lit("")).otherwise(col)
+        cols.append(col.alias(field.name))
+    return raw.select(*cols)
 
 
 def unmatched_rows(source: DataFrame, copy: DataFrame) -> DataFrame:
