@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keypool.config import DEFAULT_CAPACITY, Capacity
@@ -16,7 +16,7 @@ from keypool.functions.stats import N, rounded
 from keypool.operators.outliers import with_flags
 
 
-def _ceiling(mean: F.Column, sd: F.Column, cap: Capacity) -> F.Column:
+def _ceiling(mean: Column, sd: Column, cap: Capacity) -> Column:
     return (mean + F.lit(cap.k_sigma) * sd) * F.lit(cap.buffer)
 
 
@@ -55,7 +55,7 @@ def ceiling_coverage(daily: DataFrame, cap: Capacity = DEFAULT_CAPACITY, by: Seq
     days = F.count(F.lit(1))
     undefined = F.max("_level").isNull()
 
-    def pct(cond: F.Column) -> F.Column:
+    def pct(cond: Column) -> Column:
         return F.when(undefined, F.lit(None).cast("double")).otherwise(F.count_if(cond) * F.lit(100.0) / days)
 
     return marked.groupBy(*by).agg(

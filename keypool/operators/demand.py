@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keypool.config import DEFAULT_RULES, DemandRules
@@ -250,29 +250,57 @@ def demand_by_source(sources: Mapping[str, DataFrame]) -> DataFrame:
     return tagged.groupBy("source", F.col(DAY).alias("date")).agg(F.count_distinct(CUSTOMER).alias(N))
 
 
-def source_combinations(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Customer-days per combination of sources holding them.
+def source_bits(sources: Mapping[str, DataFrame]) -> dict[str, int]:
+    """One bit per source, assigned in alphabetical order of the names."""
+    return {name: 1 << i for i, name in enumerate(sorted(sources))}
+
 
-    Each source gets one bit; ``bit_or`` per (customer, day) gives the set, a
-    map-side-combinable aggregate.  Names are joined with '+' in alphabetical
-    order.  NULL customers are left out.
+def customer_day_masks(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """(CustomerID, view_date, mask): the set of sources holding each pair.
+
+    ``bit_or`` is a map-side-combinable aggregate, so repeats collapse before
+    the shuffle on (customer, day).  NULL customers form their own pairs.
     """
-    names = sorted(sources)
-    bits = {name: 1 << i for i, name in enumerate(names)}
-    tagged = [
-        df.where(F.col(CUSTOMER).isNotNull()).select(CUSTOMER, DAY, F.lit(bits[name]).alias("bit"))
-        for name, df in sources.items()
-    ]
+    bits = source_bits(sources)
+    tagged = [df.select(CUSTOMER, DAY, F.lit(bits[name]).alias("bit")) for name, df in sources.items()]
     union = tagged[0]
     for part in tagged[1:]:
         union = union.unionByName(part)
-    masks = union.groupBy(CUSTOMER, DAY).agg(F.bit_or("bit").alias("mask"))
-    label = F.concat_ws(
-        "+", *[F.when((F.col("mask").bitwiseAND(F.lit(bits[n]))) != 0, F.lit(n)) for n in names]
-    )
+    return union.groupBy(CUSTOMER, DAY).agg(F.bit_or("bit").alias("mask"))
+
+
+def has_source(bit: int) -> Column:
+    return F.col("mask").bitwiseAND(F.lit(bit)) != F.lit(0)
+
+
+def source_combinations(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Customer-days per combination of sources holding them.
+
+    Names are joined with '+' in alphabetical order.  NULL customers are
+    left out.
+    """
+    bits = source_bits(sources)
+    masks = customer_day_masks(sources).where(F.col(CUSTOMER).isNotNull())
+    label = F.concat_ws("+", *[F.when(has_source(bits[n]), F.lit(n)) for n in sorted(bits)])
     return masks.groupBy(label.alias("sources")).agg(F.count(F.lit(1)).alias("customer_days"))
 
 
+def daily_source_breakdown(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Per day: total demand, each source's customers, customers in one source only.
+
+    Everything comes from one (customer, day) aggregation.  Columns:
+    ``date, drm_keys_needed, <source>`` per source, ``only_one_source``.
+    """
+    bits = source_bits(sources)
+    masks = customer_day_masks(sources)
+    known = F.col(CUSTOMER).isNotNull()
+    single = F.bit_count(F.col("mask")) == F.lit(1)
+    per_source = [F.count_if(known & has_source(bit)).alias(name) for name, bit in bits.items()]
+    return masks.groupBy(F.col(DAY).alias("date")).agg(
+        F.count(CUSTOMER).alias(N), *per_source, F.count_if(known & single).alias("only_one_source")
+    )
+
+
 def device_demand(
     requests: DataFrame, subscriptions: DataFrame, rules: DemandRules = DEFAULT_RULES
 ) -> DataFrame:

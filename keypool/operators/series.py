@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keypool.config import DEFAULT_CAPACITY, Capacity
@@ -86,7 +86,7 @@ def monthly_trend(daily: DataFrame, by_year: bool = False, by: Sequence[str] = (
     ).orderBy(*by, *order)
 
 
-def day_type(weekend_days: Sequence[int]) -> F.Column:
+def day_type(weekend_days: Sequence[int]) -> Column:
     return F.when(F.col("day_of_week_num").isin(list(weekend_days)), F.lit("Weekend")).otherwise(F.lit("Weekday"))
 
 

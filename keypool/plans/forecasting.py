@@ -10,6 +10,7 @@ from keypool.operators import demand as D
 from keypool.operators import forecast as FC
 from keypool.operators import seasonality
 from keypool.plans.demand import daily_series, sources_of
+from keypool.session import shared_dir
 from keypool.sources.tables import read_inputs
 
 
@@ -50,5 +51,7 @@ def seasonality_budget_model(spark: SparkSession, folder: str) -> DataFrame:
     :func:`keypool.operators.seasonality.seasonal_factors`).
     """
     filled = D.gap_filled(daily_series(read_inputs(spark, folder)), DEFAULT_RULES)
-    # The four components read the series four times: materialize it once.
+    # The four components read the series four times: checkpoint it once to
+    # the shared folder (which also cuts the lineage back to the raw logs).
+    shared_dir(spark)
     return seasonality.seasonal_factors(filled.checkpoint())

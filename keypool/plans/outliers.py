@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keypool.functions.dates import calendar_columns
 from keypool.operators import demand as D
 from keypool.operators import outliers as O
 from keypool.plans.demand import daily_series, sources_of
@@ -56,29 +57,20 @@ def outlier_flags_by_source(spark: SparkSession, folder: str) -> DataFrame:
 def outlier_days_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Each flagged day of the total series, split by the customers each source gave.
 
-    ``only_one_source`` counts customers that day found in exactly one source.
+    ``only_one_source`` counts customers that day found in exactly one
+    source.  The total, the per-source counts and the single-source count all
+    come from one (customer, day) aggregation of the three sources.
     """
-    inputs = read_inputs(spark, folder)
-    sources = sources_of(inputs)
-    flagged = O.with_flags(daily_series(inputs)).where(O.is_flagged())
-    per_source = D.demand_by_source(sources)
-    wide = per_source.groupBy("date").pivot("source", [D.SOURCE_A, D.SOURCE_B, D.SOURCE_REQUESTS]).agg(F.first(D.N))
-    counts = D.tagged_union(sources).where(F.col(D.CUSTOMER).isNotNull())
-    per_pair = counts.groupBy(D.CUSTOMER, D.DAY).agg(F.count_distinct("source").alias("_k"))
-    singles = (
-        per_pair.where(F.col("_k") == 1)
-        .groupBy(F.col(D.DAY).alias("date"))
-        .agg(F.count(F.lit(1)).alias("only_one_source"))
-    )
-    out = flagged.select("date", D.N, "sigma2_flag", "iqr_flag").join(wide, "date", "left").join(singles, "date", "left")
-    zero = F.lit(0).cast("bigint")
-    return out.select(
+    breakdown = D.daily_source_breakdown(sources_of(read_inputs(spark, folder)))
+    series = breakdown.select("*", *calendar_columns("date"))
+    flagged = O.with_flags(series).where(O.is_flagged())
+    return flagged.select(
         "date",
         D.N,
         "sigma2_flag",
         "iqr_flag",
-        F.coalesce(F.col(D.SOURCE_A), zero).alias("view_a_customers"),
-        F.coalesce(F.col(D.SOURCE_B), zero).alias("view_b_customers"),
-        F.coalesce(F.col(D.SOURCE_REQUESTS), zero).alias("request_customers"),
-        F.coalesce(F.col("only_one_source"), zero).alias("only_one_source"),
+        F.col(D.SOURCE_A).alias("view_a_customers"),
+        F.col(D.SOURCE_B).alias("view_b_customers"),
+        F.col(D.SOURCE_REQUESTS).alias("request_customers"),
+        "only_one_source",
     )

@@ -71,7 +71,11 @@ def ingest(spark: SparkSession, inputs: Inputs, namespace: str, location: str) -
         target = f"`{namespace}`.`{name}`"
         if name == "key_requests":
             typed = df.select(*df.columns, request_day("Date").alias("request_day"))
-            typed.where(F.col("request_day").isNotNull()).write.insertInto(target, overwrite=True)
+            # Cluster rows by day before the partitioned write; adaptive
+            # execution sizes the partitions, so each day becomes a few
+            # well-sized files instead of one small file per scan task.
+            dated = typed.where(F.col("request_day").isNotNull()).hint("rebalance", "request_day")
+            dated.write.insertInto(target, overwrite=True)
             bad = typed.where(F.col("request_day").isNull()).select(*df.columns)
             bad.write.insertInto(f"`{namespace}`.`{QUARANTINE}`", overwrite=True)
             parts.append(_count(spark.table(f"`{namespace}`.`{QUARANTINE}`"), name, "rows_quarantined"))
