@@ -12,6 +12,15 @@ from keypool.plans.demand import daily_series, saved_series
 from keypool.session import run_dir
 from keypool.sources.tables import read_inputs, save_table
 
+# Jobs of this module, for the command-line runner.
+JOBS = (
+    "capacity_planning_report",
+    "ceiling_coverage",
+    "drawdown_utilization",
+    "daily_dashboard_feed",
+    "concurrent_key_demand",
+)
+
 FEED_TABLE = "daily_dashboard_feed"
 
 

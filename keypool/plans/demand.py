@@ -16,6 +16,24 @@ from keypool.operators import demand as D
 from keypool.session import run_dir
 from keypool.sources.tables import Inputs, publish_view, read_inputs, save_table
 
+# Jobs of this module, for the command-line runner.
+JOBS = (
+    "daily_demand_build",
+    "locked_viewers_a",
+    "locked_viewers_b",
+    "request_customer_days",
+    "validated_requesters",
+    "all_viewers",
+    "daily_demand_gap_filled",
+    "daily_demand_by_source",
+    "daily_device_demand",
+    "active_subscription_demand",
+    "unvalidated_requesters",
+    "source_overlap",
+    "ghost_requesters",
+    "approx_daily_demand",
+)
+
 SERIES_TABLE = "daily_key_demand_results"
 SERIES_VIEW = "daily_drm_demand"
 

@@ -13,6 +13,15 @@ from keypool.plans.demand import daily_series, sources_of
 from keypool.session import shared_dir
 from keypool.sources.tables import read_inputs
 
+# Jobs of this module, for the command-line runner.
+JOBS = (
+    "demand_forecast",
+    "demand_forecast_by_source",
+    "subscriber_regression",
+    "arima_demand_forecast",
+    "seasonality_budget_model",
+)
+
 
 def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Seasonal AR(1) forecast of the 7 days after the window."""

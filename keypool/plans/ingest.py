@@ -9,6 +9,12 @@ from keypool.session import run_dir
 from keypool.sources import csv_exchange, ingest
 from keypool.sources.tables import read_inputs
 
+# Jobs of this module, for the command-line runner.
+JOBS = (
+    "raw_ingest",
+    "csv_ingest",
+)
+
 NAMESPACE = "keypool_raw"
 
 

@@ -11,6 +11,17 @@ from keypool.operators import outliers as O
 from keypool.plans.demand import daily_series, sources_of
 from keypool.sources.tables import publish_view, read_inputs
 
+# Jobs of this module, for the command-line runner.
+JOBS = (
+    "outlier_fences",
+    "approx_quartile_fences",
+    "outlier_flags",
+    "outlier_summary",
+    "outlier_detection_report",
+    "outlier_flags_by_source",
+    "outlier_days_by_source",
+)
+
 FLAGS_VIEW = "outlier_flags"
 SUMMARY_VIEW = "outlier_summary"
 

@@ -7,6 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from keypool.operators import profile as PR
 from keypool.sources.tables import read_inputs
 
+# Jobs of this module, for the command-line runner.
+JOBS = (
+    "table_row_counts",
+    "locked_content_share",
+    "request_log_profile",
+    "approx_request_profile",
+    "devices_per_customer",
+    "null_audit",
+    "date_range_audit",
+    "bad_request_dates",
+    "unknown_title_views",
+    "duplicate_row_audit",
+)
+
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """One row count per input table."""

@@ -16,6 +16,20 @@ from keypool.plans.demand import daily_series, saved_series
 from keypool.session import run_dir
 from keypool.sources.tables import read_inputs, save_table
 
+# Jobs of this module, for the command-line runner.
+JOBS = (
+    "descriptive_stats_report",
+    "weekday_profile",
+    "monthly_trend",
+    "monthly_trend_by_year",
+    "weekend_split",
+    "weekend_premium",
+    "peak_day",
+    "weekly_summary",
+    "rolling_average",
+    "period_comparison",
+)
+
 
 def series_of(spark: SparkSession, folder: str, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     return daily_series(read_inputs(spark, folder), rules)

@@ -66,3 +66,13 @@ def test_no_python_in_plans(spark, folder, job):
     for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_command_line_lists_every_job(capsys):
+    from keypool.__main__ import main
+    from keypool.plans.registry import batch_jobs
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert listed == sorted(batch_jobs()) and len(listed) >= 50
+    assert all(callable(f) for f in batch_jobs().values())
