@@ -133,8 +133,9 @@ def validated_requesters(
 ) -> DataFrame:
     """Request customer-days whose customer ever held a listed package.
 
-    "Ever" includes subscriptions that began after the request: the rule the
-    original analysis applied when no daily subscription status existed.
+    "Ever" includes subscriptions that began after the request, a practical
+    rule where no daily subscription status exists; see
+    :func:`active_subscription_pairs` for the point-in-time rule.
     """
     return request_pairs(requests, rules).join(listed_customers(subscriptions, rules), CUSTOMER, "left_semi")
 
