@@ -87,8 +87,12 @@ def request_rows(requests: DataFrame, rules: DemandRules = DEFAULT_RULES) -> Dat
     """(CustomerID, view_date, Mac) of requests in the window from real customers.
 
     Rows whose Date gives no day are skipped; Mac is kept exactly as given.
+    Typed request tables already carry ``request_day`` (their partition
+    column): it is used as is, so the window prunes partitions instead of
+    parsing text.
     """
-    rows = requests.select(CUSTOMER, request_day("Date").alias(DAY), "Mac")
+    day = F.col("request_day") if "request_day" in requests.columns else request_day("Date")
+    rows = requests.select(CUSTOMER, day.alias(DAY), "Mac")
     return rows.where(
         F.col(DAY).between(F.lit(rules.start), F.lit(rules.end))
         & F.col(CUSTOMER).isNotNull()

@@ -54,6 +54,25 @@ def declare_tables(spark: SparkSession, namespace: str, location: str) -> None:
     )
 
 
+def catalog_setup(spark: SparkSession, namespace: str, location: str, use: bool = False) -> DataFrame:
+    """Create the namespace and declare its tables, idempotently.
+
+    With ``use=True`` the namespace also becomes the session's current one,
+    so later unqualified table names resolve there.  Returns the declared
+    layout: one row per (tbl, column_name, data_type).
+    """
+    declare_namespace(spark, namespace, location)
+    declare_tables(spark, namespace, location)
+    if use:
+        spark.catalog.setCurrentDatabase(namespace)
+    rows = [
+        (t.name, c.name, c.dataType)
+        for t in spark.catalog.listTables(namespace)
+        for c in spark.catalog.listColumns(t.name, namespace)
+    ]
+    return spark.createDataFrame(rows, "tbl string, column_name string, data_type string")
+
+
 def _count(df: DataFrame, tbl: str, column: str) -> DataFrame:
     zero = F.lit(0).cast("bigint")
     cols = {"rows_read": zero, "rows_written": zero, "rows_quarantined": zero}

@@ -49,6 +49,23 @@ def read_inputs(spark: SparkSession, folder: str) -> Inputs:
     )
 
 
+def read_namespace(spark: SparkSession, namespace: str) -> Inputs:
+    """The five inputs from catalog tables of ``namespace`` (for example the
+    typed tables written by the raw ingest).  Typed key requests carry their
+    ``request_day`` partition column, which the demand jobs use directly."""
+
+    def table(name: str) -> DataFrame:
+        return spark.table(f"`{namespace}`.`{name}`")
+
+    return Inputs(
+        catalog=table("title_catalog"),
+        subscriptions=table("service_subscriptions"),
+        requests=table("key_requests"),
+        views_a=table("view_log_a"),
+        views_b=table("view_log_b"),
+    )
+
+
 def save_table(
     df: DataFrame,
     name: str,

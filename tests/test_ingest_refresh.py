@@ -90,3 +90,17 @@ def test_refresh_replaces_recent_days_only(spark, inputs):
     assert refreshed == expected
     assert {tuple(r) for r in refresh_daily_demand(inputs, table, cut).collect()} == expected
     assert read_series(spark, table).groupBy("date").count().where("count > 1").count() == 0
+
+
+def test_jobs_run_on_typed_tables_with_partition_pruning(spark, inputs):
+    from keypool.operators import demand as D
+    from keypool.sources.tables import read_namespace
+
+    location = tempfile.mkdtemp(prefix="keypool-typed-")
+    layout = ingest.catalog_setup(spark, "keypool_typed", location)
+    assert {r.tbl for r in layout.collect()} >= {"key_requests", "view_log_a", "key_requests_quarantine"}
+    ingest.ingest(spark, inputs, "keypool_typed", location).collect()
+    typed = read_namespace(spark, "keypool_typed")
+    assert {tuple(r) for r in daily_series(typed).collect()} == {tuple(r) for r in daily_series(inputs).collect()}
+    plan = D.request_pairs(typed.requests)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(request_day" in plan
