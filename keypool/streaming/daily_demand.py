@@ -35,6 +35,7 @@ from keypool.functions.dates import request_day, utc_day
 from keypool.functions.stats import rounded
 from keypool.operators.demand import listed_customers, locked_titles
 from keypool.schemas import KEY_REQUESTS, VIEW_LOG
+from keypool.session import shared_dir
 
 
 @dataclass(frozen=True)
@@ -68,8 +69,16 @@ def viewer_day_stream(
     rules: DemandRules = DEFAULT_RULES,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming (CustomerID, day) rows of the three demand sources."""
-    locked = locked_titles(catalog, rules)
+    """Streaming (CustomerID, day) rows of the three demand sources.
+
+    The catalogue and subscriptions are fixed for the life of the query: the
+    locked-title ids and the listed customers are computed once and
+    checkpointed to the shared folder, so each micro-batch joins against
+    those compact sets instead of re-aggregating the dimension tables.
+    """
+    shared_dir(spark)
+    locked = locked_titles(catalog, rules).distinct().checkpoint()
+    listed = listed_customers(subscriptions, rules).checkpoint()
     lo, hi = F.lit(rules.start), F.lit(rules.end)
     views = []
     for path in (paths.views_a, paths.views_b):
@@ -86,7 +95,7 @@ def viewer_day_stream(
         F.col("day").between(lo, hi)
         & F.col("CustomerID").isNotNull()
         & (F.col("CustomerID") != F.lit(rules.sentinel_id))
-    ).join(listed_customers(subscriptions, rules), "CustomerID", "left_semi")
+    ).join(listed, "CustomerID", "left_semi")
     return views[0].unionByName(views[1]).unionByName(requests.select("CustomerID", "day"))
 
 
