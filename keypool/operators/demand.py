@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keypool.config import DEFAULT_RULES, DemandRules
+from keypool.functions.catalog import origin_country
 from keypool.functions.dates import (
     calendar_columns,
     request_day,
@@ -193,6 +194,24 @@ def demand_sources(
     }
 
 
+def locked_view_days_by_country(
+    views: DataFrame, catalog: DataFrame, rules: DemandRules = DEFAULT_RULES
+) -> DataFrame:
+    """(country, CustomerID, view_date) of plays of locked titles in the window.
+
+    ``country`` is the title's normalised country of origin.  The catalogue
+    side (id, country of locked titles) is a small dimension, broadcast when
+    under the size threshold.
+    """
+    titles = catalog.where(F.col("isDRM") == F.lit(rules.locked_flag)).select(
+        F.col("id").alias("MovieID"), origin_country("PublishCountry").alias("country")
+    )
+    plays = views.where(utc_window_filter("Date", rules.start, rules.end)).select(
+        CUSTOMER, "MovieID", utc_day("Date").alias(DAY)
+    )
+    return plays.join(titles, "MovieID", "inner").select("country", CUSTOMER, DAY)
+
+
 def tagged_union(sources: Mapping[str, DataFrame], name: str = "source") -> DataFrame:
     """Union of (CustomerID, view_date) sources with a column naming each."""
     parts = [df.select(F.lit(src).alias(name), CUSTOMER, DAY) for src, df in sources.items()]

@@ -32,6 +32,7 @@ JOBS = (
     "source_overlap",
     "ghost_requesters",
     "approx_daily_demand",
+    "demand_by_origin_country",
 )
 
 SERIES_TABLE = "daily_key_demand_results"
@@ -188,3 +189,18 @@ def approx_daily_demand(spark: SparkSession, folder: str, lg_config_k: int = 14)
     return sketches.groupBy(F.col(D.DAY).alias("date")).agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("approx_keys_needed")
     )
+
+
+def demand_by_origin_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers per day playing locked titles of each origin country.
+
+    Both view logs count (a customer once per country and day); key requests
+    name no title and are not used.  Countries are normalised across
+    spellings.  Columns: country, date, drm_keys_needed.
+    """
+    inputs = read_inputs(spark, folder)
+    plays = D.locked_view_days_by_country(inputs.views_a, inputs.catalog).unionByName(
+        D.locked_view_days_by_country(inputs.views_b, inputs.catalog)
+    )
+    counts = D.daily_demand(plays, by=["country"])
+    return counts.select("country", "date", D.N).orderBy("country", "date")

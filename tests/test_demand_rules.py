@@ -144,3 +144,35 @@ def test_repeats_and_order_do_not_change_counts(spark, tables):
         views_b=tables.views_b.unionByName(tables.views_b),
     )
     assert counts(P.daily_series(doubled)) == base
+
+
+def test_origin_country_merges_spellings(spark):
+    from keypool.functions.catalog import origin_country
+
+    # Made-up catalogue spellings of the same countries.
+    cases = {
+        "VIET NAM": "Vietnam", " Việt Nam ": "Vietnam", "Việt Nam": "Vietnam",
+        "Hàn Quốc": "South Korea", "Korea": "South Korea", "Mỹ": "United States", "USA": "United States",
+        "Nhật Bản": "Japan", "Atlantis": "Atlantis", "  ": "Unknown",
+    }
+    df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "c string")
+    got = {r.c: r.n for r in df.select("c", origin_country("c").alias("n")).collect()}
+    assert got.pop(None) == "Unknown"
+    assert got == cases
+
+
+def test_demand_by_origin_country_counts(spark):
+    from keypool.plans import demand as P2
+
+    catalog = [(10, 1), (11, 1), (12, 1), (20, 0)]
+    views_a = [(1, 10, "2020-04-03 08:00:00"), (1, 11, "2020-04-03 09:00:00"), (2, 12, "2020-04-03 10:00:00")]
+    views_b = [(3, 10, "2020-04-03 11:00:00"), (1, 10, "2020-04-03 12:00:00"), (4, 20, "2020-04-03 12:00:00")]
+    t = frames(spark, catalog=catalog, views_a=views_a, views_b=views_b)
+    countries = {10: "VIET NAM", 11: "Việt Nam", 12: None, 20: "Japan"}
+    t["title_catalog"] = t["title_catalog"].withColumn(
+        "PublishCountry",
+        F.create_map(*[x for k, v in countries.items() for x in (F.lit(k), F.lit(v))])[F.col("id")],
+    )
+    folder = write_folder(spark, t)
+    got = {(r.country, r.date): r.drm_keys_needed for r in P2.demand_by_origin_country(spark, folder).collect()}
+    assert got == {("Vietnam", d("2020-04-03")): 2, ("Unknown", d("2020-04-03")): 1}
