@@ -68,6 +68,7 @@ def catalog_setup(spark: SparkSession, namespace: str, location: str, use: bool
     rows = [
         (t.name, c.name, c.dataType)
         for t in spark.catalog.listTables(namespace)
+        if not t.isTemporary
         for c in spark.catalog.listColumns(t.name, namespace)
     ]
     return spark.createDataFrame(rows, "tbl string, column_name string, data_type string")
