@@ -125,3 +125,61 @@ def subscriber_regression(daily: DataFrame, added: DataFrame, growth: float = 1.
         F.when(F.col("slope").isNotNull(), F.col("r2")).alias("r2"),
         (F.col("intercept") + F.col("slope") * F.lit(growth) * F.col("_x_last")).alias("projected_keys"),
     )
+
+
+def seasonal_ar1_backtest(
+    filled: DataFrame,
+    horizon: int = 7,
+    period: int = 7,
+    train_days: int = 28,
+    by: Sequence[str] = (),
+    value: str = N,
+) -> DataFrame:
+    """Rolling-origin accuracy of the seasonal AR(1) forecast.
+
+    For every origin day ``T`` with ``train_days`` observed days up to it and
+    ``horizon`` days after it, the model is fitted on the ``train_days`` days
+    ending at ``T`` only, forecasts ``T+1..T+horizon`` are made as in
+    :func:`seasonal_ar1_forecast`, and compared with what happened.
+
+    Each day is copied to the origins whose training window contains it (an
+    ``explode`` of at most ``train_days`` origins), so the work grows linearly
+    with the history.  Output per origin and step: ``*by, origin, step, date,
+    forecast_keys, actual_keys, error``.
+    """
+    if not 1 <= horizon <= period or train_days < period + 2:
+        raise ValueError("need 1 <= horizon <= period and train_days >= period + 2")
+    whole = Window.partitionBy(*by)
+    y = F.col(value).cast("double")
+    base = filled.select(
+        *by, "date", y.alias("y"), F.min("date").over(whole).alias("_first"), F.max("date").over(whole).alias("_last")
+    )
+    origins = F.sequence(F.col("date"), F.date_add(F.col("date"), train_days - 1))
+    copied = base.select("*", F.explode(origins).alias("origin")).where(
+        (F.col("origin") >= F.date_add(F.col("_first"), train_days - 1))
+        & (F.col("origin") <= F.date_sub(F.col("_last"), horizon))
+    )
+    keys = [*by, "origin"]
+    fitted = seasonal_ar1_forecast(copied.select(*keys, "date", F.col("y").alias(value)), horizon, period, keys, value)
+    actual = base.select(*by, "date", F.col("y").alias("actual_keys"))
+    joined = fitted.join(actual, [*by, "date"], "inner")
+    return joined.select(
+        *by,
+        "origin",
+        "step",
+        "date",
+        "forecast_keys",
+        "actual_keys",
+        (F.col("forecast_keys") - F.col("actual_keys")).alias("error"),
+    )
+
+
+def backtest_accuracy(backtest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per step: origins, mean absolute error, mean absolute percentage error, bias."""
+    ape = F.try_divide(F.abs(F.col("error")) * F.lit(100.0), F.nullif(F.col("actual_keys"), F.lit(0.0)))
+    return backtest.groupBy(*by, "step").agg(
+        F.count(F.lit(1)).alias("origins"),
+        F.avg(F.abs("error")).alias("mae"),
+        F.avg(ape).alias("mape_pct"),
+        F.avg("error").alias("bias"),
+    )

@@ -20,6 +20,7 @@ JOBS = (
     "subscriber_regression",
     "arima_demand_forecast",
     "seasonality_budget_model",
+    "forecast_backtest",
 )
 
 
@@ -64,3 +65,13 @@ def seasonality_budget_model(spark: SparkSession, folder: str) -> DataFrame:
     # the shared folder (which also cuts the lineage back to the raw logs).
     shared_dir(spark)
     return seasonality.seasonal_factors(filled.checkpoint())
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of the 7-day seasonal AR(1) forecast, per horizon step.
+
+    Every origin with 28 days of history and 7 days of outcome is refitted on
+    its own 28-day window.  Columns: step, origins, mae, mape_pct, bias.
+    """
+    filled = D.gap_filled(daily_series(read_inputs(spark, folder)), DEFAULT_RULES)
+    return FC.backtest_accuracy(FC.seasonal_ar1_backtest(filled)).orderBy("step")

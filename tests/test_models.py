@@ -192,3 +192,25 @@ def test_approx_quartiles_within_rank_bound(spark, root):
         positions = [i + 1 for i, v in enumerate(values) if v == q]
         assert positions and min(abs(pos - target) for pos in positions) <= max(1, 0.01 * n)
     assert got.iqr_upper == got.q3 + 1.5 * (got.q3 - got.q1)
+
+
+def test_backtest_matches_numpy_refits(spark):
+    y = np.array(weekly_values(n=45, seed=3), dtype=float)
+    train, horizon = 28, 7
+    expected = {}
+    for o in range(train - 1, len(y) - horizon):
+        w = y[o - train + 1 : o + 1]
+        z = w[7:] - w[:-7]
+        phi, c = np.polyfit(z[:-1], z[1:], 1)
+        zc = z[-1]
+        for h in range(1, horizon + 1):
+            zc = c + phi * zc
+            expected[(o, h)] = w[len(w) - 7 + h - 1] + zc - y[o + h]
+    start = dt.date(2020, 4, 3)
+    rows = FC.seasonal_ar1_backtest(series(spark, y, start=start)).collect()
+    got = {((r.origin - start).days, r.step): r.error for r in rows}
+    assert set(got) == set(expected)
+    assert all(math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-7) for k, v in expected.items())
+    acc = {r.step: r for r in FC.backtest_accuracy(FC.seasonal_ar1_backtest(series(spark, y, start=start))).collect()}
+    assert acc[1].origins == len(y) - horizon - train + 1
+    assert math.isclose(acc[1].mae, np.mean([abs(v) for (o, h), v in expected.items() if h == 1]), rel_tol=1e-9)
