@@ -57,17 +57,27 @@ def locked_titles(catalog: DataFrame, rules: DemandRules = DEFAULT_RULES) -> Dat
     return catalog.where(F.col("isDRM") == F.lit(rules.locked_flag)).select(F.col("id").alias("MovieID"))
 
 
+def play_days(views: DataFrame, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
+    """(CustomerID, MovieID, view_date) of plays inside the window."""
+    if "view_day" in views.columns:
+        window = F.col("view_day").between(F.lit(rules.start), F.lit(rules.end))
+        return views.where(window).select(CUSTOMER, "MovieID", F.col("view_day").alias(DAY))
+    return views.where(utc_window_filter("Date", rules.start, rules.end)).select(
+        CUSTOMER, "MovieID", utc_day("Date").alias(DAY)
+    )
+
+
 def locked_view_days(
     views: DataFrame, catalog: DataFrame, rules: DemandRules = DEFAULT_RULES
 ) -> DataFrame:
     """(CustomerID, view_date) of every play of a locked title in the window.
 
     Not deduplicated: callers that aggregate anyway let one aggregation
-    absorb repeats instead of paying for an extra shuffle.
+    absorb repeats instead of paying for an extra shuffle.  Typed view logs
+    carry ``view_day`` (their partition column), and the window then prunes
+    partitions.
     """
-    plays = views.where(utc_window_filter("Date", rules.start, rules.end)).select(
-        CUSTOMER, "MovieID", utc_day("Date").alias(DAY)
-    )
+    plays = play_days(views, rules)
     return plays.join(locked_titles(catalog, rules), "MovieID", "left_semi").select(CUSTOMER, DAY)
 
 
@@ -206,10 +216,7 @@ def locked_view_days_by_country(
     titles = catalog.where(F.col("isDRM") == F.lit(rules.locked_flag)).select(
         F.col("id").alias("MovieID"), origin_country("PublishCountry").alias("country")
     )
-    plays = views.where(utc_window_filter("Date", rules.start, rules.end)).select(
-        CUSTOMER, "MovieID", utc_day("Date").alias(DAY)
-    )
-    return plays.join(titles, "MovieID", "inner").select("country", CUSTOMER, DAY)
+    return play_days(views, rules).join(titles, "MovieID", "inner").select("country", CUSTOMER, DAY)
 
 
 def tagged_union(sources: Mapping[str, DataFrame], name: str = "source") -> DataFrame:

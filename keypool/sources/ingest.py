@@ -5,7 +5,8 @@ table of the same name in ``namespace``, replacing earlier content, so a
 rerun leaves the same tables.  Key requests gain ``request_day``, the day
 their Date text gives; rows whose Date gives none go, unchanged, to
 ``key_requests_quarantine``.  The typed request table is partitioned by
-``request_day``, so later jobs prune to the days they need.
+``request_day`` and the typed view logs by ``view_day`` (the UTC day of the
+play), so later jobs prune to the days they need.
 
 Tables are external: their files live under ``location`` (a shared folder),
 and their declarations can be replayed by any later session.
@@ -17,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keypool.functions.dates import request_day
-from keypool.schemas import KEY_REQUESTS, SCHEMAS, ddl
+from keypool.functions.dates import request_day, utc_day
+from keypool.schemas import KEY_REQUESTS, SCHEMAS, VIEW_LOG, ddl
 from keypool.sources.tables import Inputs
 
 QUARANTINE = "key_requests_quarantine"
 TYPED_REQUESTS = T.StructType([*KEY_REQUESTS.fields, T.StructField("request_day", T.DateType())])
+TYPED_VIEWS = T.StructType([*VIEW_LOG.fields, T.StructField("view_day", T.DateType())])
+VIEW_LOGS = ("view_log_a", "view_log_b")
 
 
 def declare_namespace(spark: SparkSession, namespace: str, location: str) -> None:
@@ -43,6 +46,11 @@ def declare_tables(spark: SparkSession, namespace: str, location: str) -> None:
                 f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({ddl(TYPED_REQUESTS)}) "
                 f"USING parquet PARTITIONED BY (request_day) LOCATION '{base}/{name}'"
             )
+        elif name in VIEW_LOGS:
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({ddl(TYPED_VIEWS)}) "
+                f"USING parquet PARTITIONED BY (view_day) LOCATION '{base}/{name}'"
+            )
         else:
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({ddl(schema)}) "
@@ -99,6 +107,9 @@ def ingest(spark: SparkSession, inputs: Inputs, namespace: str, location: str) -
             bad = typed.where(F.col("request_day").isNull()).select(*df.columns)
             bad.write.insertInto(f"`{namespace}`.`{QUARANTINE}`", overwrite=True)
             parts.append(_count(spark.table(f"`{namespace}`.`{QUARANTINE}`"), name, "rows_quarantined"))
+        elif name in VIEW_LOGS:
+            typed = df.select(*df.columns, utc_day("Date").alias("view_day")).hint("rebalance", "view_day")
+            typed.write.insertInto(target, overwrite=True)
         else:
             df.write.insertInto(target, overwrite=True)
         parts.append(_count(df, name, "rows_read"))

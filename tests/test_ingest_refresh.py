@@ -27,6 +27,7 @@ def test_raw_ingest_counts_and_rerun(spark, inputs):
     bad = sum(1 for _, text, _ in REQUESTS if text in (None, "N/A", "2020/04/05", "05-04-2020", "2020-02-30"))
     assert first["key_requests"] == (len(REQUESTS), len(REQUESTS) - bad, bad)
     assert first["view_log_a"] == (7, 7, 0)
+    assert "view_day" in spark.table("keypool_test_raw.view_log_a").columns
     typed = spark.table("keypool_test_raw.key_requests")
     assert "request_day" in typed.columns and typed.where(F.col("request_day").isNull()).count() == 0
     again = {r.tbl: tuple(r)[1:] for r in ingest.ingest(spark, inputs, "keypool_test_raw", location).collect()}
@@ -104,3 +105,5 @@ def test_jobs_run_on_typed_tables_with_partition_pruning(spark, inputs):
     assert {tuple(r) for r in daily_series(typed).collect()} == {tuple(r) for r in daily_series(inputs).collect()}
     plan = D.request_pairs(typed.requests)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(request_day" in plan
+    plan = D.locked_view_days(typed.views_a, typed.catalog)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(view_day" in plan
