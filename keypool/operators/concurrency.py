@@ -15,8 +15,11 @@ Time is cut into ``slot_minutes`` slots.  The computation is a sweep line:
    (a window partitioned by holder; each partition is bounded by the slots
    in the period, whatever the log volume);
 3. every interval adds +1 at its first slot and -1 after its last; deltas
-   are summed per slot (one row per slot of the period), and a running sum
-   in slot order gives the number of holders at each slot;
+   are summed per slot, and the number of holders at a slot is the running
+   sum of deltas.  The running sum is two-level: a prefix over per-day
+   totals (one row per day, the only unpartitioned window) gives each day's
+   holders carried in at midnight, and a window partitioned by day adds the
+   day's own deltas, so the slot-level work is spread over the days;
 4. the daily peak is the largest running value among that day's slots,
    including the day's first slot so that holds carried over from the
    previous day count.
@@ -105,9 +108,13 @@ def peak_concurrency(
     midnights = deltas.sparkSession.range(1).select(
         F.explode(F.sequence(first_slot, last_slot, F.lit(per_day))).alias("slot"), F.lit(0).alias("d")
     )
-    per_slot = deltas.unionByName(midnights).groupBy("slot").agg(F.sum("d").alias("d"))
-    # One row per slot of the period: a calendar-bounded running sum.
-    running = per_slot.withColumn("held", F.sum("d").over(Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)))
+    day_of = F.floor(F.col("slot") / F.lit(per_day)).cast("int")
+    per_slot = deltas.unionByName(midnights).groupBy("slot").agg(F.sum("d").alias("d")).withColumn("_day", day_of)
+    totals = per_slot.groupBy("_day").agg(F.sum("d").alias("_total"))
+    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select("_day", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_carry"))
+    within = Window.partitionBy("_day").orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
+    running = per_slot.join(carried, "_day", "inner").withColumn("held", F.col("_carry") + F.sum("d").over(within))
     in_window = running.where(F.col("slot").between(first_slot, last_slot))
     day = F.date_from_unix_date(F.floor(F.col("slot") / F.lit(per_day)).cast("int"))
     peaks = in_window.groupBy(day.alias("date")).agg(
