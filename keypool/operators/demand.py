@@ -345,6 +345,23 @@ def device_demand(
     )
 
 
+def demand_by_package(
+    requests: DataFrame, subscriptions: DataFrame, rules: DemandRules = DEFAULT_RULES
+) -> DataFrame:
+    """Validated request customers per (listed package, day).
+
+    A customer holding several listed packages counts under each, so the
+    fan-out of the join is bounded by the number of listed packages.
+    """
+    packages = (
+        subscriptions.where(F.col("ServiceID").isin(list(rules.service_ids)) & F.col(CUSTOMER).isNotNull())
+        .select(CUSTOMER, F.col("ServiceID").alias("package"))
+        .distinct()
+    )
+    pairs = request_pairs(requests, rules).join(packages, CUSTOMER, "inner")
+    return pairs.groupBy("package", F.col(DAY).alias("date")).agg(F.count(F.lit(1)).alias(N))
+
+
 def per_day_count(pairs: DataFrame, name: str) -> DataFrame:
     """Rows per day of distinct (customer, day) pairs, as distinct customers."""
     return pairs.groupBy(F.col(DAY).alias("date")).agg(F.count(CUSTOMER).alias(name))

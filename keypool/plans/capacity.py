@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keypool.config import DEFAULT_CAPACITY, Capacity
 from keypool.operators import capacity as C
@@ -19,6 +20,7 @@ JOBS = (
     "drawdown_utilization",
     "daily_dashboard_feed",
     "concurrent_key_demand",
+    "concurrency_capacity_report",
 )
 
 FEED_TABLE = "daily_dashboard_feed"
@@ -66,3 +68,15 @@ def concurrent_key_demand(spark: SparkSession, folder: str) -> DataFrame:
     """
     inputs = read_inputs(spark, folder)
     return concurrency.peak_concurrency([inputs.views_a, inputs.views_b], inputs.requests).orderBy("date")
+
+
+def concurrency_capacity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The capacity summary computed on daily peak concurrency instead of daily customers.
+
+    A shared pool must cover the keys held at the same moment; this sizes the
+    buffered ceiling and the excess holding from the daily peaks.  Columns as
+    in ``capacity_planning_report``.
+    """
+    inputs = read_inputs(spark, folder)
+    peaks = concurrency.peak_concurrency([inputs.views_a, inputs.views_b], inputs.requests)
+    return C.capacity_summary(peaks.select("date", F.col("peak_concurrent_keys").alias("drm_keys_needed")))

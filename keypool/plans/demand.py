@@ -33,6 +33,7 @@ JOBS = (
     "ghost_requesters",
     "approx_daily_demand",
     "demand_by_origin_country",
+    "daily_demand_by_package",
 )
 
 SERIES_TABLE = "daily_key_demand_results"
@@ -204,3 +205,14 @@ def demand_by_origin_country(spark: SparkSession, folder: str) -> DataFrame:
     )
     counts = D.daily_demand(plays, by=["country"])
     return counts.select("country", "date", D.N).orderBy("country", "date")
+
+
+def daily_demand_by_package(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated key-request customers per listed package and day.
+
+    Shows which packages drive request-based demand; a customer with several
+    listed packages counts under each.  Columns: package, date,
+    drm_keys_needed.
+    """
+    inputs = read_inputs(spark, folder)
+    return D.demand_by_package(inputs.requests, inputs.subscriptions).orderBy("package", "date")

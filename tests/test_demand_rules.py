@@ -176,3 +176,9 @@ def test_demand_by_origin_country_counts(spark):
     folder = write_folder(spark, t)
     got = {(r.country, r.date): r.drm_keys_needed for r in P2.demand_by_origin_country(spark, folder).collect()}
     assert got == {("Vietnam", d("2020-04-03")): 2, ("Unknown", d("2020-04-03")): 1}
+
+
+def test_demand_by_package_counts_each_package(tables):
+    rows = {(r.package, r.date): r.drm_keys_needed for r in D.demand_by_package(tables.requests, tables.subscriptions).collect()}
+    # Customer 1 holds 60 and 89; customer 3 holds 154; all requested on 2020-04-03.
+    assert rows == {(60, d("2020-04-03")): 1, (89, d("2020-04-03")): 1, (154, d("2020-04-03")): 1}

@@ -23,6 +23,10 @@ LAZY_JOBS = [
     outliers.outlier_days_by_source,
     capacity.ceiling_coverage,
     capacity.concurrent_key_demand,
+    capacity.concurrency_capacity_report,
+    demand.daily_demand_by_package,
+    demand.demand_by_origin_country,
+    forecasting.forecast_backtest,
     forecasting.demand_forecast_by_source,
     forecasting.arima_demand_forecast,
     forecasting.subscriber_regression,
