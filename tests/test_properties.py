@@ -76,3 +76,28 @@ def test_daily_count_matches_brute_force(spark, cat, sub, req, va, vb):
     inputs = Inputs(t["title_catalog"], t["service_subscriptions"], t["key_requests"], t["view_log_a"], t["view_log_b"])
     got = {r.date: r.drm_keys_needed for r in daily_series(inputs, RULES).collect()}
     assert got == brute(cat, sub, req, va, vb)
+
+
+def test_demand_bounds_on_real_tables(spark, root):
+    import os
+
+    from keypool.plans import demand
+
+    folder = os.path.join(root, "sf0.01")
+    total = {r.date: r.drm_keys_needed for r in demand.daily_demand_build(spark, folder).collect()}
+    per_source: dict = {}
+    for r in demand.daily_demand_by_source(spark, folder).collect():
+        per_source.setdefault(r.date, []).append(r.drm_keys_needed)
+    assert set(per_source) == set(total)
+    for day, n in total.items():
+        assert max(per_source[day]) <= n <= sum(per_source[day])
+    validated: dict = {}
+    for r in demand.validated_requesters(spark, folder).collect():
+        validated[r.view_date] = validated.get(r.view_date, 0) + 1
+    active = {r.date: r.drm_keys_needed for r in demand.active_subscription_demand(spark, folder).collect()}
+    assert all(n <= validated.get(day, 0) for day, n in active.items())
+    unvalidated = {r.date: r.unvalidated_customers for r in demand.unvalidated_requesters(spark, folder).collect()}
+    pairs: dict = {}
+    for r in demand.request_customer_days(spark, folder).select("CustomerID", "view_date").distinct().collect():
+        pairs[r.view_date] = pairs.get(r.view_date, 0) + 1
+    assert all(validated.get(day, 0) + unvalidated.get(day, 0) == n for day, n in pairs.items())
