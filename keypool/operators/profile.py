@@ -54,11 +54,16 @@ def request_log_profile(requests: DataFrame) -> DataFrame:
     )
 
 
-def approx_request_profile(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct customers and devices."""
+def approx_request_profile(requests: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimates of distinct customers and devices.
+
+    Uses mergeable DataSketches HLL sketches (``lg_config_k = 14``: relative
+    standard error near 0.8%), which are also much cheaper to update than
+    ``approx_count_distinct`` at the same accuracy.
+    """
     return requests.agg(
-        F.approx_count_distinct("CustomerID", rsd).alias("approx_unique_customers"),
-        F.approx_count_distinct("Mac", rsd).alias("approx_unique_devices"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("CustomerID", lg_config_k)).alias("approx_unique_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("Mac", lg_config_k)).alias("approx_unique_devices"),
     )
 
 
