@@ -129,8 +129,13 @@ def start_daily_demand(
     lateness_days: int = 14,
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
+    query_name: str | None = None,
 ) -> StreamingQuery:
-    """Start the streaming demand count; returns the running query."""
+    """Start the streaming demand count; returns the running query.
+
+    ``available_now`` processes what has landed (in micro-batches of
+    ``max_files_per_trigger`` files) and stops; otherwise the query runs on.
+    """
     counts = daily_counts(
         viewer_day_stream(spark, paths, catalog, subscriptions, rules, max_files_per_trigger), lateness_days
     )
@@ -138,8 +143,9 @@ def start_daily_demand(
         counts.writeStream.outputMode("update")
         .foreachBatch(_sink_writer(paths.sink))
         .option("checkpointLocation", paths.checkpoint)
-        .queryName("keypool_daily_demand")
     )
+    if query_name:
+        writer = writer.queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
