@@ -152,3 +152,33 @@ def test_segments_equal_separate_runs(spark, s1, s2):
     alone = {("one", r.date): (r.sigma2_flag, r.iqr_flag) for r in O.outlier_flags(s1).collect()}
     alone |= {("two", r.date): (r.sigma2_flag, r.iqr_flag) for r in O.outlier_flags(s2).collect()}
     assert joint == alone
+
+
+def _rows(df, drop=()):
+    return sorted(tuple(v for k, v in r.asDict().items() if k not in drop) for r in df.collect())
+
+
+def test_every_series_operator_by_segment_equals_separate_runs(spark, s1, s2):
+    both = s1.withColumn("seg", F.lit("one")).unionByName(s2.withColumn("seg", F.lit("two")))
+    cap = Capacity()
+    ops = {
+        "summary": lambda df, by=(): S.demand_summary(df, cap, by),
+        "weekday": lambda df, by=(): S.weekday_profile(df, by),
+        "monthly": lambda df, by=(): S.monthly_trend(df, by=by),
+        "weekend": lambda df, by=(): S.weekend_split(df, cap, by),
+        "premium": lambda df, by=(): S.weekend_premium(df, cap, by),
+        "peak": lambda df, by=(): S.peak_day(df, by),
+        "weekly": lambda df, by=(): S.weekly_summary(df, by),
+        "rolling": lambda df, by=(): S.rolling_average(df, cap, by),
+        "period": lambda df, by=(): S.period_comparison(df, cap, by),
+        "fences": lambda df, by=(): O.outlier_fences(df, cap, by),
+        "capacity": lambda df, by=(): C.capacity_summary(df, cap, by),
+        "coverage": lambda df, by=(): C.ceiling_coverage(df, cap, by),
+        "drawdown": lambda df, by=(): C.drawdown_utilization(df, cap, by),
+        "feed": lambda df, by=(): C.dashboard_feed(df, cap, by),
+    }
+    for name, op in ops.items():
+        joint = op(both, by=["seg"])
+        for seg, alone in (("one", s1), ("two", s2)):
+            part = joint.where(F.col("seg") == seg)
+            assert _rows(part, drop=("seg",)) == _rows(op(alone)), name
