@@ -1,17 +1,24 @@
 """Run a batch job from the command line.
 
     python -m keypool JOB FOLDER [--out PATH] [--format parquet|csv] [--master URL]
+                     [--start DAY --end DAY] [--services 60,89,...]
+                     [--held N] [--quota N] [--cutover DAY]
 
 FOLDER holds the five input tables.  Without ``--out`` the result is printed;
-with it, the result is written to PATH (replacing it).  ``python -m keypool
---list`` prints the job names.
+with it, the result is written to PATH (replacing it).  The window, package
+and capacity options are passed to the jobs that use them.  ``python -m
+keypool --list`` prints the job names.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 import sys
+from dataclasses import replace
 
+from keypool.config import DEFAULT_CAPACITY, DEFAULT_RULES
 from keypool.plans.registry import batch_jobs
 from keypool.session import build_session
 
@@ -26,14 +33,32 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", help="Spark master URL; defaults to the environment's")
     parser.add_argument("--rows", type=int, default=50, help="rows to print without --out")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
+    parser.add_argument("--start", type=dt.date.fromisoformat, help="first day of the window (yyyy-mm-dd)")
+    parser.add_argument("--end", type=dt.date.fromisoformat, help="last day of the window (yyyy-mm-dd)")
+    parser.add_argument("--services", help="comma-separated listed package ids")
+    parser.add_argument("--held", type=int, help="keys currently held")
+    parser.add_argument("--quota", type=int, help="contracted key quota")
+    parser.add_argument("--cutover", type=dt.date.fromisoformat, help="first day of the second period")
     args = parser.parse_args(argv)
     if args.list:
         print("\n".join(sorted(jobs)))
         return 0
     if not args.job or not args.folder:
         parser.error("JOB and FOLDER are required")
+    rules = replace(
+        DEFAULT_RULES,
+        **{k: v for k, v in (("start", args.start), ("end", args.end)) if v is not None},
+        **({"service_ids": tuple(int(x) for x in args.services.split(","))} if args.services else {}),
+    )
+    cap = replace(
+        DEFAULT_CAPACITY,
+        **{k: v for k, v in (("held", args.held), ("quota", args.quota), ("cutover", args.cutover)) if v is not None},
+    )
+    job = jobs[args.job]
+    accepted = inspect.signature(job).parameters
+    options = {k: v for k, v in (("rules", rules), ("cap", cap)) if k in accepted}
     spark = build_session(f"keypool {args.job}", master=args.master)
-    result = jobs[args.job](spark, args.folder)
+    result = job(spark, args.folder, **options)
     if args.out:
         writer = result.write.mode("overwrite")
         if args.format == "csv":

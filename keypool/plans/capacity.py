@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keypool.config import DEFAULT_CAPACITY, Capacity
+from keypool.config import DEFAULT_CAPACITY, DEFAULT_RULES, Capacity, DemandRules
 from keypool.operators import capacity as C
 from keypool.operators import concurrency
 from keypool.operators import series as S
@@ -33,44 +33,62 @@ def capacity_report(series: DataFrame, out_dir: str, cap: Capacity = DEFAULT_CAP
     return C.capacity_summary(series, cap)
 
 
-def capacity_planning_report(spark: SparkSession, folder: str) -> DataFrame:
+def capacity_planning_report(
+    spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
+) -> DataFrame:
     """Observed demand against keys held and quota, the ceiling and the excess.
 
     Also delivers the per-day rolling averages and the before/after-cutover
     comparison as tables.  The series is built and saved once; the three
     outputs are computed from the saved table.
     """
-    return capacity_report(saved_series(spark, folder), run_dir(spark, "tables"))
+    return capacity_report(saved_series(spark, folder, rules), run_dir(spark, "tables"), cap)
 
 
-def ceiling_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def ceiling_coverage(
+    spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
+) -> DataFrame:
     """Share of days covered by the 2-sigma level and by the buffered ceiling."""
-    return C.ceiling_coverage(daily_series(read_inputs(spark, folder)))
+    return C.ceiling_coverage(daily_series(read_inputs(spark, folder), rules), cap)
 
 
-def drawdown_utilization(spark: SparkSession, folder: str) -> DataFrame:
+def drawdown_utilization(
+    spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
+) -> DataFrame:
     """Utilization and days over each proposed holding tier."""
-    return C.drawdown_utilization(daily_series(read_inputs(spark, folder)))
+    return C.drawdown_utilization(daily_series(read_inputs(spark, folder), rules), cap)
 
 
-def daily_dashboard_feed(spark: SparkSession, folder: str) -> DataFrame:
+def daily_dashboard_feed(
+    spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
+) -> DataFrame:
     """One row per day for the dashboard, written as the table it reads."""
-    feed = C.dashboard_feed(daily_series(read_inputs(spark, folder)))
+    feed = C.dashboard_feed(daily_series(read_inputs(spark, folder), rules), cap)
     return save_table(feed, FEED_TABLE, run_dir(spark, f"tables/{FEED_TABLE}")).orderBy("date")
 
 
-def concurrent_key_demand(spark: SparkSession, folder: str) -> DataFrame:
+def concurrent_key_demand(
+    spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, hold_minutes: int = 120
+) -> DataFrame:
     """Per day: the peak number of keys held at once, and when.
 
-    A key is held for two hours from each play start or timed key request,
-    in five-minute slots.  Columns: date, peak_concurrent_keys, peak_at,
-    holders_starting.
+    A key is held for ``hold_minutes`` (two hours by default) from each play
+    start or timed key request, in five-minute slots.  Columns: date,
+    peak_concurrent_keys, peak_at, holders_starting.
     """
     inputs = read_inputs(spark, folder)
-    return concurrency.peak_concurrency([inputs.views_a, inputs.views_b], inputs.requests).orderBy("date")
-
-
-def concurrency_capacity_report(spark: SparkSession, folder: str) -> DataFrame:
+    peaks = concurrency.peak_concurrency([inputs.views_a, inputs.views_b], inputs.requests, rules, hold_minutes)
+    return peaks.orderBy("date")
+
+
+def concurrency_capacity_report(
+    spark: SparkSession,
+    folder: str,
+    *,
+    rules: DemandRules = DEFAULT_RULES,
+    cap: Capacity = DEFAULT_CAPACITY,
+    hold_minutes: int = 120,
+) -> DataFrame:
     """The capacity summary computed on daily peak concurrency instead of daily customers.
 
     A shared pool must cover the keys held at the same moment; this sizes the
@@ -78,5 +96,5 @@ def concurrency_capacity_report(spark: SparkSession, folder: str) -> DataFrame:
     in ``capacity_planning_report``.
     """
     inputs = read_inputs(spark, folder)
-    peaks = concurrency.peak_concurrency([inputs.views_a, inputs.views_b], inputs.requests)
-    return C.capacity_summary(peaks.select("date", F.col("peak_concurrent_keys").alias("drm_keys_needed")))
+    peaks = concurrency.peak_concurrency([inputs.views_a, inputs.views_b], inputs.requests, rules, hold_minutes)
+    return C.capacity_summary(peaks.select("date", F.col("peak_concurrent_keys").alias("drm_keys_needed")), cap)

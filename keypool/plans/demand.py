@@ -87,7 +87,7 @@ def saved_series(spark: SparkSession, folder: str, rules: DemandRules = DEFAULT_
 # ------------------------------------------------------------------- jobs
 
 
-def daily_demand_build(spark: SparkSession, folder: str) -> DataFrame:
+def daily_demand_build(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Flagship: distinct customers needing a licence key per day.
 
     Counts customers across both view logs (locked titles) and validated key
@@ -95,83 +95,85 @@ def daily_demand_build(spark: SparkSession, folder: str) -> DataFrame:
     ``daily_key_demand_results`` (replacing it), publishes the temporary view
     ``daily_drm_demand`` and returns the rows ordered by date.
     """
-    return saved_series(spark, folder).orderBy("date")
+    return saved_series(spark, folder, rules).orderBy("date")
 
 
-def locked_viewers_a(spark: SparkSession, folder: str) -> DataFrame:
+def locked_viewers_a(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Distinct customer-days that played locked titles in view log A."""
     inputs = read_inputs(spark, folder)
-    return D.locked_viewers(inputs.views_a, inputs.catalog)
+    return D.locked_viewers(inputs.views_a, inputs.catalog, rules)
 
 
-def locked_viewers_b(spark: SparkSession, folder: str) -> DataFrame:
+def locked_viewers_b(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Distinct customer-days that played locked titles in view log B."""
     inputs = read_inputs(spark, folder)
-    return D.locked_viewers(inputs.views_b, inputs.catalog)
+    return D.locked_viewers(inputs.views_b, inputs.catalog, rules)
 
 
-def request_customer_days(spark: SparkSession, folder: str) -> DataFrame:
+def request_customer_days(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Distinct customer-day-device triples of key requests in the window."""
-    return D.request_customer_days(read_inputs(spark, folder).requests)
+    return D.request_customer_days(read_inputs(spark, folder).requests, rules)
 
 
-def validated_requesters(spark: SparkSession, folder: str) -> DataFrame:
+def validated_requesters(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Request customer-days whose customer ever held a listed package."""
     inputs = read_inputs(spark, folder)
-    return D.validated_requesters(inputs.requests, inputs.subscriptions)
+    return D.validated_requesters(inputs.requests, inputs.subscriptions, rules)
 
 
-def all_viewers(spark: SparkSession, folder: str) -> DataFrame:
+def all_viewers(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """The viewer-day set: union of the three sources, each pair once.
 
     Saved as the table ``all_viewers`` for reuse by later analyses.
     """
-    viewers = D.all_viewers(sources_of(read_inputs(spark, folder)))
+    viewers = D.all_viewers(sources_of(read_inputs(spark, folder), rules))
     return save_table(viewers, "all_viewers", run_dir(spark, "tables/all_viewers"))
 
 
-def daily_demand_gap_filled(spark: SparkSession, folder: str) -> DataFrame:
+def daily_demand_gap_filled(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """The daily series with every window day present, 0 on days without demand."""
-    return D.gap_filled(daily_series(read_inputs(spark, folder))).orderBy("date")
+    return D.gap_filled(daily_series(read_inputs(spark, folder), rules), rules).orderBy("date")
 
 
-def daily_demand_by_source(spark: SparkSession, folder: str) -> DataFrame:
+def daily_demand_by_source(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Distinct customers per demand source and day, before the union."""
-    return D.demand_by_source(sources_of(read_inputs(spark, folder)))
+    return D.demand_by_source(sources_of(read_inputs(spark, folder), rules))
 
 
-def daily_device_demand(spark: SparkSession, folder: str) -> DataFrame:
+def daily_device_demand(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Distinct devices beside distinct customers per day, validated requests."""
     inputs = read_inputs(spark, folder)
-    return D.device_demand(inputs.requests, inputs.subscriptions)
+    return D.device_demand(inputs.requests, inputs.subscriptions, rules)
 
 
-def active_subscription_demand(spark: SparkSession, folder: str) -> DataFrame:
+def active_subscription_demand(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Request demand counting a customer only once a listed subscription began."""
     inputs = read_inputs(spark, folder)
-    pairs = D.active_subscription_pairs(inputs.requests, inputs.subscriptions)
+    pairs = D.active_subscription_pairs(inputs.requests, inputs.subscriptions, rules)
     return D.per_day_count(pairs, D.N)
 
 
-def unvalidated_requesters(spark: SparkSession, folder: str) -> DataFrame:
+def unvalidated_requesters(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Per day, requesting customers rejected by subscription validation."""
     inputs = read_inputs(spark, folder)
-    pairs = D.unvalidated_pairs(inputs.requests, inputs.subscriptions)
+    pairs = D.unvalidated_pairs(inputs.requests, inputs.subscriptions, rules)
     return D.per_day_count(pairs, "unvalidated_customers")
 
 
-def source_overlap(spark: SparkSession, folder: str) -> DataFrame:
+def source_overlap(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Customer-days per combination of demand sources."""
-    return D.source_combinations(sources_of(read_inputs(spark, folder)))
+    return D.source_combinations(sources_of(read_inputs(spark, folder), rules))
 
 
-def ghost_requesters(spark: SparkSession, folder: str) -> DataFrame:
+def ghost_requesters(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Customers requesting keys without ever holding a listed package."""
     inputs = read_inputs(spark, folder)
-    return D.ghost_requesters(inputs.requests, inputs.subscriptions)
+    return D.ghost_requesters(inputs.requests, inputs.subscriptions, rules)
 
 
-def approx_daily_demand(spark: SparkSession, folder: str, lg_config_k: int = 14) -> DataFrame:
+def approx_daily_demand(
+    spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, lg_config_k: int = 14
+) -> DataFrame:
     """Approximate distinct customers per day from mergeable HLL sketches.
 
     One sketch per (source, day) is built map-side and merged across sources
@@ -179,7 +181,7 @@ def approx_daily_demand(spark: SparkSession, folder: str, lg_config_k: int = 14)
     with new ones instead of rescanning history.  ``lg_config_k = 14`` gives a
     relative standard error near 0.8%.
     """
-    sources = sources_of(read_inputs(spark, folder))
+    sources = sources_of(read_inputs(spark, folder), rules)
     sketches = (
         D.tagged_union(sources)
         .groupBy("source", D.DAY)
@@ -192,7 +194,7 @@ def approx_daily_demand(spark: SparkSession, folder: str, lg_config_k: int = 14)
     )
 
 
-def demand_by_origin_country(spark: SparkSession, folder: str) -> DataFrame:
+def demand_by_origin_country(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Distinct customers per day playing locked titles of each origin country.
 
     Both view logs count (a customer once per country and day); key requests
@@ -200,14 +202,14 @@ def demand_by_origin_country(spark: SparkSession, folder: str) -> DataFrame:
     spellings.  Columns: country, date, drm_keys_needed.
     """
     inputs = read_inputs(spark, folder)
-    plays = D.locked_view_days_by_country(inputs.views_a, inputs.catalog).unionByName(
-        D.locked_view_days_by_country(inputs.views_b, inputs.catalog)
+    plays = D.locked_view_days_by_country(inputs.views_a, inputs.catalog, rules).unionByName(
+        D.locked_view_days_by_country(inputs.views_b, inputs.catalog, rules)
     )
     counts = D.daily_demand(plays, by=["country"])
     return counts.select("country", "date", D.N).orderBy("country", "date")
 
 
-def daily_demand_by_package(spark: SparkSession, folder: str) -> DataFrame:
+def daily_demand_by_package(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Validated key-request customers per listed package and day.
 
     Shows which packages drive request-based demand; a customer with several
@@ -215,4 +217,4 @@ def daily_demand_by_package(spark: SparkSession, folder: str) -> DataFrame:
     drm_keys_needed.
     """
     inputs = read_inputs(spark, folder)
-    return D.demand_by_package(inputs.requests, inputs.subscriptions).orderBy("package", "date")
+    return D.demand_by_package(inputs.requests, inputs.subscriptions, rules).orderBy("package", "date")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keypool.config import DEFAULT_RULES
+from keypool.config import DEFAULT_RULES, DemandRules
 from keypool.operators import arima
 from keypool.operators import demand as D
 from keypool.operators import forecast as FC
@@ -24,54 +24,54 @@ JOBS = (
 )
 
 
-def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def demand_forecast(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Seasonal AR(1) forecast of the 7 days after the window."""
-    filled = D.gap_filled(daily_series(read_inputs(spark, folder)), DEFAULT_RULES)
+    filled = D.gap_filled(daily_series(read_inputs(spark, folder), rules), rules)
     return FC.seasonal_ar1_forecast(filled).orderBy("step")
 
 
-def demand_forecast_by_source(spark: SparkSession, folder: str) -> DataFrame:
+def demand_forecast_by_source(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """The seasonal AR(1) forecast of each demand source's series, in one job."""
-    per_source = D.demand_by_source(sources_of(read_inputs(spark, folder)))
-    filled = D.gap_filled(per_source, DEFAULT_RULES, by=["source"])
+    per_source = D.demand_by_source(sources_of(read_inputs(spark, folder), rules))
+    filled = D.gap_filled(per_source, rules, by=["source"])
     out = FC.seasonal_ar1_forecast(filled, by=["source"])
     return out.select("source", "step", "date", "forecast_keys").orderBy("source", "step")
 
 
-def subscriber_regression(spark: SparkSession, folder: str) -> DataFrame:
+def subscriber_regression(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Least-squares fit of daily demand on active listed contracts."""
     inputs = read_inputs(spark, folder)
-    return FC.subscriber_regression(daily_series(inputs), FC.contracts_begun(inputs.subscriptions))
+    return FC.subscriber_regression(daily_series(inputs, rules), FC.contracts_begun(inputs.subscriptions, rules))
 
 
-def arima_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def arima_demand_forecast(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """7-day forecast from a weekly-differenced AR(1) fitted by exact maximum likelihood.
 
     Columns: date, step, forecast_keys, lower_95, upper_95 and the fitted
     phi, mu, sigma2 and aic (the same on every row).
     """
-    filled = D.gap_filled(daily_series(read_inputs(spark, folder)), DEFAULT_RULES)
+    filled = D.gap_filled(daily_series(read_inputs(spark, folder), rules), rules)
     return arima.forecast_seasonal_ar1_ml(filled).orderBy("step")
 
 
-def seasonality_budget_model(spark: SparkSession, folder: str) -> DataFrame:
+def seasonality_budget_model(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Weekday, holiday and event factors and the trend drift of daily demand.
 
     Columns: component, label, date, factor, days (see
     :func:`keypool.operators.seasonality.seasonal_factors`).
     """
-    filled = D.gap_filled(daily_series(read_inputs(spark, folder)), DEFAULT_RULES)
+    filled = D.gap_filled(daily_series(read_inputs(spark, folder), rules), rules)
     # The four components read the series four times: checkpoint it once to
     # the shared folder (which also cuts the lineage back to the raw logs).
     shared_dir(spark)
     return seasonality.seasonal_factors(filled.checkpoint())
 
 
-def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_backtest(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Held-out accuracy of the 7-day seasonal AR(1) forecast, per horizon step.
 
     Every origin with 28 days of history and 7 days of outcome is refitted on
     its own 28-day window.  Columns: step, origins, mae, mape_pct, bias.
     """
-    filled = D.gap_filled(daily_series(read_inputs(spark, folder)), DEFAULT_RULES)
+    filled = D.gap_filled(daily_series(read_inputs(spark, folder), rules), rules)
     return FC.backtest_accuracy(FC.seasonal_ar1_backtest(filled)).orderBy("step")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keypool.config import DEFAULT_CAPACITY, DEFAULT_RULES, Capacity, DemandRules
 from keypool.functions.dates import calendar_columns
 from keypool.operators import demand as D
 from keypool.operators import outliers as O
@@ -26,55 +27,69 @@ FLAGS_VIEW = "outlier_flags"
 SUMMARY_VIEW = "outlier_summary"
 
 
-def outlier_fences(spark: SparkSession, folder: str) -> DataFrame:
+def outlier_fences(
+    spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
+) -> DataFrame:
     """Mean, sample deviation, discrete quartiles and both fence pairs."""
-    return O.outlier_fences(daily_series(read_inputs(spark, folder)))
+    return O.outlier_fences(daily_series(read_inputs(spark, folder), rules), cap)
 
 
-def approx_quartile_fences(spark: SparkSession, folder: str) -> DataFrame:
+def approx_quartile_fences(
+    spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
+) -> DataFrame:
     """Fences from approximate quartiles, for long or segmented series."""
-    return O.approx_quartile_fences(daily_series(read_inputs(spark, folder)))
+    return O.approx_quartile_fences(daily_series(read_inputs(spark, folder), rules), cap)
 
 
-def outlier_flags(spark: SparkSession, folder: str) -> DataFrame:
+def outlier_flags(
+    spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
+) -> DataFrame:
     """Every day labelled HIGH, LOW or Normal under both methods."""
-    return O.outlier_flags(daily_series(read_inputs(spark, folder)))
+    return O.outlier_flags(daily_series(read_inputs(spark, folder), rules), cap)
 
 
-def outlier_summary(spark: SparkSession, folder: str) -> DataFrame:
+def outlier_summary(
+    spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
+) -> DataFrame:
     """Count and mean demand of flagged days per flag pair."""
-    return O.outlier_summary(O.outlier_flags(daily_series(read_inputs(spark, folder))))
+    return O.outlier_summary(O.outlier_flags(daily_series(read_inputs(spark, folder), rules), cap))
 
 
-def outlier_detection_report(spark: SparkSession, folder: str) -> DataFrame:
+def outlier_detection_report(
+    spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
+) -> DataFrame:
     """Flagged days with a note on whether the two methods agree, by date.
 
     Publishes the per-day flags and the per-pair summary as the temporary
     views ``outlier_flags`` and ``outlier_summary``.
     """
-    flags = O.outlier_flags(daily_series(read_inputs(spark, folder)))
+    flags = O.outlier_flags(daily_series(read_inputs(spark, folder), rules), cap)
     publish_view(flags, FLAGS_VIEW)
     publish_view(O.outlier_summary(flags), SUMMARY_VIEW)
     return O.outlier_report(flags)
 
 
-def outlier_flags_by_source(spark: SparkSession, folder: str) -> DataFrame:
+def outlier_flags_by_source(
+    spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
+) -> DataFrame:
     """Sigma and IQR flags computed separately on each source's daily series."""
-    per_source = D.demand_by_source(sources_of(read_inputs(spark, folder)))
-    flagged = O.with_flags(per_source, by=["source"])
+    per_source = D.demand_by_source(sources_of(read_inputs(spark, folder), rules))
+    flagged = O.with_flags(per_source, cap, by=["source"])
     return flagged.select("source", "date", D.N, "sigma2_flag", "iqr_flag")
 
 
-def outlier_days_by_source(spark: SparkSession, folder: str) -> DataFrame:
+def outlier_days_by_source(
+    spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
+) -> DataFrame:
     """Each flagged day of the total series, split by the customers each source gave.
 
     ``only_one_source`` counts customers that day found in exactly one
     source.  The total, the per-source counts and the single-source count all
     come from one (customer, day) aggregation of the three sources.
     """
-    breakdown = D.daily_source_breakdown(sources_of(read_inputs(spark, folder)))
+    breakdown = D.daily_source_breakdown(sources_of(read_inputs(spark, folder), rules))
     series = breakdown.select("*", *calendar_columns("date"))
-    flagged = O.with_flags(series).where(O.is_flagged())
+    flagged = O.with_flags(series, cap).where(O.is_flagged())
     return flagged.select(
         "date",
         D.N,

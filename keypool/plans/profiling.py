@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keypool.config import DEFAULT_RULES, DemandRules
 from keypool.operators import profile as PR
 from keypool.sources.tables import read_inputs
 
@@ -52,9 +53,9 @@ def null_audit(spark: SparkSession, folder: str) -> DataFrame:
     return PR.null_audit(read_inputs(spark, folder).by_name())
 
 
-def date_range_audit(spark: SparkSession, folder: str) -> DataFrame:
+def date_range_audit(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Each dated input against the analysis window."""
-    return PR.date_range_audit(read_inputs(spark, folder).by_name())
+    return PR.date_range_audit(read_inputs(spark, folder).by_name(), rules)
 
 
 def bad_request_dates(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,56 +49,66 @@ def descriptive_report(
     return S.demand_summary(series, cap)
 
 
-def descriptive_stats_report(spark: SparkSession, folder: str) -> DataFrame:
+def descriptive_stats_report(
+    spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
+) -> DataFrame:
     """Summary of the saved daily series: moments, extremes, quartiles, utilization, ceiling.
 
     Reads the saved series table, and also delivers the weekday profile,
     monthly trend and weekend split as tables.
     """
-    series = saved_series(spark, folder)
-    return descriptive_report(series, run_dir(spark, "tables"))
+    series = saved_series(spark, folder, rules)
+    return descriptive_report(series, run_dir(spark, "tables"), cap)
 
 
-def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+def weekday_profile(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Demand statistics per day of week, Sunday first."""
-    return S.weekday_profile(series_of(spark, folder))
+    return S.weekday_profile(series_of(spark, folder, rules))
 
 
-def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_trend(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Demand statistics per month number with month-over-month change."""
-    return S.monthly_trend(series_of(spark, folder))
+    return S.monthly_trend(series_of(spark, folder, rules))
 
 
-def monthly_trend_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_trend_by_year(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Demand statistics per (year, month) with change from the previous row."""
-    return S.monthly_trend(series_of(spark, folder), by_year=True)
+    return S.monthly_trend(series_of(spark, folder, rules), by_year=True)
 
 
-def weekend_split(spark: SparkSession, folder: str) -> DataFrame:
+def weekend_split(
+    spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
+) -> DataFrame:
     """Demand statistics for weekend days against Monday to Friday."""
-    return S.weekend_split(series_of(spark, folder))
+    return S.weekend_split(series_of(spark, folder, rules), cap)
 
 
-def weekend_premium(spark: SparkSession, folder: str) -> DataFrame:
+def weekend_premium(
+    spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
+) -> DataFrame:
     """Percent by which Saturday-Sunday demand exceeds Monday-Thursday demand."""
-    return S.weekend_premium(series_of(spark, folder))
+    return S.weekend_premium(series_of(spark, folder, rules), cap)
 
 
-def peak_day(spark: SparkSession, folder: str) -> DataFrame:
+def peak_day(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Date of the highest demand and the coefficient of variation."""
-    return S.peak_day(series_of(spark, folder))
+    return S.peak_day(series_of(spark, folder, rules))
 
 
-def weekly_summary(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_summary(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Demand statistics per Monday-based week."""
-    return S.weekly_summary(series_of(spark, folder))
+    return S.weekly_summary(series_of(spark, folder, rules))
 
 
-def rolling_average(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_average(
+    spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
+) -> DataFrame:
     """Trailing 7-row and 14-row mean demand beside each day."""
-    return S.rolling_average(series_of(spark, folder))
+    return S.rolling_average(series_of(spark, folder, rules), cap)
 
 
-def period_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def period_comparison(
+    spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
+) -> DataFrame:
     """Demand statistics before the cutover date and from it onward."""
-    return S.period_comparison(series_of(spark, folder))
+    return S.period_comparison(series_of(spark, folder, rules), cap)

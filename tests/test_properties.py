@@ -101,3 +101,16 @@ def test_demand_bounds_on_real_tables(spark, root):
     for r in demand.request_customer_days(spark, folder).select("CustomerID", "view_date").distinct().collect():
         pairs[r.view_date] = pairs.get(r.view_date, 0) + 1
     assert all(validated.get(day, 0) + unvalidated.get(day, 0) == n for day, n in pairs.items())
+
+
+def test_window_parameter_restricts_days_only(spark, root):
+    import os
+
+    from keypool.plans import demand
+
+    folder = os.path.join(root, "sf0.01")
+    full = {r.date: tuple(r) for r in demand.daily_demand_build(spark, folder).collect()}
+    narrow = DemandRules(start=dt.date(2020, 4, 20), end=dt.date(2020, 5, 10))
+    part = {r.date: tuple(r) for r in demand.daily_demand_build(spark, folder, rules=narrow).collect()}
+    assert set(part) == {d for d in full if narrow.start <= d <= narrow.end}
+    assert all(part[d] == full[d] for d in part)
