@@ -41,6 +41,10 @@ def capacity_planning_report(
     Also delivers the per-day rolling averages and the before/after-cutover
     comparison as tables.  The series is built and saved once; the three
     outputs are computed from the saved table.
+
+    Columns: avg_daily_demand, std_deviation, peak_day_ever, keys_currently_held,
+    total_quota, peak_utilization_pct, recommended_ceiling, estimated_excess_keys,
+    excess_pct.
     """
     return capacity_report(saved_series(spark, folder, rules), run_dir(spark, "tables"), cap)
 
@@ -48,21 +52,31 @@ def capacity_planning_report(
 def ceiling_coverage(
     spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
 ) -> DataFrame:
-    """Share of days covered by the 2-sigma level and by the buffered ceiling."""
+    """Share of days covered by the 2-sigma level and by the buffered ceiling.
+
+    Columns: days, sigma_coverage_pct, ceiling_coverage_pct.
+    """
     return C.ceiling_coverage(daily_series(read_inputs(spark, folder), rules), cap)
 
 
 def drawdown_utilization(
     spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
 ) -> DataFrame:
-    """Utilization and days over each proposed holding tier."""
+    """Utilization and days over each proposed holding tier.
+
+    Columns: tier, avg_utilization_pct, peak_utilization_pct, days_over.
+    """
     return C.drawdown_utilization(daily_series(read_inputs(spark, folder), rules), cap)
 
 
 def daily_dashboard_feed(
     spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
 ) -> DataFrame:
-    """One row per day for the dashboard, written as the table it reads."""
+    """One row per day for the dashboard, written as the table it reads.
+
+    Columns: date, drm_keys_needed, rolling_7day_avg, sigma2_flag, iqr_flag,
+    utilization_pct, headroom_keys.
+    """
     feed = C.dashboard_feed(daily_series(read_inputs(spark, folder), rules), cap)
     return save_table(feed, FEED_TABLE, run_dir(spark, f"tables/{FEED_TABLE}")).orderBy("date")
 

@@ -94,29 +94,44 @@ def daily_demand_build(spark: SparkSession, folder: str, *, rules: DemandRules =
     requests, labels each day, saves the series as
     ``daily_key_demand_results`` (replacing it), publishes the temporary view
     ``daily_drm_demand`` and returns the rows ordered by date.
+
+    Columns: date, drm_keys_needed, day_of_week_num, day_of_week_name, month_num,
+    month_name.
     """
     return saved_series(spark, folder, rules).orderBy("date")
 
 
 def locked_viewers_a(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
-    """Distinct customer-days that played locked titles in view log A."""
+    """Distinct customer-days that played locked titles in view log A.
+
+    Columns: CustomerID, view_date.
+    """
     inputs = read_inputs(spark, folder)
     return D.locked_viewers(inputs.views_a, inputs.catalog, rules)
 
 
 def locked_viewers_b(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
-    """Distinct customer-days that played locked titles in view log B."""
+    """Distinct customer-days that played locked titles in view log B.
+
+    Columns: CustomerID, view_date.
+    """
     inputs = read_inputs(spark, folder)
     return D.locked_viewers(inputs.views_b, inputs.catalog, rules)
 
 
 def request_customer_days(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
-    """Distinct customer-day-device triples of key requests in the window."""
+    """Distinct customer-day-device triples of key requests in the window.
+
+    Columns: CustomerID, view_date, Mac.
+    """
     return D.request_customer_days(read_inputs(spark, folder).requests, rules)
 
 
 def validated_requesters(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
-    """Request customer-days whose customer ever held a listed package."""
+    """Request customer-days whose customer ever held a listed package.
+
+    Columns: CustomerID, view_date.
+    """
     inputs = read_inputs(spark, folder)
     return D.validated_requesters(inputs.requests, inputs.subscriptions, rules)
 
@@ -125,48 +140,72 @@ def all_viewers(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAUL
     """The viewer-day set: union of the three sources, each pair once.
 
     Saved as the table ``all_viewers`` for reuse by later analyses.
+
+    Columns: CustomerID, view_date.
     """
     viewers = D.all_viewers(sources_of(read_inputs(spark, folder), rules))
     return save_table(viewers, "all_viewers", run_dir(spark, "tables/all_viewers"))
 
 
 def daily_demand_gap_filled(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
-    """The daily series with every window day present, 0 on days without demand."""
+    """The daily series with every window day present, 0 on days without demand.
+
+    Columns: date, drm_keys_needed, day_of_week_num, day_of_week_name, month_num,
+    month_name.
+    """
     return D.gap_filled(daily_series(read_inputs(spark, folder), rules), rules).orderBy("date")
 
 
 def daily_demand_by_source(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
-    """Distinct customers per demand source and day, before the union."""
+    """Distinct customers per demand source and day, before the union.
+
+    Columns: source, date, drm_keys_needed.
+    """
     return D.demand_by_source(sources_of(read_inputs(spark, folder), rules))
 
 
 def daily_device_demand(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
-    """Distinct devices beside distinct customers per day, validated requests."""
+    """Distinct devices beside distinct customers per day, validated requests.
+
+    Columns: date, devices, customers.
+    """
     inputs = read_inputs(spark, folder)
     return D.device_demand(inputs.requests, inputs.subscriptions, rules)
 
 
 def active_subscription_demand(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
-    """Request demand counting a customer only once a listed subscription began."""
+    """Request demand counting a customer only once a listed subscription began.
+
+    Columns: date, drm_keys_needed.
+    """
     inputs = read_inputs(spark, folder)
     pairs = D.active_subscription_pairs(inputs.requests, inputs.subscriptions, rules)
     return D.per_day_count(pairs, D.N)
 
 
 def unvalidated_requesters(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
-    """Per day, requesting customers rejected by subscription validation."""
+    """Per day, requesting customers rejected by subscription validation.
+
+    Columns: date, unvalidated_customers.
+    """
     inputs = read_inputs(spark, folder)
     pairs = D.unvalidated_pairs(inputs.requests, inputs.subscriptions, rules)
     return D.per_day_count(pairs, "unvalidated_customers")
 
 
 def source_overlap(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
-    """Customer-days per combination of demand sources."""
+    """Customer-days per combination of demand sources.
+
+    Columns: sources, customer_days.
+    """
     return D.source_combinations(sources_of(read_inputs(spark, folder), rules))
 
 
 def ghost_requesters(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
-    """Customers requesting keys without ever holding a listed package."""
+    """Customers requesting keys without ever holding a listed package.
+
+    Columns: CustomerID, request_days, devices, first_day, last_day.
+    """
     inputs = read_inputs(spark, folder)
     return D.ghost_requesters(inputs.requests, inputs.subscriptions, rules)
 
@@ -180,6 +219,8 @@ def approx_daily_demand(
     with ``hll_union_agg``; sketches of past days can be stored and merged
     with new ones instead of rescanning history.  ``lg_config_k = 14`` gives a
     relative standard error near 0.8%.
+
+    Columns: date, approx_keys_needed.
     """
     sources = sources_of(read_inputs(spark, folder), rules)
     sketches = (

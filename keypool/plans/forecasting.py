@@ -25,13 +25,19 @@ JOBS = (
 
 
 def demand_forecast(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
-    """Seasonal AR(1) forecast of the 7 days after the window."""
+    """Seasonal AR(1) forecast of the 7 days after the window.
+
+    Columns: date, step, forecast_keys.
+    """
     filled = D.gap_filled(daily_series(read_inputs(spark, folder), rules), rules)
     return FC.seasonal_ar1_forecast(filled).orderBy("step")
 
 
 def demand_forecast_by_source(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
-    """The seasonal AR(1) forecast of each demand source's series, in one job."""
+    """The seasonal AR(1) forecast of each demand source's series, in one job.
+
+    Columns: source, step, date, forecast_keys.
+    """
     per_source = D.demand_by_source(sources_of(read_inputs(spark, folder), rules))
     filled = D.gap_filled(per_source, rules, by=["source"])
     out = FC.seasonal_ar1_forecast(filled, by=["source"])
@@ -39,7 +45,10 @@ def demand_forecast_by_source(spark: SparkSession, folder: str, *, rules: Demand
 
 
 def subscriber_regression(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
-    """Least-squares fit of daily demand on active listed contracts."""
+    """Least-squares fit of daily demand on active listed contracts.
+
+    Columns: days, slope, intercept, r2, projected_keys.
+    """
     inputs = read_inputs(spark, folder)
     return FC.subscriber_regression(daily_series(inputs, rules), FC.contracts_begun(inputs.subscriptions, rules))
 

@@ -30,28 +30,43 @@ SUMMARY_VIEW = "outlier_summary"
 def outlier_fences(
     spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
 ) -> DataFrame:
-    """Mean, sample deviation, discrete quartiles and both fence pairs."""
+    """Mean, sample deviation, discrete quartiles and both fence pairs.
+
+    Columns: mean_val, std_val, q1, median_val, q3, sigma2_upper, sigma2_lower,
+    iqr_upper, iqr_lower.
+    """
     return O.outlier_fences(daily_series(read_inputs(spark, folder), rules), cap)
 
 
 def approx_quartile_fences(
     spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
 ) -> DataFrame:
-    """Fences from approximate quartiles, for long or segmented series."""
+    """Fences from approximate quartiles, for long or segmented series.
+
+    Columns: mean_val, std_val, sigma2_upper, sigma2_lower, q1, median_val, q3,
+    iqr_upper, iqr_lower.
+    """
     return O.approx_quartile_fences(daily_series(read_inputs(spark, folder), rules), cap)
 
 
 def outlier_flags(
     spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
 ) -> DataFrame:
-    """Every day labelled HIGH, LOW or Normal under both methods."""
+    """Every day labelled HIGH, LOW or Normal under both methods.
+
+    Columns: date, day_of_week_name, drm_keys_needed, sigma2_flag, iqr_flag,
+    sigma2_upper, sigma2_lower, iqr_upper, iqr_lower, mean_val, median_val.
+    """
     return O.outlier_flags(daily_series(read_inputs(spark, folder), rules), cap)
 
 
 def outlier_summary(
     spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
 ) -> DataFrame:
-    """Count and mean demand of flagged days per flag pair."""
+    """Count and mean demand of flagged days per flag pair.
+
+    Columns: sigma2_flag, iqr_flag, day_count, avg_keys_on_flagged_days.
+    """
     return O.outlier_summary(O.outlier_flags(daily_series(read_inputs(spark, folder), rules), cap))
 
 
@@ -62,6 +77,9 @@ def outlier_detection_report(
 
     Publishes the per-day flags and the per-pair summary as the temporary
     views ``outlier_flags`` and ``outlier_summary``.
+
+    Columns: date, day_of_week_name, drm_keys_needed, sigma2_flag, iqr_flag,
+    analysis_note, sigma2_upper, sigma2_lower, iqr_upper, iqr_lower.
     """
     flags = O.outlier_flags(daily_series(read_inputs(spark, folder), rules), cap)
     publish_view(flags, FLAGS_VIEW)
@@ -72,7 +90,10 @@ def outlier_detection_report(
 def outlier_flags_by_source(
     spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
 ) -> DataFrame:
-    """Sigma and IQR flags computed separately on each source's daily series."""
+    """Sigma and IQR flags computed separately on each source's daily series.
+
+    Columns: source, date, drm_keys_needed, sigma2_flag, iqr_flag.
+    """
     per_source = D.demand_by_source(sources_of(read_inputs(spark, folder), rules))
     flagged = O.with_flags(per_source, cap, by=["source"])
     return flagged.select("source", "date", D.N, "sigma2_flag", "iqr_flag")
@@ -86,6 +107,9 @@ def outlier_days_by_source(
     ``only_one_source`` counts customers that day found in exactly one
     source.  The total, the per-source counts and the single-source count all
     come from one (customer, day) aggregation of the three sources.
+
+    Columns: date, drm_keys_needed, sigma2_flag, iqr_flag, view_a_customers,
+    view_b_customers, request_customers, only_one_source.
     """
     breakdown = D.daily_source_breakdown(sources_of(read_inputs(spark, folder), rules))
     series = breakdown.select("*", *calendar_columns("date"))

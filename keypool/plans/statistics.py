@@ -56,59 +56,93 @@ def descriptive_stats_report(
 
     Reads the saved series table, and also delivers the weekday profile,
     monthly trend and weekend split as tables.
+
+    Columns: total_days, mean_daily_keys, std_dev, min_keys, max_keys, q1, median,
+    q3, peak_utilization_pct, recommended_safe_ceiling.
     """
     series = saved_series(spark, folder, rules)
     return descriptive_report(series, run_dir(spark, "tables"), cap)
 
 
 def weekday_profile(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
-    """Demand statistics per day of week, Sunday first."""
+    """Demand statistics per day of week, Sunday first.
+
+    Columns: day_of_week_name, day_of_week_num, sample_days, avg_keys, std_dev,
+    min_keys, max_keys.
+    """
     return S.weekday_profile(series_of(spark, folder, rules))
 
 
 def monthly_trend(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
-    """Demand statistics per month number with month-over-month change."""
+    """Demand statistics per month number with month-over-month change.
+
+    Columns: month_name, month_num, days_in_month, avg_keys, std_dev, min_keys,
+    max_keys, mom_change_pct.
+    """
     return S.monthly_trend(series_of(spark, folder, rules))
 
 
 def monthly_trend_by_year(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
-    """Demand statistics per (year, month) with change from the previous row."""
+    """Demand statistics per (year, month) with change from the previous row.
+
+    Columns: year, month_num, month_name, days_in_month, avg_keys, std_dev,
+    min_keys, max_keys, mom_change_pct.
+    """
     return S.monthly_trend(series_of(spark, folder, rules), by_year=True)
 
 
 def weekend_split(
     spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
 ) -> DataFrame:
-    """Demand statistics for weekend days against Monday to Friday."""
+    """Demand statistics for weekend days against Monday to Friday.
+
+    Columns: day_type, sample_days, avg_keys, std_dev.
+    """
     return S.weekend_split(series_of(spark, folder, rules), cap)
 
 
 def weekend_premium(
     spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
 ) -> DataFrame:
-    """Percent by which Saturday-Sunday demand exceeds Monday-Thursday demand."""
+    """Percent by which Saturday-Sunday demand exceeds Monday-Thursday demand.
+
+    Columns: baseline_avg, weekend_avg, premium_pct.
+    """
     return S.weekend_premium(series_of(spark, folder, rules), cap)
 
 
 def peak_day(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
-    """Date of the highest demand and the coefficient of variation."""
+    """Date of the highest demand and the coefficient of variation.
+
+    Columns: peak_date, peak_keys, cv_pct.
+    """
     return S.peak_day(series_of(spark, folder, rules))
 
 
 def weekly_summary(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
-    """Demand statistics per Monday-based week."""
+    """Demand statistics per Monday-based week.
+
+    Columns: week_start, days, avg_keys, std_dev, min_keys, max_keys.
+    """
     return S.weekly_summary(series_of(spark, folder, rules))
 
 
 def rolling_average(
     spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
 ) -> DataFrame:
-    """Trailing 7-row and 14-row mean demand beside each day."""
+    """Trailing 7-row and 14-row mean demand beside each day.
+
+    Columns: date, drm_keys_needed, day_of_week_name, rolling_7day_avg,
+    rolling_14day_avg.
+    """
     return S.rolling_average(series_of(spark, folder, rules), cap)
 
 
 def period_comparison(
     spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
 ) -> DataFrame:
-    """Demand statistics before the cutover date and from it onward."""
+    """Demand statistics before the cutover date and from it onward.
+
+    Columns: period, days, avg_keys, std_dev, min_keys, max_keys.
+    """
     return S.period_comparison(series_of(spark, folder, rules), cap)
