@@ -2,7 +2,7 @@
 
     python -m keypool JOB FOLDER [--out PATH] [--format parquet|csv] [--master URL]
                      [--start DAY --end DAY] [--services 60,89,...]
-                     [--held N] [--quota N] [--cutover DAY]
+                     [--held N] [--quota N] [--cutover DAY] [--bad-dates skip|fail]
 
 FOLDER holds the five input tables.  Without ``--out`` the result is printed;
 with it, the result is written to PATH (replacing it).  The window, package
@@ -39,6 +39,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--held", type=int, help="keys currently held")
     parser.add_argument("--quota", type=int, help="contracted key quota")
     parser.add_argument("--cutover", type=dt.date.fromisoformat, help="first day of the second period")
+    parser.add_argument(
+        "--bad-dates", choices=("skip", "fail"), default="skip", help="skip or fail on malformed request dates"
+    )
     args = parser.parse_args(argv)
     if args.list:
         print("\n".join(sorted(jobs)))
@@ -49,6 +52,7 @@ def main(argv: list[str] | None = None) -> int:
         DEFAULT_RULES,
         **{k: v for k, v in (("start", args.start), ("end", args.end)) if v is not None},
         **({"service_ids": tuple(int(x) for x in args.services.split(","))} if args.services else {}),
+        bad_dates=args.bad_dates,
     )
     cap = replace(
         DEFAULT_CAPACITY,

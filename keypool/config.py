@@ -7,7 +7,7 @@ different window, package list or key holding only changes arguments.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
@@ -19,6 +19,8 @@ class DemandRules:
     sentinel_id:    placeholder customer id of the key-request log; never a
                     real customer, so it is removed from requests only.
     service_ids:    subscription packages that carry locked content.
+    bad_dates:      "skip" ignores key requests whose Date text gives no day;
+                    "fail" stops the job on the first such non-NULL text.
     """
 
     start: dt.date = dt.date(2020, 4, 3)
@@ -27,9 +29,10 @@ class DemandRules:
     sentinel_id: int = 0
     # Packages that carry locked content.
     service_ids: tuple[int, ...] = (60, 89, 148, 149, 150, 154)
+    bad_dates: str = "skip"
 
     def with_window(self, start: dt.date, end: dt.date) -> "DemandRules":
-        return DemandRules(start, end, self.locked_flag, self.sentinel_id, self.service_ids)
+        return replace(self, start=start, end=end)
 
 
 @dataclass(frozen=True)

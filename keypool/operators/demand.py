@@ -102,7 +102,15 @@ def request_rows(requests: DataFrame, rules: DemandRules = DEFAULT_RULES) -> Dat
     column): it is used as is, so the window prunes partitions instead of
     parsing text.
     """
-    day = F.col("request_day") if "request_day" in requests.columns else request_day("Date")
+    if "request_day" in requests.columns:
+        day = F.col("request_day")
+    elif rules.bad_dates == "fail":
+        parsed = request_day("Date")
+        bad = parsed.isNull() & F.col("Date").isNotNull()
+        message = F.concat(F.lit("key request Date gives no day: "), F.col("Date"))
+        day = F.when(bad, F.raise_error(message)).otherwise(parsed)
+    else:
+        day = request_day("Date")
     rows = requests.select(CUSTOMER, day.alias(DAY), "Mac")
     return rows.where(
         F.col(DAY).between(F.lit(rules.start), F.lit(rules.end))

@@ -182,3 +182,12 @@ def test_demand_by_package_counts_each_package(tables):
     rows = {(r.package, r.date): r.drm_keys_needed for r in D.demand_by_package(tables.requests, tables.subscriptions).collect()}
     # Customer 1 holds 60 and 89; customer 3 holds 154; all requested on 2020-04-03.
     assert rows == {(60, d("2020-04-03")): 1, (89, d("2020-04-03")): 1, (154, d("2020-04-03")): 1}
+
+
+def test_strict_mode_fails_on_malformed_request_date(spark, tables):
+    from keypool.config import DemandRules
+
+    with pytest.raises(Exception, match="gives no day"):
+        D.request_pairs(tables.requests, DemandRules(bad_dates="fail")).collect()
+    clean = tables.requests.where(F.col("Date").isNull() | request_day("Date").isNotNull())
+    assert D.request_pairs(clean, DemandRules(bad_dates="fail")).count() == D.request_pairs(clean).count()
