@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the capacity jobs."""
+"""Independent SQL (DuckDB dialect) for the capacity jobs."""
 
 from keypool.plans.demand_sql import SOURCES
 from keypool.plans.outliers_sql import FLAGGED, TOTAL_FENCES

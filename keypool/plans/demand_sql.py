@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the demand jobs return.
+"""Independent SQL (DuckDB dialect) stating what the demand jobs return.
 
 Each constant is a complete query over the five input tables, registered as
 views under their own names.  The tests run them in DuckDB and compare the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the forecast and regression jobs.
+"""Independent SQL (DuckDB dialect) for the forecast and regression jobs.
 
 The seasonal AR(1) recurrence is unrolled: for a step ``h`` the forecast is
 ``y[T+h-7] + c * (1 + phi + ... + phi^(h-1)) + phi^h * z[T]``.

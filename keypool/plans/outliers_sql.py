@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the outlier jobs."""
+"""Independent SQL (DuckDB dialect) for the outlier jobs."""
 
 from keypool.plans.demand_sql import SOURCES
 from keypool.plans.statistics_sql import rnd

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the load checks and audits."""
+"""Independent SQL (DuckDB dialect) for the load checks and audits."""
 
 from keypool.plans.demand_sql import REQUEST_DAY
 from keypool.plans.statistics_sql import rnd

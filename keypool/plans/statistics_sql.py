@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the descriptive-statistics jobs.
+"""Independent SQL (DuckDB dialect) for the descriptive-statistics jobs.
 
 Rounding goes through the shortest decimal text of the double, then a
 DECIMAL ``round`` (half away from zero), which is how Spark rounds doubles.
