@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement matches it in DuckDB.
+"""Every job with an independent SQL statement matches it in DuckDB.
 
 Runs on sf0.01 and on the odd tables (NULLs, repeated rows and keys).
 """
