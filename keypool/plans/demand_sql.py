@@ -123,3 +123,39 @@ SELECT CustomerID,
        MAX(view_date) AS last_day
 FROM req_in WHERE CustomerID NOT IN (SELECT CustomerID FROM listed)
 GROUP BY CustomerID"""
+
+DEMAND_BY_PACKAGE = f"""WITH {SOURCES},
+packages AS (
+  SELECT DISTINCT CustomerID, ServiceID AS package FROM service_subscriptions
+  WHERE ServiceID IN {LISTED} AND CustomerID IS NOT NULL
+)
+SELECT p.package, r.view_date AS date, COUNT(*) AS drm_keys_needed
+FROM (SELECT DISTINCT CustomerID, view_date FROM req_in) r JOIN packages p ON p.CustomerID = r.CustomerID
+GROUP BY p.package, r.view_date
+ORDER BY p.package, date"""
+
+
+def _country_values() -> str:
+    from keypool.functions.catalog import COUNTRY_NAMES
+
+    return ", ".join(f"('{k}', '{v}')" for k, v in COUNTRY_NAMES.items())
+
+
+DEMAND_BY_ORIGIN_COUNTRY = f"""WITH names(spelling, country) AS (VALUES {_country_values()}),
+titles AS (
+  SELECT c.id,
+         CASE WHEN c.PublishCountry IS NULL OR TRIM(c.PublishCountry) = '' THEN 'Unknown'
+              ELSE COALESCE(n.country, TRIM(c.PublishCountry)) END AS country
+  FROM title_catalog c LEFT JOIN names n ON n.spelling = LOWER(TRIM(c.PublishCountry))
+  WHERE c.isDRM = 1
+),
+plays AS (
+  SELECT CustomerID, MovieID, (Date AT TIME ZONE 'UTC')::DATE AS view_date FROM view_log_a
+  UNION ALL
+  SELECT CustomerID, MovieID, (Date AT TIME ZONE 'UTC')::DATE FROM view_log_b
+)
+SELECT t.country, p.view_date AS date, COUNT(DISTINCT p.CustomerID) AS drm_keys_needed
+FROM plays p JOIN titles t ON t.id = p.MovieID
+WHERE p.view_date {IN_WINDOW}
+GROUP BY t.country, p.view_date
+ORDER BY t.country, date"""
