@@ -19,13 +19,16 @@ State is one row per open customer-day plus one per day, and is checkpointed,
 so a restarted query continues without counting anyone twice.  The sink is a
 folder of per-batch parquet parts (``batch_id=N``): writes are append-only,
 and a micro-batch replayed after a failure writes the same rows again, so
-reading the latest batch per day gives an exactly-once view.
+reading the latest batch per day gives an exactly-once view.  Compaction
+(:func:`compact_sink`) folds the batches into snapshots, so readers of a
+long-running stream read one snapshot plus the batches after it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -151,10 +154,53 @@ def start_daily_demand(
     return writer.start()
 
 
-def current_demand(spark: SparkSession, sink: str, cap: Capacity = DEFAULT_CAPACITY) -> DataFrame:
-    """The live series from the sink: each day's latest count, with utilization."""
+def _latest(rows: DataFrame) -> DataFrame:
+    """Each day's row from the newest batch that wrote it."""
+    return rows.groupBy("date").agg(F.max_by("drm_keys_needed", "batch_id").alias("drm_keys_needed"))
+
+
+def compact_sink(spark: SparkSession, sink: str, snapshots: str) -> str:
+    """Fold the sink's batches into a snapshot of the current series.
+
+    The snapshot covers every batch written so far and goes to a new folder
+    ``snapshots/upto=N`` (N the newest batch id); earlier snapshots and the
+    batches are left in place.  Readers given ``snapshots`` start from the
+    newest snapshot and read only later batches.  Returns the folder written.
+    """
     parts = spark.read.parquet(sink)
-    latest = parts.groupBy("date").agg(F.max_by("drm_keys_needed", "batch_id").alias("drm_keys_needed"))
+    newest = parts.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        raise ValueError("the sink holds no batches yet")
+    folder = f"{snapshots}/upto={int(newest)}"
+    _read_current(spark, sink, snapshots).write.mode("errorifexists").parquet(folder)
+    return folder
+
+
+def _read_current(spark: SparkSession, sink: str, snapshots: str | None) -> DataFrame:
+    parts = spark.read.parquet(sink).select("date", "drm_keys_needed", "batch_id")
+    if snapshots is None:
+        return _latest(parts)
+    try:
+        snaps = spark.read.parquet(snapshots)
+    except AnalysisException:
+        # No snapshot has been written yet.
+        return _latest(parts)
+    upto = snaps.select(F.max("upto")).scalar()
+    base = snaps.where(F.col("upto") == upto).select(
+        "date", "drm_keys_needed", F.col("upto").cast("int").alias("batch_id")
+    )
+    return _latest(base.unionByName(parts.where(F.col("batch_id") > upto)))
+
+
+def current_demand(
+    spark: SparkSession, sink: str, cap: Capacity = DEFAULT_CAPACITY, snapshots: str | None = None
+) -> DataFrame:
+    """The live series from the sink: each day's latest count, with utilization.
+
+    With ``snapshots`` (see :func:`compact_sink`) only the newest snapshot and
+    the batches after it are read.
+    """
+    latest = _read_current(spark, sink, snapshots)
     return latest.select(
         "date",
         F.col("drm_keys_needed").cast("bigint").alias("drm_keys_needed"),

@@ -117,3 +117,30 @@ def test_request_ingest_exactly_once_across_restart(spark):
     assert typed.exceptAll(expected).count() == 0 and expected.exceptAll(typed).count() == 0
     quarantined = spark.read.parquet(paths.quarantine)
     assert quarantined.count() == everything.count() - expected.count()
+
+
+def test_compacted_sink_reads_the_same_series(spark):
+    from keypool.streaming.daily_demand import compact_sink
+
+    t = frames(spark)
+    base = tempfile.mkdtemp(prefix="keypool-compact-")
+    paths = stream_paths(base)
+    snapshots = f"{base}/snapshots"
+    views_a, views_b, requests = t["view_log_a"], t["view_log_b"], t["key_requests"]
+    land(views_a.limit(4), paths.views_a)
+    land(views_b.limit(2), paths.views_b)
+    land(requests.limit(5), paths.requests)
+    run(spark, paths, t, lateness=90)
+    first = compact_sink(spark, paths.sink, snapshots)
+    assert as_dict(current_demand(spark, paths.sink, snapshots=snapshots)) == as_dict(current_demand(spark, paths.sink))
+    land(views_a.subtract(views_a.limit(4)), paths.views_a)
+    land(views_b.subtract(views_b.limit(2)), paths.views_b)
+    land(requests.subtract(requests.limit(5)), paths.requests)
+    run(spark, paths, t, lateness=90)
+    full = as_dict(current_demand(spark, paths.sink))
+    assert as_dict(current_demand(spark, paths.sink, snapshots=snapshots)) == full
+    second = compact_sink(spark, paths.sink, snapshots)
+    assert second != first
+    assert as_dict(current_demand(spark, paths.sink, snapshots=snapshots)) == full
+    inputs = Inputs(t["title_catalog"], t["service_subscriptions"], requests, views_a, views_b)
+    assert full == as_dict(daily_series(inputs))
