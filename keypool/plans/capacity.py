@@ -15,6 +15,7 @@ from keypool.sources.tables import read_inputs, save_table
 
 # Jobs of this module, for the command-line runner.
 JOBS = (
+    "capacity_summary",
     "capacity_planning_report",
     "ceiling_coverage",
     "drawdown_utilization",
@@ -49,6 +50,18 @@ def capacity_planning_report(
     return capacity_report(saved_series(spark, folder, rules), run_dir(spark, "tables"), cap)
 
 
+def capacity_summary(
+    spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
+) -> DataFrame:
+    """The one-row result of ``capacity_planning_report`` without writing tables.
+
+    Columns: avg_daily_demand, std_deviation, peak_day_ever, keys_currently_held,
+    total_quota, peak_utilization_pct, recommended_ceiling, estimated_excess_keys,
+    excess_pct.
+    """
+    return C.capacity_summary(daily_series(read_inputs(spark, folder), rules), cap)
+
+
 def ceiling_coverage(
     spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
 ) -> DataFrame:

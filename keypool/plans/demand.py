@@ -18,6 +18,7 @@ from keypool.sources.tables import Inputs, publish_view, read_inputs, save_table
 
 # Jobs of this module, for the command-line runner.
 JOBS = (
+    "daily_demand",
     "daily_demand_build",
     "locked_viewers_a",
     "locked_viewers_b",
@@ -101,6 +102,17 @@ def daily_demand_build(spark: SparkSession, folder: str, *, rules: DemandRules =
     return saved_series(spark, folder, rules).orderBy("date")
 
 
+def daily_demand(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
+    """The daily key-demand series, ordered by date, without saving anything.
+
+    The same rows as ``daily_demand_build``, for callers that only read.
+
+    Columns: date, drm_keys_needed, day_of_week_num, day_of_week_name, month_num,
+    month_name.
+    """
+    return daily_series(read_inputs(spark, folder), rules).orderBy("date")
+
+
 def locked_viewers_a(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Distinct customer-days that played locked titles in view log A.
 

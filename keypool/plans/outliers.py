@@ -14,7 +14,9 @@ from keypool.sources.tables import publish_view, read_inputs
 
 # Jobs of this module, for the command-line runner.
 JOBS = (
+    "outlier_params",
     "outlier_fences",
+    "outlier_report",
     "approx_quartile_fences",
     "outlier_flags",
     "outlier_summary",
@@ -27,6 +29,25 @@ FLAGS_VIEW = "outlier_flags"
 SUMMARY_VIEW = "outlier_summary"
 
 
+def outlier_params(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
+    """Unrounded mean, sample deviation and discrete quartiles of the daily series.
+
+    Columns: mean_val, std_val, q1, median_val, q3.
+    """
+    return O.outlier_params(daily_series(read_inputs(spark, folder), rules))
+
+
+def outlier_report(
+    spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
+) -> DataFrame:
+    """The rows of ``outlier_detection_report`` without publishing views.
+
+    Columns: date, day_of_week_name, drm_keys_needed, sigma2_flag, iqr_flag,
+    analysis_note, sigma2_upper, sigma2_lower, iqr_upper, iqr_lower.
+    """
+    return O.outlier_report(O.outlier_flags(daily_series(read_inputs(spark, folder), rules), cap))
+
+
 def outlier_fences(
     spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
 ) -> DataFrame:

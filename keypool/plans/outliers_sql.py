@@ -40,6 +40,9 @@ FLAGGED = f"""flagged AS (
 OUTLIER_FENCES = f"""WITH {SOURCES}, {TOTAL_FENCES}
 SELECT mean_val, std_val, q1, median_val, q3, sigma2_upper, sigma2_lower, iqr_upper, iqr_lower FROM fences"""
 
+OUTLIER_PARAMS = f"""WITH {SOURCES}, {TOTAL_FENCES}
+SELECT mean_val, std_val, q1, median_val, q3 FROM fences"""
+
 OUTLIER_FLAGS = f"""WITH {SOURCES}, {TOTAL_FENCES}, {FLAGGED}
 SELECT date, day_of_week_name, drm_keys_needed, sigma2_flag, iqr_flag,
        {rnd('sigma2_upper')} AS sigma2_upper, {rnd('sigma2_lower')} AS sigma2_lower,

@@ -18,6 +18,7 @@ from keypool.sources.tables import read_inputs, save_table
 
 # Jobs of this module, for the command-line runner.
 JOBS = (
+    "demand_summary",
     "descriptive_stats_report",
     "weekday_profile",
     "monthly_trend",
@@ -64,6 +65,17 @@ def descriptive_stats_report(
     return descriptive_report(series, run_dir(spark, "tables"), cap)
 
 
+def demand_summary(
+    spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
+) -> DataFrame:
+    """The one-row summary of ``descriptive_stats_report`` without writing tables.
+
+    Columns: total_days, mean_daily_keys, std_dev, min_keys, max_keys, q1, median,
+    q3, peak_utilization_pct, recommended_safe_ceiling.
+    """
+    return S.demand_summary(series_of(spark, folder, rules), cap)
+
+
 def weekday_profile(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
     """Demand statistics per day of week, Sunday first.
 

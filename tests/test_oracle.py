@@ -26,7 +26,12 @@ from keypool.plans import (
 from tests.compare import duck, same_rows
 
 CASES = {
+    "daily_demand": (demand.daily_demand, demand_sql.DAILY_KEY_DEMAND),
     "daily_demand_build": (demand.daily_demand_build, demand_sql.DAILY_KEY_DEMAND),
+    "demand_summary": (statistics.demand_summary, statistics_sql.DESCRIPTIVE_SUMMARY),
+    "outlier_params": (outliers.outlier_params, outliers_sql.OUTLIER_PARAMS),
+    "outlier_report": (outliers.outlier_report, outliers_sql.OUTLIER_REPORT),
+    "capacity_summary": (capacity.capacity_summary, capacity_sql.CAPACITY_SUMMARY),
     "locked_viewers_a": (demand.locked_viewers_a, demand_sql.LOCKED_VIEWERS_A),
     "locked_viewers_b": (demand.locked_viewers_b, demand_sql.LOCKED_VIEWERS_B),
     "request_customer_days": (demand.request_customer_days, demand_sql.REQUEST_CUSTOMER_DAYS),
@@ -77,6 +82,7 @@ CASES = {
 
 # Results whose row order is part of the result.
 ORDERED = {
+    "daily_demand", "outlier_report",
     "daily_demand_build", "daily_demand_gap_filled", "weekday_profile", "monthly_trend",
     "monthly_trend_by_year", "weekly_summary", "rolling_average", "outlier_summary",
     "outlier_detection_report", "daily_dashboard_feed", "demand_forecast", "demand_forecast_by_source",
