@@ -90,8 +90,20 @@ def _count(df: DataFrame, tbl: str, column: str) -> DataFrame:
     return counted.select(F.lit(tbl).alias("tbl"), *[v.alias(k) for k, v in cols.items()])
 
 
-def ingest(spark: SparkSession, inputs: Inputs, namespace: str, location: str) -> DataFrame:
-    """Write the typed tables and return rows read, written and quarantined per table."""
+def ingest(
+    spark: SparkSession, inputs: Inputs, namespace: str, location: str, cluster_by_day: bool = True
+) -> DataFrame:
+    """Write the typed tables and return rows read, written and quarantined per table.
+
+    ``cluster_by_day`` shuffles the logs by day before the partitioned write,
+    so each day gets a few well-sized files whatever the arrival order; it
+    costs one shuffle of the logs.  Logs already stored in time order can
+    skip it: each scan task then covers few days and writes few files.
+    """
+
+    def by_day(df: DataFrame, column: str) -> DataFrame:
+        return df.hint("rebalance", column) if cluster_by_day else df
+
     declare_namespace(spark, namespace, location)
     declare_tables(spark, namespace, location)
     parts = []
@@ -99,16 +111,13 @@ def ingest(spark: SparkSession, inputs: Inputs, namespace: str, location: str) -
         target = f"`{namespace}`.`{name}`"
         if name == "key_requests":
             typed = df.select(*df.columns, request_day("Date").alias("request_day"))
-            # Cluster rows by day before the partitioned write; adaptive
-            # execution sizes the partitions, so each day becomes a few
-            # well-sized files instead of one small file per scan task.
-            dated = typed.where(F.col("request_day").isNotNull()).hint("rebalance", "request_day")
+            dated = by_day(typed.where(F.col("request_day").isNotNull()), "request_day")
             dated.write.insertInto(target, overwrite=True)
             bad = typed.where(F.col("request_day").isNull()).select(*df.columns)
             bad.write.insertInto(f"`{namespace}`.`{QUARANTINE}`", overwrite=True)
             parts.append(_count(spark.table(f"`{namespace}`.`{QUARANTINE}`"), name, "rows_quarantined"))
         elif name in VIEW_LOGS:
-            typed = df.select(*df.columns, utc_day("Date").alias("view_day")).hint("rebalance", "view_day")
+            typed = by_day(df.select(*df.columns, utc_day("Date").alias("view_day")), "view_day")
             typed.write.insertInto(target, overwrite=True)
         else:
             df.write.insertInto(target, overwrite=True)

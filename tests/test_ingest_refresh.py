@@ -107,3 +107,13 @@ def test_jobs_run_on_typed_tables_with_partition_pruning(spark, inputs):
     assert "PartitionFilters: [isnotnull(request_day" in plan
     plan = D.locked_view_days(typed.views_a, typed.catalog)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(view_day" in plan
+
+
+def test_ingest_without_day_clustering_writes_the_same_rows(spark, inputs):
+    location = tempfile.mkdtemp(prefix="keypool-noshuffle-")
+    counts = {r.tbl: tuple(r)[1:] for r in ingest.ingest(spark, inputs, "keypool_plain", location, cluster_by_day=False).collect()}
+    clustered = {r.tbl: tuple(r)[1:] for r in ingest.ingest(spark, inputs, "keypool_clustered", tempfile.mkdtemp(prefix="keypool-c-")).collect()}
+    assert counts == clustered
+    a = spark.table("keypool_plain.view_log_a")
+    b = spark.table("keypool_clustered.view_log_a")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
