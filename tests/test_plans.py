@@ -80,3 +80,19 @@ def test_command_line_lists_every_job(capsys):
     listed = capsys.readouterr().out.split()
     assert listed == sorted(batch_jobs()) and len(listed) >= 50
     assert all(callable(f) for f in batch_jobs().values())
+
+
+def test_command_line_passes_window_and_capacity(spark, folder, tmp_path):
+    from keypool.__main__ import main
+
+    out = str(tmp_path / "summary")
+    args = ["capacity_summary", folder, "--start", "2020-04-10", "--end", "2020-04-20", "--held", "1000", "--out", out]
+    assert main(args) == 0
+    row = spark.read.parquet(out).first()
+    assert row.keys_currently_held == 1000
+    days = spark.read.parquet(out).count()
+    assert days == 1
+    out2 = str(tmp_path / "series")
+    assert main(["daily_demand", folder, "--start", "2020-04-10", "--end", "2020-04-20", "--out", out2]) == 0
+    dates = [r.date.isoformat() for r in spark.read.parquet(out2).collect()]
+    assert dates and min(dates) >= "2020-04-10" and max(dates) <= "2020-04-20"
