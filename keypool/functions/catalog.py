@@ -39,7 +39,8 @@ COUNTRY_NAMES: dict[str, str] = {
     "united states": "United States",
 }
 
-UNKNOWN_COUNTRY = "Unknown"
+UNKNOWN = "Unknown"
+UNKNOWN_COUNTRY = UNKNOWN
 
 
 def origin_country(col: Column | str) -> Column:
@@ -49,3 +50,11 @@ def origin_country(col: Column | str) -> Column:
     mapping = F.create_map(*[x for k, v in COUNTRY_NAMES.items() for x in (F.lit(k), F.lit(v))])
     name = F.coalesce(F.try_element_at(mapping, key), F.trim(c))
     return F.when(c.isNull() | (F.trim(c) == F.lit("")), F.lit(UNKNOWN_COUNTRY)).otherwise(name)
+
+
+def release_decade(col: Column | str) -> Column:
+    """The decade of a release year as text ("1990s"); 0, NULL or NaN give "Unknown"."""
+    c = F.col(col) if isinstance(col, str) else col
+    known = c.isNotNull() & ~F.isnan(c) & (c > F.lit(0))
+    decade = (F.floor(c / F.lit(10)) * F.lit(10)).cast("int").cast("string")
+    return F.when(known, F.concat(decade, F.lit("s"))).otherwise(F.lit(UNKNOWN))

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keypool.config import DEFAULT_RULES, DemandRules
-from keypool.functions.catalog import origin_country
+from keypool.functions.catalog import origin_country, release_decade
 from keypool.functions.dates import (
     calendar_columns,
     request_day,
@@ -212,19 +212,37 @@ def demand_sources(
     }
 
 
-def locked_view_days_by_country(
-    views: DataFrame, catalog: DataFrame, rules: DemandRules = DEFAULT_RULES
+def locked_view_days_by_attribute(
+    views: DataFrame,
+    catalog: DataFrame,
+    attribute: Column,
+    name: str,
+    rules: DemandRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """(country, CustomerID, view_date) of plays of locked titles in the window.
+    """(name, CustomerID, view_date) of plays of locked titles in the window.
 
-    ``country`` is the title's normalised country of origin.  The catalogue
-    side (id, country of locked titles) is a small dimension, broadcast when
-    under the size threshold.
+    ``attribute`` is an expression over the catalogue (a normalised country,
+    a release decade).  The catalogue side (id and attribute of the locked
+    titles) is a small dimension, broadcast when under the size threshold.
     """
     titles = catalog.where(F.col("isDRM") == F.lit(rules.locked_flag)).select(
-        F.col("id").alias("MovieID"), origin_country("PublishCountry").alias("country")
+        F.col("id").alias("MovieID"), attribute.alias(name)
     )
-    return play_days(views, rules).join(titles, "MovieID", "inner").select("country", CUSTOMER, DAY)
+    return play_days(views, rules).join(titles, "MovieID", "inner").select(name, CUSTOMER, DAY)
+
+
+def locked_view_days_by_country(
+    views: DataFrame, catalog: DataFrame, rules: DemandRules = DEFAULT_RULES
+) -> DataFrame:
+    """(country, CustomerID, view_date): plays by the title's normalised origin country."""
+    return locked_view_days_by_attribute(views, catalog, origin_country("PublishCountry"), "country", rules)
+
+
+def locked_view_days_by_decade(
+    views: DataFrame, catalog: DataFrame, rules: DemandRules = DEFAULT_RULES
+) -> DataFrame:
+    """(decade, CustomerID, view_date): plays by the title's release decade."""
+    return locked_view_days_by_attribute(views, catalog, release_decade("release"), "decade", rules)
 
 
 def tagged_union(sources: Mapping[str, DataFrame], name: str = "source") -> DataFrame:

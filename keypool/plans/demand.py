@@ -35,6 +35,7 @@ JOBS = (
     "approx_daily_demand",
     "demand_by_origin_country",
     "daily_demand_by_package",
+    "demand_by_release_decade",
 )
 
 SERIES_TABLE = "daily_key_demand_results"
@@ -271,3 +272,19 @@ def daily_demand_by_package(spark: SparkSession, folder: str, *, rules: DemandRu
     """
     inputs = read_inputs(spark, folder)
     return D.demand_by_package(inputs.requests, inputs.subscriptions, rules).orderBy("package", "date")
+
+
+def demand_by_release_decade(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
+    """Distinct customers per day playing locked titles of each release decade.
+
+    Both view logs count (a customer once per decade and day); titles with
+    release 0 or NULL fall under "Unknown".  Shows which catalogue vintages
+    drive key demand, for licensing decisions.
+
+    Columns: decade, date, drm_keys_needed.
+    """
+    inputs = read_inputs(spark, folder)
+    plays = D.locked_view_days_by_decade(inputs.views_a, inputs.catalog, rules).unionByName(
+        D.locked_view_days_by_decade(inputs.views_b, inputs.catalog, rules)
+    )
+    return D.daily_demand(plays, by=["decade"]).select("decade", "date", D.N).orderBy("decade", "date")

@@ -159,3 +159,20 @@ FROM plays p JOIN titles t ON t.id = p.MovieID
 WHERE p.view_date {IN_WINDOW}
 GROUP BY t.country, p.view_date
 ORDER BY t.country, date"""
+
+DEMAND_BY_RELEASE_DECADE = f"""WITH titles AS (
+  SELECT id,
+         CASE WHEN release IS NULL OR isnan(release) OR release <= 0 THEN 'Unknown'
+              ELSE CAST(CAST(FLOOR(release / 10) * 10 AS INTEGER) AS VARCHAR) || 's' END AS decade
+  FROM title_catalog WHERE isDRM = 1
+),
+plays AS (
+  SELECT CustomerID, MovieID, (Date AT TIME ZONE 'UTC')::DATE AS view_date FROM view_log_a
+  UNION ALL
+  SELECT CustomerID, MovieID, (Date AT TIME ZONE 'UTC')::DATE FROM view_log_b
+)
+SELECT t.decade, p.view_date AS date, COUNT(DISTINCT p.CustomerID) AS drm_keys_needed
+FROM plays p JOIN titles t ON t.id = p.MovieID
+WHERE p.view_date {IN_WINDOW}
+GROUP BY t.decade, p.view_date
+ORDER BY t.decade, date"""

@@ -191,3 +191,13 @@ def test_strict_mode_fails_on_malformed_request_date(spark, tables):
         D.request_pairs(tables.requests, DemandRules(bad_dates="fail")).collect()
     clean = tables.requests.where(F.col("Date").isNull() | request_day("Date").isNotNull())
     assert D.request_pairs(clean, DemandRules(bad_dates="fail")).count() == D.request_pairs(clean).count()
+
+
+def test_release_decade_labels(spark):
+    from keypool.functions.catalog import release_decade
+
+    # Made-up release years, including the placeholder 0 and a NaN.
+    cases = {1999.0: "1990s", 2000.0: "2000s", 2019.5: "2010s", 0.0: "Unknown", float("nan"): "Unknown"}
+    df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "r double")
+    got = [r.d for r in df.select(release_decade("r").alias("d")).collect()]
+    assert got == list(cases.values()) + ["Unknown"]
