@@ -26,6 +26,7 @@ LAZY_JOBS = [
     capacity.concurrency_capacity_report,
     demand.daily_demand_by_package,
     demand.demand_by_origin_country,
+    demand.demand_by_release_decade,
     forecasting.forecast_backtest,
     forecasting.demand_forecast_by_source,
     forecasting.arima_demand_forecast,
