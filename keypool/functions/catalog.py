@@ -1,4 +1,4 @@
-"""Normalisation of catalogue attributes."""
+"""Normalisation of catalogue attributes and device identifiers."""
 
 from __future__ import annotations
 
@@ -58,3 +58,19 @@ def release_decade(col: Column | str) -> Column:
     known = c.isNotNull() & ~F.isnan(c) & (c > F.lit(0))
     decade = (F.floor(c / F.lit(10)) * F.lit(10)).cast("int").cast("string")
     return F.when(known, F.concat(decade, F.lit("s"))).otherwise(F.lit(UNKNOWN))
+
+
+# A MAC address with its separators removed: twelve hexadecimal digits.
+_MAC_DIGITS = r"^[0-9A-F]{12}$"
+PLACEHOLDER_MAC = "000000000000"
+
+
+def mac_digits(col: Column | str) -> Column:
+    """The twelve upper-case hex digits of a MAC address in any common layout.
+
+    Colons, dashes, dots and white space are dropped and letters upper-cased;
+    anything that is not then twelve hex digits gives NULL.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    digits = F.upper(F.regexp_replace(c, r"[\s:.\-]", ""))
+    return F.when(digits.rlike(_MAC_DIGITS), digits)

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keypool.config import DEFAULT_RULES, DemandRules
-from keypool.functions.catalog import origin_country, release_decade
+from keypool.functions.catalog import PLACEHOLDER_MAC, mac_digits, origin_country, release_decade
 from keypool.functions.dates import (
     calendar_columns,
     request_day,
@@ -388,6 +388,29 @@ def demand_by_package(
     return pairs.groupBy("package", F.col(DAY).alias("date")).agg(F.count(F.lit(1)).alias(N))
 
 
+def device_identity_audit(
+    requests: DataFrame, subscriptions: DataFrame, rules: DemandRules = DEFAULT_RULES
+) -> DataFrame:
+    """Per day, how far exact device strings overstate devices among validated requests.
+
+    ``raw_devices`` counts distinct Mac strings as given; ``normalized_devices``
+    counts distinct MAC digits (any case or separator), leaving out the
+    all-zero placeholder and unreadable values; ``placeholder_rows`` and
+    ``null_mac_rows`` count distinct (customer, day, Mac) rows of each kind.
+    """
+    triples = request_customer_days(requests, rules).join(
+        listed_customers(subscriptions, rules), CUSTOMER, "left_semi"
+    )
+    digits = mac_digits("Mac")
+    real = F.when(digits != F.lit(PLACEHOLDER_MAC), digits)
+    return triples.groupBy(F.col(DAY).alias("date")).agg(
+        F.count_distinct("Mac").alias("raw_devices"),
+        F.count_distinct(real).alias("normalized_devices"),
+        F.count_if(digits == F.lit(PLACEHOLDER_MAC)).alias("placeholder_rows"),
+        F.count_if(F.col("Mac").isNull()).alias("null_mac_rows"),
+    )
+
+
 def per_day_count(pairs: DataFrame, name: str) -> DataFrame:
     """Rows per day of distinct (customer, day) pairs, as distinct customers."""
     return pairs.groupBy(F.col(DAY).alias("date")).agg(F.count(CUSTOMER).alias(name))

@@ -36,6 +36,7 @@ JOBS = (
     "demand_by_origin_country",
     "daily_demand_by_package",
     "demand_by_release_decade",
+    "device_identity_audit",
 )
 
 SERIES_TABLE = "daily_key_demand_results"
@@ -288,3 +289,17 @@ def demand_by_release_decade(spark: SparkSession, folder: str, *, rules: DemandR
         D.locked_view_days_by_decade(inputs.views_b, inputs.catalog, rules)
     )
     return D.daily_demand(plays, by=["decade"]).select("decade", "date", D.N).orderBy("decade", "date")
+
+
+def device_identity_audit(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
+    """Per day: distinct device strings against distinct normalised MAC addresses.
+
+    Keys are issued per device, and the request log spells one device in
+    several ways (case, colons or dashes) and uses an all-zero placeholder;
+    this measures how much the exact-string device count overstates devices.
+
+    Columns: date, raw_devices, normalized_devices, placeholder_rows,
+    null_mac_rows.
+    """
+    inputs = read_inputs(spark, folder)
+    return D.device_identity_audit(inputs.requests, inputs.subscriptions, rules).orderBy("date")

@@ -176,3 +176,20 @@ FROM plays p JOIN titles t ON t.id = p.MovieID
 WHERE p.view_date {IN_WINDOW}
 GROUP BY t.decade, p.view_date
 ORDER BY t.decade, date"""
+
+DEVICE_IDENTITY_AUDIT = f"""WITH {SOURCES},
+rows AS (
+  SELECT DISTINCT CustomerID, view_date, Mac FROM req_in
+  WHERE CustomerID IN (SELECT CustomerID FROM listed)
+),
+norm AS (
+  SELECT *, CASE WHEN regexp_full_match(UPPER(regexp_replace(Mac, '[\\s:.\\-]', '', 'g')), '[0-9A-F]{{12}}')
+                 THEN UPPER(regexp_replace(Mac, '[\\s:.\\-]', '', 'g')) END AS digits
+  FROM rows
+)
+SELECT view_date AS date,
+       COUNT(DISTINCT Mac) AS raw_devices,
+       COUNT(DISTINCT digits) FILTER (WHERE digits <> '000000000000') AS normalized_devices,
+       COUNT(*) FILTER (WHERE digits = '000000000000') AS placeholder_rows,
+       COUNT(*) FILTER (WHERE Mac IS NULL) AS null_mac_rows
+FROM norm GROUP BY view_date ORDER BY date"""

@@ -201,3 +201,22 @@ def test_release_decade_labels(spark):
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "r double")
     got = [r.d for r in df.select(release_decade("r").alias("d")).collect()]
     assert got == list(cases.values()) + ["Unknown"]
+
+
+def test_mac_digits_merge_layouts(spark):
+    from keypool.functions.catalog import mac_digits
+
+    # Made-up device addresses in the layouts seen in request logs.
+    cases = {
+        "DE:D0:5C:08:D5:AC": "DED05C08D5AC",
+        "de:d0:5c:08:d5:ac": "DED05C08D5AC",
+        "DE-D0-5C-08-D5-AC": "DED05C08D5AC",
+        "ded0.5c08.d5ac": "DED05C08D5AC",
+        "00:00:00:00:00:00": "000000000000",
+        "not a mac": None,
+        "DE:D0:5C:08:D5": None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "m string")
+    got = {r.m: r.d for r in df.select("m", mac_digits("m").alias("d")).collect()}
+    assert got.pop(None) is None
+    assert got == cases

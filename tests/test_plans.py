@@ -27,6 +27,7 @@ LAZY_JOBS = [
     demand.daily_demand_by_package,
     demand.demand_by_origin_country,
     demand.demand_by_release_decade,
+    demand.device_identity_audit,
     forecasting.forecast_backtest,
     forecasting.demand_forecast_by_source,
     forecasting.arima_demand_forecast,
