@@ -74,3 +74,21 @@ def mac_digits(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     digits = F.upper(F.regexp_replace(c, r"[\s:.\-]", ""))
     return F.when(digits.rlike(_MAC_DIGITS), digits)
+
+
+# Content types of plays: spellings seen in view logs mapped to one name.
+CONTENT_TYPES: dict[str, str] = {
+    "movie": "movie",
+    "film": "movie",
+    "series": "series",
+    "trailer": "trailer",
+}
+
+
+def content_type(col: Column | str) -> Column:
+    """One lower-case name per content type; unlisted values keep their trimmed lower-case text."""
+    c = F.col(col) if isinstance(col, str) else col
+    key = F.lower(F.trim(c))
+    mapping = F.create_map(*[x for k, v in CONTENT_TYPES.items() for x in (F.lit(k), F.lit(v))])
+    name = F.coalesce(F.try_element_at(mapping, key), key)
+    return F.when(c.isNull() | (F.trim(c) == F.lit("")), F.lit(UNKNOWN)).otherwise(name)

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keypool.config import DEFAULT_RULES, DemandRules
-from keypool.functions.catalog import PLACEHOLDER_MAC, mac_digits, origin_country, release_decade
+from keypool.functions.catalog import PLACEHOLDER_MAC, content_type, mac_digits, origin_country, release_decade
 from keypool.functions.dates import (
     calendar_columns,
     request_day,
@@ -231,6 +231,21 @@ def locked_view_days_by_attribute(
     return play_days(views, rules).join(titles, "MovieID", "inner").select(name, CUSTOMER, DAY)
 
 
+def locked_view_days_by_content_type(
+    views: DataFrame, catalog: DataFrame, rules: DemandRules = DEFAULT_RULES
+) -> DataFrame:
+    """(content_type, CustomerID, view_date): plays of locked titles by the play's content type."""
+    if "view_day" in views.columns:
+        window = F.col("view_day").between(F.lit(rules.start), F.lit(rules.end))
+        plays = views.where(window).select(CUSTOMER, "MovieID", "FType", F.col("view_day").alias(DAY))
+    else:
+        plays = views.where(utc_window_filter("Date", rules.start, rules.end)).select(
+            CUSTOMER, "MovieID", "FType", utc_day("Date").alias(DAY)
+        )
+    locked = plays.join(locked_titles(catalog, rules), "MovieID", "left_semi")
+    return locked.select(content_type("FType").alias("content_type"), CUSTOMER, DAY)
+
+
 def locked_view_days_by_country(
     views: DataFrame, catalog: DataFrame, rules: DemandRules = DEFAULT_RULES
 ) -> DataFrame:

@@ -37,6 +37,7 @@ JOBS = (
     "daily_demand_by_package",
     "demand_by_release_decade",
     "device_identity_audit",
+    "demand_by_content_type",
 )
 
 SERIES_TABLE = "daily_key_demand_results"
@@ -303,3 +304,20 @@ def device_identity_audit(spark: SparkSession, folder: str, *, rules: DemandRule
     """
     inputs = read_inputs(spark, folder)
     return D.device_identity_audit(inputs.requests, inputs.subscriptions, rules).orderBy("date")
+
+
+def demand_by_content_type(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
+    """Distinct customers per day playing locked titles, by content type of the play.
+
+    Content types are normalised across the logs' spellings (case, padding,
+    "film" for "movie"); NULL is "Unknown".  Key requests carry no content
+    type and are not used.
+
+    Columns: content_type, date, drm_keys_needed.
+    """
+    inputs = read_inputs(spark, folder)
+    plays = D.locked_view_days_by_content_type(inputs.views_a, inputs.catalog, rules).unionByName(
+        D.locked_view_days_by_content_type(inputs.views_b, inputs.catalog, rules)
+    )
+    counts = D.daily_demand(plays, by=["content_type"])
+    return counts.select("content_type", "date", D.N).orderBy("content_type", "date")

@@ -193,3 +193,26 @@ SELECT view_date AS date,
        COUNT(*) FILTER (WHERE digits = '000000000000') AS placeholder_rows,
        COUNT(*) FILTER (WHERE Mac IS NULL) AS null_mac_rows
 FROM norm GROUP BY view_date ORDER BY date"""
+
+
+def _content_values() -> str:
+    from keypool.functions.catalog import CONTENT_TYPES
+
+    return ", ".join(f"('{k}', '{v}')" for k, v in CONTENT_TYPES.items())
+
+
+DEMAND_BY_CONTENT_TYPE = f"""WITH names(spelling, content_type) AS (VALUES {_content_values()}),
+plays AS (
+  SELECT CustomerID, MovieID, FType, (Date AT TIME ZONE 'UTC')::DATE AS view_date FROM view_log_a
+  UNION ALL
+  SELECT CustomerID, MovieID, FType, (Date AT TIME ZONE 'UTC')::DATE FROM view_log_b
+),
+typed AS (
+  SELECT p.CustomerID, p.view_date,
+         CASE WHEN p.FType IS NULL OR TRIM(p.FType) = '' THEN 'Unknown'
+              ELSE COALESCE(n.content_type, LOWER(TRIM(p.FType))) END AS content_type
+  FROM plays p LEFT JOIN names n ON n.spelling = LOWER(TRIM(p.FType))
+  WHERE p.MovieID IN (SELECT id FROM title_catalog WHERE isDRM = 1) AND p.view_date {IN_WINDOW}
+)
+SELECT content_type, view_date AS date, COUNT(DISTINCT CustomerID) AS drm_keys_needed
+FROM typed GROUP BY content_type, view_date ORDER BY content_type, date"""

@@ -220,3 +220,14 @@ def test_mac_digits_merge_layouts(spark):
     got = {r.m: r.d for r in df.select("m", mac_digits("m").alias("d")).collect()}
     assert got.pop(None) is None
     assert got == cases
+
+
+def test_content_type_merges_spellings(spark):
+    from keypool.functions.catalog import content_type
+
+    cases = {"movie": "movie", "Movie": "movie", "FILM": "movie", "film ": "movie", "SERIES": "series",
+             "TRAILER": "trailer", "clip": "clip", " ": "Unknown"}
+    df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "t string")
+    got = {r.t: r.c for r in df.select("t", content_type("t").alias("c")).collect()}
+    assert got.pop(None) == "Unknown"
+    assert got == cases

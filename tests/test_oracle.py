@@ -48,6 +48,7 @@ CASES = {
     "demand_by_origin_country": (demand.demand_by_origin_country, demand_sql.DEMAND_BY_ORIGIN_COUNTRY),
     "demand_by_release_decade": (demand.demand_by_release_decade, demand_sql.DEMAND_BY_RELEASE_DECADE),
     "device_identity_audit": (demand.device_identity_audit, demand_sql.DEVICE_IDENTITY_AUDIT),
+    "demand_by_content_type": (demand.demand_by_content_type, demand_sql.DEMAND_BY_CONTENT_TYPE),
     "descriptive_stats_report": (statistics.descriptive_stats_report, statistics_sql.DESCRIPTIVE_SUMMARY),
     "weekday_profile": (statistics.weekday_profile, statistics_sql.WEEKDAY_PROFILE),
     "monthly_trend": (statistics.monthly_trend, statistics_sql.MONTHLY_TREND),
@@ -89,6 +90,7 @@ ORDERED = {
     "monthly_trend_by_year", "weekly_summary", "rolling_average", "outlier_summary",
     "outlier_detection_report", "daily_dashboard_feed", "demand_forecast", "demand_forecast_by_source",
     "daily_demand_by_package", "demand_by_origin_country", "demand_by_release_decade", "device_identity_audit",
+    "demand_by_content_type",
 }
 
 # Fits and recurrences accumulate rounding differently in the two engines.

@@ -28,6 +28,7 @@ LAZY_JOBS = [
     demand.demand_by_origin_country,
     demand.demand_by_release_decade,
     demand.device_identity_audit,
+    demand.demand_by_content_type,
     forecasting.forecast_backtest,
     forecasting.demand_forecast_by_source,
     forecasting.arima_demand_forecast,
