@@ -57,13 +57,13 @@ def locked_titles(catalog: DataFrame, rules: DemandRules = DEFAULT_RULES) -> Dat
     return catalog.where(F.col("isDRM") == F.lit(rules.locked_flag)).select(F.col("id").alias("MovieID"))
 
 
-def play_days(views: DataFrame, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
-    """(CustomerID, MovieID, view_date) of plays inside the window."""
+def play_days(views: DataFrame, rules: DemandRules = DEFAULT_RULES, extra: Sequence[str] = ()) -> DataFrame:
+    """(CustomerID, MovieID, *extra, view_date) of plays inside the window."""
     if "view_day" in views.columns:
         window = F.col("view_day").between(F.lit(rules.start), F.lit(rules.end))
-        return views.where(window).select(CUSTOMER, "MovieID", F.col("view_day").alias(DAY))
+        return views.where(window).select(CUSTOMER, "MovieID", *extra, F.col("view_day").alias(DAY))
     return views.where(utc_window_filter("Date", rules.start, rules.end)).select(
-        CUSTOMER, "MovieID", utc_day("Date").alias(DAY)
+        CUSTOMER, "MovieID", *extra, utc_day("Date").alias(DAY)
     )
 
 
@@ -235,13 +235,7 @@ def locked_view_days_by_content_type(
     views: DataFrame, catalog: DataFrame, rules: DemandRules = DEFAULT_RULES
 ) -> DataFrame:
     """(content_type, CustomerID, view_date): plays of locked titles by the play's content type."""
-    if "view_day" in views.columns:
-        window = F.col("view_day").between(F.lit(rules.start), F.lit(rules.end))
-        plays = views.where(window).select(CUSTOMER, "MovieID", "FType", F.col("view_day").alias(DAY))
-    else:
-        plays = views.where(utc_window_filter("Date", rules.start, rules.end)).select(
-            CUSTOMER, "MovieID", "FType", utc_day("Date").alias(DAY)
-        )
+    plays = play_days(views, rules, extra=("FType",))
     locked = plays.join(locked_titles(catalog, rules), "MovieID", "left_semi")
     return locked.select(content_type("FType").alias("content_type"), CUSTOMER, DAY)
 
