@@ -420,6 +420,28 @@ def device_identity_audit(
     )
 
 
+def daily_sketches(sources: Mapping[str, DataFrame], lg_config_k: int = 14) -> DataFrame:
+    """One HLL sketch of customers per (source, day): ``source, view_date, sketch``.
+
+    Sketches are built map-side and are mergeable: sketches stored for past
+    days can be combined with sketches of newly landed rows (``hll_union_agg``)
+    without rescanning history.  ``lg_config_k = 14`` gives a relative
+    standard error near 0.8%.
+    """
+    return (
+        tagged_union(sources)
+        .groupBy("source", DAY)
+        .agg(F.hll_sketch_agg(CUSTOMER, lg_config_k).alias("sketch"))
+    )
+
+
+def estimate_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Per day, the estimated distinct customers over all sketches of that day."""
+    return sketches.groupBy(F.col(DAY).alias("date")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("approx_keys_needed")
+    )
+
+
 def per_day_count(pairs: DataFrame, name: str) -> DataFrame:
     """Rows per day of distinct (customer, day) pairs, as distinct customers."""
     return pairs.groupBy(F.col(DAY).alias("date")).agg(F.count(CUSTOMER).alias(name))

@@ -238,16 +238,7 @@ def approx_daily_demand(
     Columns: date, approx_keys_needed.
     """
     sources = sources_of(read_inputs(spark, folder), rules)
-    sketches = (
-        D.tagged_union(sources)
-        .groupBy("source", D.DAY)
-        .agg(
-            F.hll_sketch_agg(D.CUSTOMER, lg_config_k).alias("sketch"),
-        )
-    )
-    return sketches.groupBy(F.col(D.DAY).alias("date")).agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("approx_keys_needed")
-    )
+    return D.estimate_from_sketches(D.daily_sketches(sources, lg_config_k))
 
 
 def demand_by_origin_country(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:

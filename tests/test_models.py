@@ -214,3 +214,25 @@ def test_backtest_matches_numpy_refits(spark):
     acc = {r.step: r for r in FC.backtest_accuracy(FC.seasonal_ar1_backtest(series(spark, y, start=start))).collect()}
     assert acc[1].origins == len(y) - horizon - train + 1
     assert math.isclose(acc[1].mae, np.mean([abs(v) for (o, h), v in expected.items() if h == 1]), rel_tol=1e-9)
+
+
+def test_sketches_merge_across_refreshes(spark, root):
+    from pyspark.sql import functions as F
+
+    from keypool.operators import demand as D
+    from keypool.plans.demand import sources_of
+    from keypool.sources.tables import read_inputs
+
+    inputs = read_inputs(spark, data_dir(root, "sf0.01"))
+    whole = {r.date: r.approx_keys_needed for r in D.estimate_from_sketches(D.daily_sketches(sources_of(inputs))).collect()}
+
+    def half(frame, keep):
+        return frame.where((F.xxhash64(*frame.columns) % 2 == 0) == keep)
+
+    parts = []
+    for keep in (True, False):
+        split = type(inputs)(inputs.catalog, inputs.subscriptions, half(inputs.requests, keep),
+                             half(inputs.views_a, keep), half(inputs.views_b, keep))
+        parts.append(D.daily_sketches(sources_of(split)))
+    merged = {r.date: r.approx_keys_needed for r in D.estimate_from_sketches(parts[0].unionByName(parts[1])).collect()}
+    assert merged == whole
