@@ -22,5 +22,7 @@ Layout:
 """
 
 from keypool.config import Capacity, DemandRules
+from keypool.session import build_session
+from keypool.sources.tables import Inputs, read_inputs, read_namespace
 
-__all__ = ["Capacity", "DemandRules"]
+__all__ = ["Capacity", "DemandRules", "Inputs", "build_session", "read_inputs", "read_namespace"]

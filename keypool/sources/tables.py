@@ -6,6 +6,7 @@ file or directory per table, named ``<table>.parquet``.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from keypool.schemas import SCHEMAS
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, path: str | None = None) -> DataFrame:
+    """One input table under its declared schema, from ``path`` or ``folder/<name>.parquet``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path or f"{folder.rstrip('/')}/{name}.parquet")
 
 
 @dataclass(frozen=True)
@@ -38,14 +39,23 @@ class Inputs:
         }
 
 
-def read_inputs(spark: SparkSession, folder: str) -> Inputs:
-    """All five inputs from ``folder``; scans are lazy and column-pruned."""
+def read_inputs(spark: SparkSession, folder: str, paths: Mapping[str, str] | None = None) -> Inputs:
+    """All five inputs from ``folder``; scans are lazy and column-pruned.
+
+    ``paths`` maps table names to their own locations (files, directories or
+    globs) where they do not sit in ``folder`` as ``<name>.parquet``.
+    """
+    where = dict(paths or {})
+
+    def table(name: str) -> DataFrame:
+        return read_table(spark, folder, name, where.get(name))
+
     return Inputs(
-        catalog=read_table(spark, folder, "title_catalog"),
-        subscriptions=read_table(spark, folder, "service_subscriptions"),
-        requests=read_table(spark, folder, "key_requests"),
-        views_a=read_table(spark, folder, "view_log_a"),
-        views_b=read_table(spark, folder, "view_log_b"),
+        catalog=table("title_catalog"),
+        subscriptions=table("service_subscriptions"),
+        requests=table("key_requests"),
+        views_a=table("view_log_a"),
+        views_b=table("view_log_b"),
     )
 
 

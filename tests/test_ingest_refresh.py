@@ -117,3 +117,17 @@ def test_ingest_without_day_clustering_writes_the_same_rows(spark, inputs):
     a = spark.table("keypool_plain.view_log_a")
     b = spark.table("keypool_clustered.view_log_a")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_read_inputs_with_table_paths(spark, inputs):
+    import os
+
+    from keypool.sources.tables import read_inputs as read
+
+    root = tempfile.mkdtemp(prefix="keypool-layout-")
+    paths = {}
+    for name, df in inputs.by_name().items():
+        paths[name] = os.path.join(root, "warehouse", name.replace("_", "-"))
+        df.write.parquet(paths[name])
+    moved = read(spark, "/nonexistent", paths)
+    assert {tuple(r) for r in daily_series(moved).collect()} == {tuple(r) for r in daily_series(inputs).collect()}
