@@ -5,7 +5,7 @@
                      [--held N] [--quota N] [--cutover DAY] [--bad-dates skip|fail]
 
 FOLDER holds the five input tables.  Without ``--out`` the result is printed;
-with it, the result is written to PATH (replacing it).  The window, package
+with it, the result is written to PATH, which must not exist yet.  The window, package
 and capacity options are passed to the jobs that use them.  ``python -m
 keypool --list`` prints the job names.
 """
@@ -64,7 +64,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"keypool {args.job}", master=args.master)
     result = job(spark, args.folder, **options)
     if args.out:
-        writer = result.write.mode("overwrite")
+        # The output location must not exist yet: nothing is written over.
+        writer = result.write.mode("errorifexists")
         if args.format == "csv":
             writer.option("header", "true").csv(args.out)
         else:

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keypool.sources.tables import owned, write_mode
+
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -33,8 +35,13 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Export ``df`` as header CSV files under ``path``, replacing the export."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Export ``df`` as header CSV files under ``path``.
+
+    An export this process wrote before is replaced; any other existing
+    ``path`` makes the write fail rather than be deleted.
+    """
+    df.write.mode(write_mode(path)).options(**CSV_OPTIONS).csv(path)
+    owned(path)
 
 
 # Spark's reader would map a quoted empty field to NULL, like an unquoted one,

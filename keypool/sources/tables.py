@@ -76,23 +76,47 @@ def read_namespace(spark: SparkSession, namespace: str) -> Inputs:
     )
 
 
+# Output locations written by this process.  Writers replace only these;
+# anything else already present at a target makes the write fail instead.
+_OWNED: set[str] = set()
+
+
+def write_mode(path: str) -> str:
+    """``overwrite`` for a location this process wrote before, else ``errorifexists``."""
+    return "overwrite" if path in _OWNED else "errorifexists"
+
+
+def owned(path: str) -> None:
+    """Record ``path`` as written by this process."""
+    _OWNED.add(path)
+
+
 def save_table(
     df: DataFrame,
     name: str,
     path: str,
     partition_by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Write ``df`` as table ``name`` stored at ``path``, replacing it.
-
-    The table is external (its files live at ``path``), so the catalog entry
-    can be re-declared by a later session without touching the data.  The
-    returned DataFrame reads the written table, which cuts the lineage.
+    """Write ``df`` as table ``name`` stored at ``path``.
+
+    A later call in the same process replaces the table; a ``path`` this
+    process did not write must not exist yet, so nothing else is ever
+    deleted.  The table is external (its files live at ``path``): an older
+    catalog entry of the same name that points elsewhere is dropped, which
+    leaves its files in place.  The returned DataFrame reads the written
+    table, which cuts the lineage.
     """
-    writer = df.write.mode("overwrite").format("parquet").option("path", path)
+    spark = df.sparkSession
+    if path not in _OWNED and spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"table {name} exists and is not an external table")
+        spark.sql(f"DROP TABLE `{name}`")
+    writer = df.write.mode(write_mode(path)).format("parquet").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    owned(path)
+    return spark.table(name)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -81,7 +81,7 @@ def test_refresh_replaces_recent_days_only(spark, inputs):
     )
     stale = daily_series(prior).withColumn("drm_keys_needed", F.lit(99).cast("bigint"))
     table = "keypool_test_refresh"
-    save_partitioned_series(stale, table, tempfile.mkdtemp(prefix="keypool-refresh-"))
+    save_partitioned_series(stale, table, tempfile.mkdtemp(prefix="keypool-refresh-") + "/series")
     prior_rows = {tuple(r) for r in read_series(spark, table).collect()}
     assert {r[0] for r in prior_rows} == {dt.date(2020, 4, 3)}
     refreshed = {tuple(r) for r in refresh_daily_demand(inputs, table, cut).collect()}
@@ -131,3 +131,20 @@ def test_read_inputs_with_table_paths(spark, inputs):
         df.write.parquet(paths[name])
     moved = read(spark, "/nonexistent", paths)
     assert {tuple(r) for r in daily_series(moved).collect()} == {tuple(r) for r in daily_series(inputs).collect()}
+
+
+def test_writers_never_replace_foreign_data(spark, inputs):
+    from keypool.sources.tables import save_table
+
+    folder = tempfile.mkdtemp(prefix="keypool-foreign-")
+    foreign = folder + "/existing"
+    spark.range(3).write.parquet(foreign)
+    with pytest.raises(Exception):
+        save_table(daily_series(inputs), "keypool_guard_test", foreign)
+    with pytest.raises(Exception):
+        csv_exchange.write_csv(inputs.catalog, foreign)
+    assert spark.read.parquet(foreign).count() == 3
+    mine = folder + "/mine"
+    save_table(daily_series(inputs), "keypool_guard_test", mine)
+    again = save_table(daily_series(inputs), "keypool_guard_test", mine)
+    assert again.count() == daily_series(inputs).count()
