@@ -99,3 +99,13 @@ def test_command_line_passes_window_and_capacity(spark, folder, tmp_path):
     assert main(["daily_demand", folder, "--start", "2020-04-10", "--end", "2020-04-20", "--out", out2]) == 0
     dates = [r.date.isoformat() for r in spark.read.parquet(out2).collect()]
     assert dates and min(dates) >= "2020-04-10" and max(dates) <= "2020-04-20"
+
+
+def test_command_line_refuses_existing_output(spark, folder, tmp_path):
+    from keypool.__main__ import main
+
+    out = tmp_path / "taken"
+    spark.range(1).write.parquet(str(out))
+    with pytest.raises(Exception):
+        main(["table_row_counts", folder, "--out", str(out)])
+    assert spark.read.parquet(str(out)).count() == 1
