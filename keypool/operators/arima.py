@@ -101,7 +101,9 @@ def fit_seasonal_ar1_ml(
 ) -> DataFrame:
     """Exact-ML fit per series: ``phi``, ``mu``, ``sigma2``, ``loglik``, ``aic``.
 
-    Series with fewer than three differenced values are dropped (no fit).
+    Series with fewer than three differenced values, or whose weekly
+    differences are constant (zero variance at every ``phi``, so the
+    likelihood has no maximum), get no fit and no forecast.
     """
     stats = _stats(filled, by, period, value).where(F.col("n") >= 3)
     coarse = F.transform(F.sequence(F.lit(-99), F.lit(99)), lambda i: i / F.lit(100.0))
