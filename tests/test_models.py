@@ -236,3 +236,11 @@ def test_sketches_merge_across_refreshes(spark, root):
         parts.append(D.daily_sketches(sources_of(split)))
     merged = {r.date: r.approx_keys_needed for r in D.estimate_from_sketches(parts[0].unionByName(parts[1])).collect()}
     assert merged == whole
+
+
+def test_arima_leaves_out_series_without_a_likelihood_maximum(spark):
+    steady = [100 + (i % 7) for i in range(30)]  # weekly differences all zero
+    assert arima.fit_seasonal_ar1_ml(series(spark, steady)).count() == 0
+    assert arima.forecast_seasonal_ar1_ml(series(spark, steady)).count() == 0
+    short = weekly_values(n=9)
+    assert arima.fit_seasonal_ar1_ml(series(spark, short)).count() == 0
