@@ -91,9 +91,10 @@ def _best_on_grid(stats: DataFrame, by: Sequence[str], grid: Column) -> DataFram
     scored = scored.where(F.col("sigma2") > 0)
     keep = [c for c in stats.columns if c not in by]
     best = F.max_by(F.struct("phi", "mu", "sigma2", "loglik"), "loglik")
-    return scored.groupBy(*by).agg(*[F.first(c).alias(c) for c in keep], best.alias("_best")).select(
-        *by, *keep, "_best.*"
-    )
+    grouped = scored.groupBy(*by).agg(*[F.first(c).alias(c) for c in keep], best.alias("_best"))
+    # Without segments this is a global aggregation, which yields one row of
+    # NULLs when no candidate survives; such a series has no fit.
+    return grouped.where(F.col("_best").isNotNull()).select(*by, *keep, "_best.*")
 
 
 def fit_seasonal_ar1_ml(
