@@ -15,12 +15,16 @@ BYTES[ord("A") : ord("Z") + 1] = BYTES[ord("a") : ord("z") + 1]  # case of A-Z d
 
 @lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of ``BASE`` and of its inverse modulo 2**64."""
     up, down = (np.full(size, np.uint64(b)) for b in (BASE, pow(BASE, -1, 2**64)))
     up[0] = down[0] = 1
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``size`` powers of ``BASE`` and of its inverse, modulo 2**64."""
+    return _powers(1 << max(21, size.bit_length()))
+
+
 def mixed(hashes: np.ndarray) -> np.ndarray:
     hashes = (hashes ^ (hashes >> np.uint64(32))) * MIX
     return hashes ^ (hashes >> np.uint64(29))
@@ -34,7 +38,7 @@ def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
     """
     coded = [(t or "").encode() for t in texts]
     data = np.frombuffer(b" " + b" ".join(coded) + b" ", np.uint8)
-    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
+    up, down = powers(len(data))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTES[data] * up[: len(data)], dtype=np.uint64)])
     edges = np.flatnonzero(np.diff(SPACES[data].view(np.int8)))
     begins, ends = edges[::2] + 1, edges[1::2] + 1
