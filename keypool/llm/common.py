@@ -62,6 +62,19 @@ def fresh_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def text_groups(texts: list[str | None], chars: int = 1_000_000) -> Iterator[list[str | None]]:
+    """``texts`` in lists of about ``chars`` characters, or a single longer text."""
+    own, size = [], 0
+    for text in texts:
+        own.append(text)
+        size += len(text or "")
+        if size >= chars:
+            yield own
+            own, size = [], 0
+    if own:
+        yield own
+
+
 def runs(batches: Iterable[pa.RecordBatch], keys: list[str], rows: int = 4096) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """Split batches sorted by ``keys`` into (key, rows of that key) pieces.
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keypool.llm.common import read_table, runs, saved
+from keypool.llm.common import read_table, runs, saved, text_groups
 from keypool.llm.components import connected_components
 from keypool.llm.shingles import mixed, shingle_sets
 
@@ -35,19 +35,6 @@ FACTORS = RANDOM.integers(0, 2**31, BANDS * ROWS).astype(np.uint32) * np.uint32(
 OFFSETS = RANDOM.integers(0, 2**32, BANDS * ROWS).astype(np.uint32)
 
 
-def batches_of(texts: list[str | None], chars: int = 1_000_000) -> Iterator[list[str | None]]:
-    """``texts`` in lists of about ``chars`` characters."""
-    own, size = [], 0
-    for text in texts:
-        own.append(text)
-        size += len(text or "")
-        if size >= chars:
-            yield own
-            own, size = [], 0
-    if own:
-        yield own
-
-
 def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Packed low bits and band hashes of non-empty shingle sets."""
     hashes = np.concatenate(sets).astype(np.uint32)
@@ -66,7 +53,7 @@ def sign(docs: DataFrame, size: int) -> DataFrame:
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in batches_of(batch.column(1).to_pylist()):
+            for texts in text_groups(batch.column(1).to_pylist()):
                 sets = shingle_sets(texts, size)
                 full = np.array([len(s) > 0 for s in sets], bool)
                 rows = np.where(full, np.cumsum(full) - 1, -1)
@@ -204,7 +191,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     @F.arrow_udf("binary")
     def full_set(texts: pa.Array) -> pa.Array:
-        return pa.array([s.tobytes() for part in batches_of(texts.to_pylist()) for s in shingle_sets(part, size)], pa.binary())
+        return pa.array([s.tobytes() for part in text_groups(texts.to_pylist()) for s in shingle_sets(part, size)], pa.binary())
 
     members = docs.select(F.col("doc_id").alias("node"), "text").join(near, "node")
     members = members.select(F.col("component").alias("grp"), F.col("node").alias("id"), full_set("text").alias("payload"))

@@ -25,8 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keypool.llm.common import read_table, saved
-from keypool.llm.near_dedup import batches_of
+from keypool.llm.common import read_table, saved, text_groups
 from keypool.llm.shingles import mixed, powers
 from keypool.llm.suffix_order import suffix_order
 
@@ -78,7 +77,7 @@ def find_runs(keyed: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in batches_of(batch.column("text").to_pylist()):
+            for texts in text_groups(batch.column("text").to_pylist()):
                 found = window_runs([(t or "").encode() for t in texts], length)
                 rows = pa.array(found.pop("owner") + at)
                 at += len(texts)

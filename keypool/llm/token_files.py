@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keypool.llm.common import new_dir, read_table, tokenizer_file
+from keypool.llm.common import new_dir, read_table, text_groups, tokenizer_file
 from keypool.llm.pieces import leading_piece_and_rest
 
 ROWS = 256  # sequences in a record batch
@@ -40,7 +40,7 @@ class PieceEncoder:
     most ``limit`` pieces.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
         from tokenizers import Tokenizer
 
@@ -54,17 +54,17 @@ class PieceEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.dtype).tobytes() for x in found]
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as packed little-endian integers."""
-        first, rest = leading_piece_and_rest(text)
-        known = self.known
-        missing = [p for p in dict.fromkeys(rest) if p not in known]
-        if len(known) + len(missing) > self.limit:
-            known.clear()
-            missing = list(dict.fromkeys(rest))
-        if missing:
-            known.update(zip(missing, self._encode([" " + p for p in missing])))
-        return b"".join([*self._encode([first]), *map(known.__getitem__, rest)]) if text else b""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as packed little-endian integers."""
+        cut = [leading_piece_and_rest(t) for t in texts]
+        pieces = set().union(*(rest for _, rest in cut))
+        missing = list(pieces - self.known.keys())
+        if len(self.known) + len(missing) > self.limit:
+            self.known.clear()
+            missing = list(pieces)
+        made = self._encode([first for first, _ in cut] + [" " + p for p in missing])
+        self.known.update(zip(missing, made[len(cut) :]))
+        return [b"".join([first, *map(self.known.__getitem__, rest)]) for first, (_, rest) in zip(made, cut)]
 
 
 @lru_cache(maxsize=2)
@@ -145,21 +145,22 @@ def write_token_files(
         encoder = piece_encoder(tokenizer)
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                if writer is None:
-                    store.create_dir(root, recursive=True)
-                    sink = store.open_output_stream(draft)
-                    writer = SequenceWriter(sink, length, encoder.dtype)
-                ids = encoder.encode(text.as_py() or "") + end
-                total += len(ids) // encoder.dtype.itemsize
-                writer.add(doc_id.as_py(), ids)
+            if writer is None and batch.num_rows:
+                store.create_dir(root, recursive=True)
+                sink = store.open_output_stream(draft)
+                writer = SequenceWriter(sink, length, encoder.dtype)
+            doc_ids = iter(batch.column(0).to_pylist())
+            for texts in text_groups(batch.column(1).to_pylist()):
+                for ids in encoder.encode([t or "" for t in texts]):
+                    total += len(ids) // encoder.dtype.itemsize + 1
+                    writer.add(next(doc_ids), ids + end)
         if writer:
             writer.close()
             sink.close()
             store.move(draft, f"{root}/{name}")
             yield pa.RecordBatch.from_pydict({"file": [f"{path}/{name}"], "n_tokens": [total]})
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     files = sorted(ordered.mapInArrow(write, "file string, n_tokens long").collect())
     starts = np.cumsum([0, *(f.n_tokens for f in files)])
     return [(f.file, int(s)) for f, s in zip(files, starts)]
