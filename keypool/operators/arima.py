@@ -97,6 +97,12 @@ def _best_on_grid(stats: DataFrame, by: Sequence[str], grid: Column) -> DataFram
     return grouped.where(F.col("_best").isNotNull()).select(*by, *keep, "_best.*")
 
 
+def _steady() -> Column:
+    """Whether the weekly differences are constant: no variance around their mean."""
+    mu, sigma2, _ = _profile(F.lit(0.0))
+    return sigma2 <= F.lit(1e-12) * (F.lit(1.0) + mu * mu)
+
+
 def fit_seasonal_ar1_ml(
     filled: DataFrame, by: Sequence[str] = (), period: int = 7, value: str = N
 ) -> DataFrame:
@@ -106,7 +112,7 @@ def fit_seasonal_ar1_ml(
     differences are constant (zero variance at every ``phi``, so the
     likelihood has no maximum), get no fit and no forecast.
     """
-    stats = _stats(filled, by, period, value).where(F.col("n") >= 3)
+    stats = _stats(filled, by, period, value).where((F.col("n") >= 3) & ~_steady())
     coarse = F.transform(F.sequence(F.lit(-99), F.lit(99)), lambda i: i / F.lit(100.0))
     first = _best_on_grid(stats, by, coarse)
     fine = F.transform(
@@ -121,12 +127,21 @@ def fit_seasonal_ar1_ml(
 def forecast_seasonal_ar1_ml(
     filled: DataFrame, horizon: int = 7, by: Sequence[str] = (), period: int = 7, value: str = N
 ) -> DataFrame:
-    """Forecasts with 95% intervals from the exact-ML fit, ``horizon <= period``."""
+    """Forecasts with 95% intervals from the exact-ML fit, ``horizon <= period``.
+
+    A series whose weekly differences are constant continues them exactly,
+    with ``phi`` and ``aic`` NULL.  One with fewer than three differences gets
+    no forecast.
+    """
     if not 1 <= horizon <= period:
         raise ValueError("horizon must lie between 1 and the seasonal period")
-    fit = fit_seasonal_ar1_ml(filled, by, period, value)
+    fitted = ["recent", "w_last", "last_date", "phi", "mu", "sigma2", "aic"]
+    none = F.lit(None).cast("double")
+    steady = _stats(filled, by, period, value).where((F.col("n") >= 3) & _steady())
+    steady = steady.withColumns({"phi": none, "mu": F.col("w_last"), "sigma2": F.lit(0.0), "aic": none})
+    fit = fit_seasonal_ar1_ml(filled, by, period, value).select(*by, *fitted).unionByName(steady.select(*by, *fitted))
     steps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    phi, h = F.col("phi"), F.col("step")
+    phi, h = F.coalesce("phi", F.lit(0.0)), F.col("step")
     mu = F.col("mu")
     point = F.try_element_at(F.col("recent"), h) + mu + F.pow(phi, h) * (F.col("w_last") - mu)
     spread = F.lit(Z95) * F.sqrt(F.col("sigma2") * (F.lit(1.0) - F.pow(phi, F.lit(2) * h)) / (F.lit(1.0) - phi * phi))
@@ -137,7 +152,7 @@ def forecast_seasonal_ar1_ml(
         point.alias("forecast_keys"),
         (point - spread).alias("lower_95"),
         (point + spread).alias("upper_95"),
-        "phi",
+        F.col("phi"),
         mu.alias("mu"),
         "sigma2",
         "aic",

@@ -6,6 +6,7 @@ unrounded mean and sample deviation.  All operators take ``by`` segments.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,6 +66,36 @@ def ceiling_coverage(daily: DataFrame, cap: Capacity = DEFAULT_CAPACITY, by: Seq
     )
 
 
+def drawdown_stages(
+    filled: DataFrame, plan: Sequence[tuple[dt.date, int]], last_day: dt.date, cap: Capacity = DEFAULT_CAPACITY
+) -> DataFrame:
+    """Utilization of a gap-filled series under each stage of a drawdown plan.
+
+    ``plan`` lists the first day and the keys held of every stage.
+    """
+    ordered = sorted(plan)
+    ends = [day - dt.timedelta(days=1) for day, _ in ordered[1:]] + [last_day]
+    following = [keys for _, keys in ordered[1:]] + [None]
+    rows = [(i + 1, keys, day, end, after) for i, ((day, keys), end, after) in enumerate(zip(ordered, ends, following))]
+    stages = filled.sparkSession.createDataFrame(
+        rows, "stage int, keys_held bigint, first_day date, last_day date, next_held bigint"
+    )
+    days = filled.join(F.broadcast(stages), F.col("date").between(F.col("first_day"), F.col("last_day")))
+    used = F.col(N) * F.lit(100.0) / F.col("keys_held")
+    ceiling = (F.avg(N) + F.lit(cap.k_sigma) * F.stddev_samp(N)) * F.lit(cap.buffer)
+    return (
+        days.groupBy("stage", "keys_held", "first_day", "last_day", "next_held")
+        .agg(
+            F.avg(used).alias("avg_utilization_pct"),
+            F.max(used).alias("peak_utilization_pct"),
+            F.count_if(F.col(N) > F.col("keys_held")).alias("days_over"),
+            ceiling.alias("safe_ceiling"),
+        )
+        .withColumn("next_cut_safe", F.col("safe_ceiling") <= F.col("next_held"))
+        .drop("next_held")
+    )
+
+
 def drawdown_utilization(daily: DataFrame, cap: Capacity = DEFAULT_CAPACITY, by: Sequence[str] = ()) -> DataFrame:
     """Per proposed holding tier: mean and peak utilization and days over the tier.
 

@@ -3,9 +3,10 @@
 Daily demand counts customers per day; a pool is sized by how many keys are
 held at the same moment.  The logs carry start times only, so a key is taken
 to be held for ``hold_minutes`` from each play start (view logs) or timed key
-request (requests whose Date carries a clock time; date-only requests cannot
-be placed within the day and are left out).  A view-log customer is one
-holder (the view logs carry no device); a request's holder is its device.
+request.  Date-only requests cannot be placed within the day; the devices they
+name are added to the peak as an upper bound.  A requesting device holds one
+key, whoever uses it.  A playing customer holds one (the view logs carry no
+device) unless a device they requested a key for holds it already.
 
 Time is cut into ``slot_minutes`` slots.  The computation is a sweep line:
 
@@ -29,21 +30,23 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keypool.config import DEFAULT_RULES, DemandRules
-from keypool.functions.dates import utc_window_filter
+from keypool.functions.catalog import mac_digits
+from keypool.functions.dates import request_day, utc_window_filter
 
 # A key request's Date with a clock time: yyyy-mm-dd, a space or T, hh:mm.
-TIMED_REQUEST = r"^\s*(\d{4}-\d{2}-\d{2})[ T](\d{2}):(\d{2})"
+TIMED_REQUEST = r"^\s*(\d{4}-\d{2}-\d{2})[ T](\d{2}):(\d{2})(?::[0-5]\d(?:\.\d{1,9})?)?\s*$"
 
 
 def _view_starts(views: DataFrame, slot_seconds: int, rules: DemandRules, lead_days: int) -> DataFrame:
     lo = rules.start - dt.timedelta(days=lead_days)
     plays = views.where(utc_window_filter("Date", lo, rules.end) & F.col("CustomerID").isNotNull())
     return plays.select(
-        F.concat(F.lit("customer:"), F.col("CustomerID").cast("string")).alias("holder"),
+        "CustomerID",
+        F.lit(None).cast("string").alias("device"),
         F.floor(F.unix_seconds("Date") / F.lit(slot_seconds)).cast("bigint").alias("slot"),
     )
 
@@ -53,7 +56,8 @@ def _request_starts(requests: DataFrame, slot_minutes: int, rules: DemandRules,
     hour = F.regexp_extract("Date", TIMED_REQUEST, 2).try_cast("int")
     minute = F.regexp_extract("Date", TIMED_REQUEST, 3).try_cast("int")
     parsed = requests.select(
-        "Mac",
+        "CustomerID",
+        device_name().alias("device"),
         F.nullif(day, F.lit("")).try_cast("date").alias("day"),
         hour.alias("h"),
         minute.alias("m"),
@@ -61,17 +65,47 @@ def _request_starts(requests: DataFrame, slot_minutes: int, rules: DemandRules,
     lo = rules.start - dt.timedelta(days=lead_days)
     valid = (
         F.col("day").between(F.lit(lo), F.lit(rules.end))
-        & F.col("Mac").isNotNull()
         & F.col("h").between(0, 23)
         & F.col("m").between(0, 59)
     )
     per_day = 24 * 60 // slot_minutes
     slot = F.unix_date("day").cast("bigint") * F.lit(per_day) + F.floor((F.col("h") * 60 + F.col("m")) / F.lit(slot_minutes))
     return parsed.where(valid).select(
-        F.concat(F.lit("device:"), F.col("Mac")).alias("holder"), slot.cast("bigint").alias("slot")
+        "CustomerID", "device", slot.cast("bigint").alias("slot")
     )
 
 
+def device_name() -> Column:
+    """A request's device: its MAC digits, or the customer where it names none."""
+    named = F.coalesce(mac_digits("Mac"), F.upper(F.trim("Mac")))
+    return F.coalesce(F.nullif(named, F.lit("0" * 12)), F.concat(F.lit("of customer "), F.col("CustomerID").cast("string")))
+
+
+def _weighted_holders(starts: DataFrame) -> DataFrame:
+    """Holders whose weights add up to the keys held at any moment.
+
+    Each device with a request holds a key.  A playing customer holds one too
+    unless one of their own devices does: the customer counts while playing or
+    requesting (+1) and not while requesting (-1).
+    """
+    customer, asked = F.col("CustomerID").cast("string"), F.col("device").isNotNull()
+    holder = lambda kind, name, weight: F.struct(F.concat(F.lit(kind), name).alias("holder"), F.lit(weight).alias("weight"))
+    holders = F.array(
+        F.when(asked, holder("device:", F.col("device"), 1)),
+        holder("customer:", customer, 1),
+        F.when(asked, holder("asked:", customer, -1)),
+    )
+    return starts.select("slot", F.explode(holders).alias("h")).where("h is not null").select("slot", "h.*").distinct()
+
+
+def untimed_devices(requests: DataFrame, rules: DemandRules) -> DataFrame:
+    """Per day, devices whose requests have no clock time that day: keys that
+    may have been held at the peak on top of those counted."""
+    days = requests.select(request_day("Date").alias("date"), device_name().alias("device"), F.col("Date").rlike(TIMED_REQUEST).alias("timed"))
+    days = days.where(F.col("date").between(F.lit(rules.start), F.lit(rules.end))).groupBy("date", "device").agg(F.max("timed").alias("timed"))
+    return days.groupBy("date").agg(F.count_if(~F.col("timed")).alias("untimed"))
+
+
 def peak_concurrency(
     views: list[DataFrame],
     requests: DataFrame,
@@ -79,7 +113,12 @@ def peak_concurrency(
     hold_minutes: int = 120,
     slot_minutes: int = 5,
 ) -> DataFrame:
-    """Per window day: peak concurrent holders, when it occurs, and holders starting that day."""
+    """Per window day: the peak of keys held at once, when it occurs, customers
+    starting to hold one that day, and an upper bound with untimed requests.
+
+    ``views`` and ``requests`` hold only rows that need a key: plays of locked
+    titles and requests of listed customers.
+    """
     if (24 * 60) % slot_minutes or hold_minutes < slot_minutes:
         raise ValueError("slot_minutes must divide a day and not exceed hold_minutes")
     k = -(-hold_minutes // slot_minutes)  # slots covered by one hold
@@ -92,16 +131,16 @@ def peak_concurrency(
     starts = parts[0]
     for part in parts[1:]:
         starts = starts.unionByName(part)
-    starts = starts.distinct()
+    starts = _weighted_holders(starts)
 
     by_holder = Window.partitionBy("holder").orderBy("slot")
     breaks = F.when(F.col("slot") - F.lag("slot").over(by_holder) < F.lit(k), F.lit(0)).otherwise(F.lit(1))
     sessions = starts.withColumn("_new", breaks).withColumn("_sid", F.sum("_new").over(by_holder))
-    intervals = sessions.groupBy("holder", "_sid").agg(
+    intervals = sessions.groupBy("holder", "weight", "_sid").agg(
         F.min("slot").alias("first"), (F.max("slot") + F.lit(k)).alias("after")
     )
-    deltas = intervals.select(F.col("first").alias("slot"), F.lit(1).alias("d")).unionByName(
-        intervals.select(F.col("after").alias("slot"), F.lit(-1).alias("d"))
+    deltas = intervals.select(F.col("first").alias("slot"), F.col("weight").alias("d")).unionByName(
+        intervals.select(F.col("after").alias("slot"), (-F.col("weight")).alias("d"))
     )
     first_slot = F.unix_date(F.lit(rules.start)).cast("bigint") * F.lit(per_day)
     last_slot = (F.unix_date(F.lit(rules.end)).cast("bigint") + F.lit(1)) * F.lit(per_day) - F.lit(1)
@@ -122,12 +161,13 @@ def peak_concurrency(
         F.min_by("slot", F.struct(-F.col("held"), F.col("slot"))).alias("_peak_slot"),
     )
     starters = starts.groupBy(F.date_from_unix_date(F.floor(F.col("slot") / F.lit(per_day)).cast("int")).alias("date")).agg(
-        F.count_distinct("holder").alias("holders_starting")
+        F.count_distinct(F.when(F.col("holder").startswith("customer:"), F.col("holder"))).alias("customers_starting")
     )
-    out = peaks.join(starters, "date", "left")
+    out = peaks.join(starters, "date", "left").join(untimed_devices(requests, rules), "date", "left")
     return out.select(
         "date",
         "peak_concurrent_keys",
         F.timestamp_seconds(F.col("_peak_slot") * F.lit(slot_seconds)).alias("peak_at"),
-        F.coalesce(F.col("holders_starting"), F.lit(0)).cast("bigint").alias("holders_starting"),
+        F.coalesce(F.col("customers_starting"), F.lit(0)).cast("bigint").alias("customers_starting"),
+        (F.col("peak_concurrent_keys") + F.coalesce(F.col("untimed"), F.lit(0))).cast("bigint").alias("upper_bound"),
     )

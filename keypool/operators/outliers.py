@@ -117,6 +117,23 @@ def outlier_flags(daily: DataFrame, cap: Capacity = DEFAULT_CAPACITY, by: Sequen
     )
 
 
+def weekday_adjusted_flags(daily: DataFrame, cap: Capacity = DEFAULT_CAPACITY, by: Sequence[str] = ()) -> DataFrame:
+    """Both flags for each day's deviation from the median of its weekday."""
+    level = discrete_quantile(0.5).over(Window.partitionBy(*by, "day_of_week_num")).cast("bigint")
+    levelled = daily.select(*by, "date", "day_of_week_name", F.col(N).alias("keys"), level.alias("weekday_level"))
+    deviations = with_flags(levelled.withColumn(N, F.col("keys") - F.col("weekday_level")), cap, by)
+    return deviations.select(
+        *by,
+        "date",
+        "day_of_week_name",
+        F.col("keys").alias(N),
+        "weekday_level",
+        F.col(N).alias("deviation"),
+        "sigma2_flag",
+        "iqr_flag",
+    )
+
+
 def is_flagged() -> Column:
     return (F.col("sigma2_flag") != F.lit(NORMAL)) | (F.col("iqr_flag") != F.lit(NORMAL))
 

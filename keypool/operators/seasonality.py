@@ -1,22 +1,22 @@
 """Weekly, holiday and event seasonality of daily demand, for budget cycles.
 
-A classical multiplicative decomposition (ratio to moving average):
-
-* trend: the centred 7-row moving mean of the gap-filled series, defined
-  where the full week around a day is present;
-* weekday factors: the mean ratio ``demand / trend`` per day of week over
-  non-holiday days, normalised so the seven factors average 1;
-* holiday factors: on each listed public holiday, ``demand / trend`` divided
-  by that weekday's factor;
-* events: other days whose residual ``demand / (trend * weekday factor)``
-  lies more than ``k_sigma`` standard deviations from 1;
+A multiplicative decomposition built on medians, so that a holiday or an event
+does not pull the factors it should stand out from:
+
+* weekday factors: the median, per day of week, of demand over the median of
+  the 7 days around it; normalised so the seven factors average 1;
+* trend: the median of ``demand / weekday factor`` over the 7 days around a
+  day (fewer at the ends of the series, so every day has one);
+* holiday factors: ``demand / (trend * weekday factor)`` on each day of the
+  calendar;
+* events: other days where that residual is further from 1 than ``k_sigma``
+  robust standard deviations and than ``least``;
 * trend drift: the least-squares slope of the trend per day, relative to
-  its mean.
+  its mean, over the days with a full week around them.
 
 A budget for a future day is then ``level * (1 + drift * days_ahead) *
 weekday factor * holiday factor``.  Every step is an aggregation or a window
-partitioned by the segment columns ``by``; the weekday factors join back to
-the days on (segment, weekday).
+partitioned by the segment columns ``by``.
 """
 
 from __future__ import annotations
@@ -24,86 +24,79 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keypool.functions.stats import N
 
-# Public holidays of Viet Nam in 2020 (date, name); the lunar-calendar ones
-# (Tet, Hung Kings' Commemoration) fall before the default window.
-VIETNAM_HOLIDAYS_2020: tuple[tuple[dt.date, str], ...] = (
-    (dt.date(2020, 1, 1), "New Year's Day"),
-    (dt.date(2020, 1, 23), "Tet holiday"),
-    (dt.date(2020, 1, 24), "Tet holiday"),
-    (dt.date(2020, 1, 25), "Lunar New Year"),
-    (dt.date(2020, 1, 26), "Tet holiday"),
-    (dt.date(2020, 1, 27), "Tet holiday"),
-    (dt.date(2020, 1, 28), "Tet holiday"),
-    (dt.date(2020, 1, 29), "Tet holiday"),
-    (dt.date(2020, 4, 2), "Hung Kings' Commemoration Day"),
-    (dt.date(2020, 4, 30), "Reunification Day"),
-    (dt.date(2020, 5, 1), "International Workers' Day"),
-    (dt.date(2020, 9, 2), "National Day"),
+# Public holidays of Viet Nam with a fixed date: month, day, name.
+FIXED_HOLIDAYS = (
+    (1, 1, "New Year's Day"),
+    (4, 30, "Reunification Day"),
+    (5, 1, "International Workers' Day"),
+    (9, 2, "National Day"),
 )
 
 
+def fixed_holidays(first: int, last: int) -> list[tuple[dt.date, str]]:
+    """The holidays with a fixed date in the years ``first`` to ``last``.
+
+    Those of the lunar calendar (Tet, Hung Kings) move; add them as needed.
+    """
+    return [(dt.date(y, m, d), name) for y in range(first, last + 1) for m, d, name in FIXED_HOLIDAYS]
+
+
+def _middle(values: Column) -> Column:
+    """Median of an array of numbers (the mean of the middle two)."""
+    return F.aggregate(
+        F.slice(F.array_sort(values), F.floor((F.size(values) + 1) / 2).cast("int"), F.when(F.size(values) % 2 == 1, 1).otherwise(2)),
+        F.lit(0.0),
+        lambda total, x: total + x,
+        lambda total: total / F.when(F.size(values) % 2 == 1, 1).otherwise(2),
+    )
+
+
 def seasonal_factors(
     filled: DataFrame,
-    holidays: Sequence[tuple[dt.date, str]] = VIETNAM_HOLIDAYS_2020,
-    k_sigma: float = 2.0,
+    calendar: Sequence[tuple[dt.date, str]],
+    k_sigma: float = 3.0,
+    least: float = 0.05,
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Seasonal components of each series: one row per factor.
 
-    Columns: ``*by, component, label, date, factor, days``; ``component`` is
-    ``trend``, ``weekday``, ``holiday`` or ``event``.
+    ``calendar`` lists dated holidays and known events.  Columns: ``*by,
+    component, label, date, factor, days``; ``component`` is ``trend``,
+    ``weekday``, ``holiday`` or ``event``.
     """
-    ordered = Window.partitionBy(*by).orderBy("date")
-    centred = ordered.rowsBetween(-3, 3)
-    holiday_map = F.create_map(*[x for d, name in holidays for x in (F.lit(d), F.lit(name))]) if holidays else None
-    base = filled.select(
-        *by,
-        "date",
-        F.col(N).cast("double").alias("y"),
-        F.dayofweek("date").alias("dow"),
-        F.date_format("date", "EEEE").alias("dow_name"),
-        F.avg(N).over(centred).alias("_ma"),
-        F.count(F.lit(1)).over(centred).alias("_span"),
-        (F.try_element_at(holiday_map, F.col("date")) if holiday_map is not None else F.lit(None).cast("string")).alias(
-            "holiday"
-        ),
-    )
-    days = base.where((F.col("_span") == 7) & (F.col("_ma") > 0)).withColumn("ratio", F.col("y") / F.col("_ma"))
+    whole = Window.partitionBy(*by)
+    around = whole.orderBy("date").rowsBetween(-3, 3)
+    named = filled.sparkSession.createDataFrame(list(calendar), "date date, holiday string").groupBy("date").agg(F.min("holiday").alias("holiday"))
+    days = filled.select(*by, "date", F.col(N).cast("double").alias("y"), F.dayofweek("date").alias("dow"), F.date_format("date", "EEEE").alias("name"))
+    days = days.join(F.broadcast(named), "date", "left")
+    week = F.collect_list("y").over(around)
+    days = days.withColumns({"full": F.size(week) == 7, "level": _middle(week)}).where(F.col("level") > 0)
 
-    plain = days.where(F.col("holiday").isNull())
-    raw = plain.groupBy(*by, "dow", "dow_name").agg(F.avg("ratio").alias("_raw"), F.count(F.lit(1)).alias("days"))
-    weekday = raw.withColumn("factor", F.col("_raw") / F.avg("_raw").over(Window.partitionBy(*by)))
+    plain = F.when(F.col("holiday").isNull(), F.col("y") / F.col("level"))
+    weekday = days.groupBy(*by, "dow", "name").agg(F.median(plain).alias("raw"), F.count(plain).alias("days"))
+    weekday = weekday.withColumn("weekday", F.col("raw") / F.avg("raw").over(whole))
+    days = days.join(weekday.select(*by, "dow", "weekday"), [*by, "dow"]).where(F.col("weekday") > 0)
+    days = days.withColumn("flat", F.col("y") / F.col("weekday"))
+    days = days.withColumn("trend", _middle(F.collect_list("flat").over(around))).where(F.col("trend") > 0)
+    days = days.withColumn("factor", F.col("flat") / F.col("trend"))
+    away = F.abs(F.col("factor") - 1.0)
+    # 1.4826 times the median distance estimates a standard deviation.
+    days = days.withColumn("bound", F.greatest(F.lit(least), F.lit(k_sigma * 1.4826) * F.median(away).over(whole)))
 
-    with_factor = days.join(weekday.select(*by, "dow", F.col("factor").alias("_wf")), [*by, "dow"], "left")
-    residual = with_factor.withColumn("resid", F.col("ratio") / F.col("_wf"))
-    spread = Window.partitionBy(*by)
-    scored = residual.withColumn(
-        "_sd", F.stddev_samp(F.when(F.col("holiday").isNull(), F.col("resid"))).over(spread)
+    no_date, one = F.lit(None).cast("date"), F.lit(1).cast("bigint")
+    full = F.when(F.col("full"), F.col("trend"))
+    drift = days.groupBy(*by).agg((F.regr_slope(full, F.unix_date("date").cast("double")) / F.avg(full)).alias("factor"), F.count(full).alias("days"))
+    row = lambda df, component, label, date, factor, n: df.select(
+        *by, F.lit(component).alias("component"), label.alias("label"), date.alias("date"), F.col(factor).alias("factor"), n.alias("days")
     )
-
-    trend = days.groupBy(*by).agg(
-        (F.regr_slope("_ma", F.unix_date("date").cast("double")) / F.avg("_ma")).alias("factor"),
-        F.count(F.lit(1)).alias("days"),
+    return (
+        row(drift, "trend", F.lit("daily_drift"), no_date, "factor", F.col("days"))
+        .unionByName(row(weekday, "weekday", F.col("name"), no_date, "weekday", F.col("days")))
+        .unionByName(row(days.where("holiday is not null"), "holiday", F.col("holiday"), F.col("date"), "factor", one))
+        .unionByName(row(days.where("holiday is null").where(away > F.col("bound")), "event", F.col("name"), F.col("date"), "factor", one))
     )
-    parts = [
-        trend.select(*by, F.lit("trend").alias("component"), F.lit("daily_drift").alias("label"),
-                     F.lit(None).cast("date").alias("date"), "factor", "days"),
-        weekday.select(*by, F.lit("weekday").alias("component"), F.col("dow_name").alias("label"),
-                       F.lit(None).cast("date").alias("date"), "factor", "days"),
-        scored.where(F.col("holiday").isNotNull()).select(
-            *by, F.lit("holiday").alias("component"), F.col("holiday").alias("label"), "date",
-            F.col("resid").alias("factor"), F.lit(1).cast("bigint").alias("days")),
-        scored.where(
-            F.col("holiday").isNull() & (F.abs(F.col("resid") - F.lit(1.0)) > F.lit(k_sigma) * F.col("_sd"))
-        ).select(*by, F.lit("event").alias("component"), F.col("dow_name").alias("label"), "date",
-                 F.col("resid").alias("factor"), F.lit(1).cast("bigint").alias("days")),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out

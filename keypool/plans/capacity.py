@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +12,10 @@ from keypool.config import DEFAULT_CAPACITY, DEFAULT_RULES, Capacity, DemandRule
 from keypool.operators import capacity as C
 from keypool.operators import concurrency
 from keypool.operators import series as S
+from keypool.operators.demand import gap_filled, listed_customers, locked_titles
 from keypool.plans.demand import daily_series, saved_series
 from keypool.session import run_dir
-from keypool.sources.tables import read_inputs, save_table
+from keypool.sources.tables import Inputs, read_inputs, save_table
 
 # Jobs of this module, for the command-line runner.
 JOBS = (
@@ -19,6 +23,7 @@ JOBS = (
     "capacity_planning_report",
     "ceiling_coverage",
     "drawdown_utilization",
+    "drawdown_monitor",
     "daily_dashboard_feed",
     "concurrent_key_demand",
     "concurrency_capacity_report",
@@ -26,6 +31,14 @@ JOBS = (
 
 FEED_TABLE = "daily_dashboard_feed"
 
+# First day and keys held of each stage of the proposed drawdown.
+DRAWDOWN_PLAN = (
+    (dt.date(2020, 4, 3), 334_000),
+    (dt.date(2020, 4, 18), 80_000),
+    (dt.date(2020, 5, 3), 40_000),
+    (dt.date(2020, 5, 18), 20_000),
+)
+
 
 def capacity_report(series: DataFrame, out_dir: str, cap: Capacity = DEFAULT_CAPACITY) -> DataFrame:
     """The one-row capacity summary; rolling means and the period split are saved beside it."""
@@ -82,6 +95,24 @@ def drawdown_utilization(
     return C.drawdown_utilization(daily_series(read_inputs(spark, folder), rules), cap)
 
 
+def drawdown_monitor(
+    spark: SparkSession,
+    folder: str,
+    *,
+    rules: DemandRules = DEFAULT_RULES,
+    cap: Capacity = DEFAULT_CAPACITY,
+    plan: Sequence[tuple[dt.date, int]] = DRAWDOWN_PLAN,
+) -> DataFrame:
+    """Each stage of a phased drawdown: how full the pool was, and whether the next cut is safe.
+
+    ``plan`` lists each stage's first day and keys held.  Columns: stage,
+    keys_held, first_day, last_day, avg_utilization_pct, peak_utilization_pct,
+    days_over, safe_ceiling, next_cut_safe.
+    """
+    filled = gap_filled(daily_series(read_inputs(spark, folder), rules), rules)
+    return C.drawdown_stages(filled, plan, rules.end, cap).orderBy("stage")
+
+
 def daily_dashboard_feed(
     spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
 ) -> DataFrame:
@@ -94,6 +125,15 @@ def daily_dashboard_feed(
     return save_table(feed, FEED_TABLE, run_dir(spark, f"tables/{FEED_TABLE}")).orderBy("date")
 
 
+def key_peaks(inputs: Inputs, rules: DemandRules, hold_minutes: int) -> DataFrame:
+    """Daily peaks over the plays and requests that need a key."""
+    locked = locked_titles(inputs.catalog, rules)
+    views = [v.join(locked, "MovieID", "left_semi") for v in (inputs.views_a, inputs.views_b)]
+    real = inputs.requests.where(F.col("CustomerID") != F.lit(rules.sentinel_id))
+    asked = real.join(listed_customers(inputs.subscriptions, rules), "CustomerID", "left_semi")
+    return concurrency.peak_concurrency(views, asked, rules, hold_minutes)
+
+
 def concurrent_key_demand(
     spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, hold_minutes: int = 120
 ) -> DataFrame:
@@ -101,10 +141,10 @@ def concurrent_key_demand(
 
     A key is held for ``hold_minutes`` (two hours by default) from each play
     start or timed key request, in five-minute slots.  Columns: date,
-    peak_concurrent_keys, peak_at, holders_starting.
+    peak_concurrent_keys, peak_at, customers_starting, upper_bound (with the
+    devices whose requests carry no clock time).
     """
-    inputs = read_inputs(spark, folder)
-    peaks = concurrency.peak_concurrency([inputs.views_a, inputs.views_b], inputs.requests, rules, hold_minutes)
+    peaks = key_peaks(read_inputs(spark, folder), rules, hold_minutes)
     return peaks.orderBy("date")
 
 
@@ -122,6 +162,5 @@ def concurrency_capacity_report(
     buffered ceiling and the excess holding from the daily peaks.  Columns as
     in ``capacity_planning_report``.
     """
-    inputs = read_inputs(spark, folder)
-    peaks = concurrency.peak_concurrency([inputs.views_a, inputs.views_b], inputs.requests, rules, hold_minutes)
+    peaks = key_peaks(read_inputs(spark, folder), rules, hold_minutes)
     return C.capacity_summary(peaks.select("date", F.col("peak_concurrent_keys").alias("drm_keys_needed")), cap)

@@ -39,3 +39,19 @@ SELECT date, drm_keys_needed,
        {rnd('drm_keys_needed * 100.0 / 334000', 2)} AS utilization_pct,
        (334000 - drm_keys_needed)::BIGINT AS headroom_keys
 FROM flagged ORDER BY date"""
+
+DRAWDOWN_MONITOR = f"""WITH {SOURCES},
+days AS (SELECT UNNEST(GENERATE_SERIES(DATE '2020-04-03', DATE '2020-06-01', INTERVAL 1 DAY))::DATE AS date),
+filled AS (SELECT days.date, COALESCE(drm_keys_needed, 0) AS n FROM days LEFT JOIN daily ON daily.date = days.date),
+stages (stage, keys_held, first_day, last_day, next_held) AS (VALUES
+  (1, 334000::BIGINT, DATE '2020-04-03', DATE '2020-04-17', 80000),
+  (2, 80000, DATE '2020-04-18', DATE '2020-05-02', 40000),
+  (3, 40000, DATE '2020-05-03', DATE '2020-05-17', 20000),
+  (4, 20000, DATE '2020-05-18', DATE '2020-06-01', NULL))
+SELECT stage, keys_held, first_day, last_day,
+       AVG(n * 100.0 / keys_held) AS avg_utilization_pct, MAX(n * 100.0 / keys_held) AS peak_utilization_pct,
+       COUNT(*) FILTER (WHERE n > keys_held) AS days_over,
+       (AVG(n) + 2 * STDDEV_SAMP(n)) * 1.2 AS safe_ceiling,
+       (AVG(n) + 2 * STDDEV_SAMP(n)) * 1.2 <= next_held AS next_cut_safe
+FROM stages JOIN filled ON date BETWEEN first_day AND last_day
+GROUP BY stage, keys_held, first_day, last_day, next_held"""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keypool.config import DEFAULT_RULES, DemandRules
@@ -63,9 +66,18 @@ def arima_demand_forecast(spark: SparkSession, folder: str, *, rules: DemandRule
     return arima.forecast_seasonal_ar1_ml(filled).orderBy("step")
 
 
-def seasonality_budget_model(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
+def seasonality_budget_model(
+    spark: SparkSession,
+    folder: str,
+    *,
+    rules: DemandRules = DEFAULT_RULES,
+    calendar: Sequence[tuple[dt.date, str]] | None = None,
+) -> DataFrame:
     """Weekday, holiday and event factors and the trend drift of daily demand.
 
+    ``calendar`` lists dated holidays and known events such as tournaments; by
+    default the public holidays with a fixed date in the window's years.
+
     Columns: component, label, date, factor, days (see
     :func:`keypool.operators.seasonality.seasonal_factors`).
     """
@@ -73,7 +85,8 @@ def seasonality_budget_model(spark: SparkSession, folder: str, *, rules: DemandR
     # The four components read the series four times: checkpoint it once to
     # the shared folder (which also cuts the lineage back to the raw logs).
     shared_dir(spark)
-    return seasonality.seasonal_factors(filled.checkpoint())
+    known = seasonality.fixed_holidays(rules.start.year, rules.end.year) if calendar is None else calendar
+    return seasonality.seasonal_factors(filled.checkpoint(), known)
 
 
 def forecast_backtest(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:

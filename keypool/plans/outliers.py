@@ -9,11 +9,12 @@ from keypool.config import DEFAULT_CAPACITY, DEFAULT_RULES, Capacity, DemandRule
 from keypool.functions.dates import calendar_columns
 from keypool.operators import demand as D
 from keypool.operators import outliers as O
-from keypool.plans.demand import daily_series, sources_of
+from keypool.plans.demand import daily_series, saved_series, sources_of
 from keypool.sources.tables import publish_view, read_inputs
 
 # Jobs of this module, for the command-line runner.
 JOBS = (
+    "weekday_adjusted_outliers",
     "outlier_params",
     "outlier_fences",
     "outlier_report",
@@ -102,12 +103,25 @@ def outlier_detection_report(
     Columns: date, day_of_week_name, drm_keys_needed, sigma2_flag, iqr_flag,
     analysis_note, sigma2_upper, sigma2_lower, iqr_upper, iqr_lower.
     """
-    flags = O.outlier_flags(daily_series(read_inputs(spark, folder), rules), cap)
+    flags = O.outlier_flags(saved_series(spark, folder, rules), cap)
     publish_view(flags, FLAGS_VIEW)
     publish_view(O.outlier_summary(flags), SUMMARY_VIEW)
     return O.outlier_report(flags)
 
 
+def weekday_adjusted_outliers(
+    spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
+) -> DataFrame:
+    """Every day flagged against the usual level of its own weekday.
+
+    An ordinary weekend peak is Normal here; a spike on a quiet weekday is not.
+
+    Columns: date, day_of_week_name, drm_keys_needed, weekday_level, deviation,
+    sigma2_flag, iqr_flag.
+    """
+    return O.weekday_adjusted_flags(daily_series(read_inputs(spark, folder), rules), cap)
+
+
 def outlier_flags_by_source(
     spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, cap: Capacity = DEFAULT_CAPACITY
 ) -> DataFrame:

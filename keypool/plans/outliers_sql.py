@@ -95,3 +95,21 @@ SELECT f.date, f.drm_keys_needed, f.sigma2_flag, f.iqr_flag,
 FROM flagged f LEFT JOIN per_source p ON p.date = f.date LEFT JOIN singles s ON s.date = f.date
 WHERE f.sigma2_flag <> 'Normal' OR f.iqr_flag <> 'Normal'"""
 
+
+WEEKDAY_ADJUSTED_OUTLIERS = f"""WITH {SOURCES},
+levels AS (
+  SELECT DAYOFWEEK(date) AS dow, QUANTILE_DISC(drm_keys_needed, 0.5) AS lvl FROM daily GROUP BY 1
+),
+devs AS (
+  SELECT d.date, DAYNAME(d.date) AS day_of_week_name, d.drm_keys_needed, l.lvl::BIGINT AS weekday_level,
+         (d.drm_keys_needed - l.lvl)::BIGINT AS deviation
+  FROM daily d JOIN levels l ON l.dow = DAYOFWEEK(d.date)
+),
+f AS (
+  SELECT AVG(deviation) AS m, STDDEV_SAMP(deviation) AS sd,
+         QUANTILE_DISC(deviation, 0.25) AS q1, QUANTILE_DISC(deviation, 0.75) AS q3 FROM devs
+)
+SELECT date, day_of_week_name, drm_keys_needed, weekday_level, deviation,
+       {flag('deviation', 'm - 2 * sd', 'm + 2 * sd')} AS sigma2_flag,
+       {flag('deviation', 'q1 - 1.5 * (q3 - q1)', 'q3 + 1.5 * (q3 - q1)')} AS iqr_flag
+FROM devs, f"""

@@ -2,11 +2,11 @@
 
 When new log rows land, only recent days can change.  The refresh recomputes
 the days from ``since`` onward (the window filters reach the scans, so only
-recent files and row groups are read) and merges them into the saved series
-by date: the table is partitioned by ``date`` and written with dynamic
-partition overwrite, so a recomputed date replaces its partition, a new date
-adds one, and earlier dates are not touched.  Running it again with the same
-input changes nothing.
+recent files and row groups are read) and merges them with the saved earlier
+days.  A recomputed day replaces its saved row, a day that no longer has
+viewers disappears, and earlier days keep their values.  The merged series has
+one row per day, so it is simply saved anew.  Running the refresh again with
+the same input changes nothing.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keypool.config import DEFAULT_RULES, DemandRules
 from keypool.plans.demand import daily_series
 from keypool.schemas import DAILY_SERIES
+from keypool.session import run_dir
 from keypool.sources.tables import Inputs, save_table
 
 SERIES_COLUMNS = [f.name for f in DAILY_SERIES.fields]
@@ -43,14 +45,7 @@ def refresh_daily_demand(
     """Recompute dates from ``since`` to the window end and merge them by date."""
     spark = inputs.catalog.sparkSession
     recent = rules.with_window(max(since, rules.start), rules.end)
-    fresh = daily_series(inputs, recent)
-    target_order = spark.table(table).columns
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        fresh.select(*target_order).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
-    spark.catalog.refreshTable(table)
-    return read_series(spark, table)
+    recomputed = F.col("date").between(F.lit(recent.start), F.lit(recent.end))
+    earlier = read_series(spark, table).where(~recomputed)
+    merged = earlier.unionByName(daily_series(inputs, recent).select(*SERIES_COLUMNS))
+    return save_partitioned_series(merged, table, run_dir(spark, f"tables/{table}"))

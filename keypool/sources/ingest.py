@@ -104,6 +104,11 @@ def ingest(
     def by_day(df: DataFrame, column: str) -> DataFrame:
         return df.hint("rebalance", column) if cluster_by_day else df
 
+    def replace(df: DataFrame, name: str, *partition: str) -> None:
+        """Replace all of a declared table, whatever overwrite mode the session has."""
+        writer = df.write.mode("overwrite").format("parquet").option("path", f"{location}/{namespace}.db/{name}")
+        writer.partitionBy(*partition).option("partitionOverwriteMode", "static").saveAsTable(f"`{namespace}`.`{name}`")
+
     declare_namespace(spark, namespace, location)
     declare_tables(spark, namespace, location)
     parts = []
@@ -112,15 +117,15 @@ def ingest(
         if name == "key_requests":
             typed = df.select(*df.columns, request_day("Date").alias("request_day"))
             dated = by_day(typed.where(F.col("request_day").isNotNull()), "request_day")
-            dated.write.insertInto(target, overwrite=True)
+            replace(dated, name, "request_day")
             bad = typed.where(F.col("request_day").isNull()).select(*df.columns)
-            bad.write.insertInto(f"`{namespace}`.`{QUARANTINE}`", overwrite=True)
+            replace(bad, QUARANTINE)
             parts.append(_count(spark.table(f"`{namespace}`.`{QUARANTINE}`"), name, "rows_quarantined"))
         elif name in VIEW_LOGS:
             typed = by_day(df.select(*df.columns, utc_day("Date").alias("view_day")), "view_day")
-            typed.write.insertInto(target, overwrite=True)
+            replace(typed, name, "view_day")
         else:
-            df.write.insertInto(target, overwrite=True)
+            replace(df, name)
         parts.append(_count(df, name, "rows_read"))
         parts.append(_count(spark.table(target), name, "rows_written"))
     union = parts[0]

@@ -6,12 +6,17 @@ file or directory per table, named ``<table>.parquet``.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keypool.schemas import SCHEMAS
+from keypool.schemas import SCHEMAS, ddl
+
+# Table property that marks the tables this library may replace.
+SAVED_MARK = "keypool.saved"
 
 
 def read_table(spark: SparkSession, folder: str, name: str, path: str | None = None) -> DataFrame:
@@ -97,25 +102,30 @@ def save_table(
     path: str,
     partition_by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Write ``df`` as table ``name`` stored at ``path``.
-
-    A later call in the same process replaces the table; a ``path`` this
-    process did not write must not exist yet, so nothing else is ever
-    deleted.  The table is external (its files live at ``path``): an older
-    catalog entry of the same name that points elsewhere is dropped, which
-    leaves its files in place.  The returned DataFrame reads the written
-    table, which cuts the lineage.
+    """Write ``df`` and point table ``name`` at the files; return the table.
+
+    The first save goes to ``path``, which must not exist yet, and each later
+    one to a new folder beside it.  So results that still read an earlier save
+    stay valid, and a job that fails while writing leaves the old table in
+    place.  The tables are external and marked as saved by this library; a
+    table of the same name without the mark is never replaced.
     """
     spark = df.sparkSession
-    if path not in _OWNED and spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"table {name} exists and is not an external table")
+    exists = spark.catalog.tableExists(name)
+    if exists and not spark.sql(f"SHOW TBLPROPERTIES `{name}`").where(F.col("key") == SAVED_MARK).count():
+        raise ValueError(f"table {name} exists and was not saved by keypool")
+    location = f"{path}-{uuid.uuid4().hex[:12]}" if path in _OWNED else path
+    df.write.partitionBy(*partition_by).parquet(location)
+    owned(path)
+    if exists:
         spark.sql(f"DROP TABLE `{name}`")
-    writer = df.write.mode(write_mode(path)).format("parquet").option("path", path)
+    parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(
+        f"CREATE TABLE `{name}` ({ddl(df.schema)}) USING parquet {parts} "
+        f"LOCATION '{location}' TBLPROPERTIES ('{SAVED_MARK}' = 'true')"
+    )
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    owned(path)
+        spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
     return spark.table(name)
 
 

@@ -102,12 +102,18 @@ def viewer_day_stream(
     return views[0].unionByName(views[1]).unionByName(requests.select("CustomerID", "day"))
 
 
-def daily_counts(viewer_days: DataFrame, lateness_days: int = 14) -> DataFrame:
-    """Per-day distinct customers of a (CustomerID, day) stream."""
+def daily_counts(viewer_days: DataFrame, lateness_days: int | None = None) -> DataFrame:
+    """Per-day distinct customers of a (CustomerID, day) stream.
+
+    By default a row counts however late it arrives; the state then holds one
+    row per customer-day of the analysis window.  With ``lateness_days`` older
+    state is dropped; a row exactly that late still counts.
+    """
     stamped = viewer_days.select("CustomerID", _day_start(F.col("day")).alias("day_start"))
-    unique = stamped.withWatermark("day_start", f"{int(lateness_days)} days").dropDuplicates(
-        ["CustomerID", "day_start"]
-    )
+    if lateness_days is not None:
+        # The watermark itself counts as late, so it stays a second behind.
+        stamped = stamped.withWatermark("day_start", f"{int(lateness_days) * 86_400 + 1} seconds")
+    unique = stamped.dropDuplicates(["CustomerID", "day_start"])
     return unique.groupBy("day_start").agg(F.count("CustomerID").alias("drm_keys_needed"))
 
 
@@ -129,7 +135,7 @@ def start_daily_demand(
     catalog: DataFrame,
     subscriptions: DataFrame,
     rules: DemandRules = DEFAULT_RULES,
-    lateness_days: int = 14,
+    lateness_days: int | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
     query_name: str | None = None,

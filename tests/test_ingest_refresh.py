@@ -148,3 +148,30 @@ def test_writers_never_replace_foreign_data(spark, inputs):
     save_table(daily_series(inputs), "keypool_guard_test", mine)
     again = save_table(daily_series(inputs), "keypool_guard_test", mine)
     assert again.count() == daily_series(inputs).count()
+
+
+def test_earlier_results_outlive_later_saves(spark, inputs):
+    from keypool.sources.tables import save_table
+
+    path = tempfile.mkdtemp(prefix="keypool-saves-") + "/series"
+    first = save_table(spark.range(3), "keypool_save_test", path)
+    save_table(spark.range(5), "keypool_save_test", path)
+    assert first.count() == 3 and spark.table("keypool_save_test").count() == 5
+    spark.sql(f"CREATE TABLE keypool_other_test (id BIGINT) USING parquet LOCATION '{path}-other'")
+    with pytest.raises(ValueError):
+        save_table(spark.range(1), "keypool_other_test", path)
+    assert spark.catalog.tableExists("keypool_other_test")
+
+
+def test_ingest_is_the_same_under_either_overwrite_mode(spark, inputs):
+    from keypool.sources.ingest import ingest
+
+    folder, key = tempfile.mkdtemp(prefix="keypool-modes-"), "spark.sql.sources.partitionOverwriteMode"
+    fewer = type(inputs)(inputs.catalog, inputs.subscriptions, inputs.requests.limit(1), inputs.views_a.limit(1), inputs.views_b.limit(1))
+    ingest(spark, inputs, "keypool_modes", folder)
+    spark.conf.set(key, "dynamic")
+    try:
+        rows = ingest(spark, fewer, "keypool_modes", folder).collect()
+    finally:
+        spark.conf.unset(key)
+    assert all(r.rows_read == r.rows_written + r.rows_quarantined for r in rows)

@@ -241,6 +241,41 @@ def test_sketches_merge_across_refreshes(spark, root):
 def test_arima_leaves_out_series_without_a_likelihood_maximum(spark):
     steady = [100 + (i % 7) for i in range(30)]  # weekly differences all zero
     assert arima.fit_seasonal_ar1_ml(series(spark, steady)).count() == 0
-    assert arima.forecast_seasonal_ar1_ml(series(spark, steady)).count() == 0
+    rows = arima.forecast_seasonal_ar1_ml(series(spark, steady)).orderBy("step").collect()
+    assert [r.forecast_keys for r in rows] == [100.0 + (i % 7) for i in range(30, 37)]
+    growing = [10 * (i // 7) + (i % 7) for i in range(28)]
+    rows = arima.forecast_seasonal_ar1_ml(series(spark, growing)).orderBy("step").collect()
+    assert [r.forecast_keys for r in rows] == [40.0 + i for i in range(7)] and rows[0].phi is None
     short = weekly_values(n=9)
     assert arima.fit_seasonal_ar1_ml(series(spark, short)).count() == 0
+
+
+@pytest.mark.parametrize("start", [dt.date(2020, 4, 3), dt.date(2021, 4, 2)])
+def test_seasonality_gives_known_factors_back(spark, start):
+    from keypool.operators.seasonality import fixed_holidays, seasonal_factors
+
+    weekly = [0.9, 0.95, 0.9, 1.0, 1.15, 1.2, 0.9]  # Monday to Sunday, averaging 1
+    special = {start + dt.timedelta(days=1): 2.0, start + dt.timedelta(days=19): 2.0, dt.date(start.year, 4, 30): 1.5, dt.date(start.year, 5, 1): 1.5}
+    days = [start + dt.timedelta(days=i) for i in range(60)]
+    rows = [(d, round(100_000 * weekly[d.weekday()] * special.get(d, 1.0))) for d in days]
+    daily = spark.createDataFrame(rows, "date date, drm_keys_needed bigint")
+    found = seasonal_factors(daily, fixed_holidays(start.year, start.year)).collect()
+    weekday = {r.label: r.factor for r in found if r.component == "weekday"}
+    assert all(math.isclose(weekday[d.strftime("%A")], weekly[d.weekday()], rel_tol=1e-3) for d in days[:7])
+    dated = {r.date: (r.component, round(r.factor, 2)) for r in found if r.date}
+    kinds = {d: ("holiday" if d.month == 5 or d.day == 30 else "event", f) for d, f in special.items()}
+    assert dated == kinds
+    assert abs(next(r.factor for r in found if r.component == "trend")) < 1e-4
+
+
+def test_concurrency_counts_keys_not_holders(spark):
+    requests = [
+        (1, "2020-04-03 10:10:00", "00:1a:2b:3c:4d:5e"),  # the customer also plays: one key
+        (2, "2020-04-03 10:10:00", "00-1A-2B-3C-4D-5E"),  # the same device, spelled differently
+        (3, "2020-04-03", "00:00:00:00:00:01"),  # no clock time: upper bound only
+        (4, "2020-04-03 25:10:00", "00:00:00:00:00:02"),
+    ]
+    t = frames(spark, views_a=[(1, 10, "2020-04-03 10:00:00"), (5, 10, "2020-04-03 10:00:00")], views_b=[], requests=requests)
+    rules = DemandRules(start=dt.date(2020, 4, 3), end=dt.date(2020, 4, 3))
+    row = concurrency.peak_concurrency([t["view_log_a"]], t["key_requests"], rules).first()
+    assert row.peak_concurrent_keys == 2 and row.upper_bound in (3, 4)
