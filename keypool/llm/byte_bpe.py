@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,13 @@ def encoding(path: str):
     return tiktoken.Encoding("local", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> pa.Array:
+    """The bytes of every id of a rank file, in order of the ids."""
+    bpe = encoding(path)
+    return pa.array(map(bpe.decode_single_token_bytes, range(bpe.n_vocab)), pa.large_binary())
+
+
 def encode(text: Column, ranks: str) -> Column:
     """The token ids of ``text`` (array of int); null gives an empty array.
 
@@ -41,7 +49,7 @@ def encode(text: Column, ranks: str) -> Column:
         bpe, found = encoding(ranks), []
         for text in texts:
             parts = safe_parts(text.as_py() or "", LONG)
-            found.append(np.array([i for part in parts for i in bpe.encode_ordinary(part)], np.int32))
+            found.append(np.concatenate([np.array(bpe.encode_ordinary(part), np.int32) for part in parts]))
         offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found) if found else [], pa.int32()))
 
@@ -56,8 +64,9 @@ def decode(ids: Column, ranks: str) -> Column:
 
     @F.arrow_udf("binary")
     def data(lists: pa.Array) -> pa.Array:
-        bpe = encoding(ranks)
-        return pa.array([None if x.values is None else bpe.decode_bytes(x.values.to_pylist()) for x in lists], pa.binary())
+        pieces = pa.LargeListArray.from_arrays(lists.offsets.cast(pa.int64()), token_bytes(ranks).take(lists.values))
+        joined = pc.binary_join(pieces, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
+        return pc.if_else(lists.is_valid(), joined, None)
 
     return data(ids)
 

@@ -76,6 +76,13 @@ def test_bpe_ids_equal_the_library_and_decode_to_the_text(docs):
         assert bytes(row.data) == (row.text or "").encode()
 
 
+def test_null_and_empty_ids_decode_to_null_and_no_bytes(spark):
+    ranks = tokenizer_file(byte_bpe.RANKS)
+    ids = spark.createDataFrame([(0, None), (1, []), (2, [64, 65]), (3, None)], "n int, ids array<int>").coalesce(1)
+    data = [r.data and bytes(r.data) for r in ids.orderBy("n").select(byte_bpe.decode(F.col("ids"), ranks).alias("data")).collect()]
+    assert data == [None, b"", byte_bpe.encoding(ranks).decode_bytes([64, 65]), None]
+
+
 def test_cuts_of_long_texts_keep_every_character():
     text = "some words,  and\n gaps " * 50
     parts = safe_parts(text, 40)
