@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # A request Date gives a day when, after trimming white space, it is
 # yyyy-mm-dd alone or followed by a space or "T" and a clock time.  The
 # surrounding white space is matched by the pattern itself.
-REQUEST_DATE_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2})(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)?\s*$"
+REQUEST_DATE_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2})(?:[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9})?)?)?\s*$"
 _MICROS_PER_DAY = 86_400_000_000
 
 

@@ -9,7 +9,7 @@ results with the Spark jobs of :mod:`keypool.plans.demand`.
 # space or T and a clock time, naming a real calendar date.
 REQUEST_DAY = (
     "TRY_STRPTIME(NULLIF(REGEXP_EXTRACT(REGEXP_REPLACE(Date, '^\\s+|\\s+$', '', 'g'), "
-    "'^(\\d{4}-\\d{2}-\\d{2})(?:[ T]\\d{2}:\\d{2}(?::\\d{2}(?:\\.\\d{1,9})?)?)?$', 1), ''), '%Y-%m-%d')::DATE"
+    "'^(\\d{4}-\\d{2}-\\d{2})(?:[ T](?:[01]\\d|2[0-3]):[0-5]\\d(?::[0-5]\\d(?:\\.\\d{1,9})?)?)?$', 1), ''), '%Y-%m-%d')::DATE"
 )
 
 IN_WINDOW = "BETWEEN DATE '2020-04-03' AND DATE '2020-06-01'"

@@ -105,6 +105,10 @@ def test_request_day_parsing_edges(spark):
         "2020-04-03 18:30:00": dt.date(2020, 4, 3),
         "2020-04-03T18:30": dt.date(2020, 4, 3),
         "2020-04-03 18:30:00.123": dt.date(2020, 4, 3),
+        "2020-04-03 23:59:59": dt.date(2020, 4, 3),
+        "2020-04-03 25:99": None,
+        "2020-04-03 24:00:00": None,
+        "2020-04-03 10:00:60": None,
         "2020-02-29": dt.date(2020, 2, 29),
         "2019-02-29": None,
         "2020-13-01": None,

@@ -273,9 +273,9 @@ def test_concurrency_counts_keys_not_holders(spark):
         (1, "2020-04-03 10:10:00", "00:1a:2b:3c:4d:5e"),  # the customer also plays: one key
         (2, "2020-04-03 10:10:00", "00-1A-2B-3C-4D-5E"),  # the same device, spelled differently
         (3, "2020-04-03", "00:00:00:00:00:01"),  # no clock time: upper bound only
-        (4, "2020-04-03 25:10:00", "00:00:00:00:00:02"),
+        (4, "2020-04-03 25:10:00", "00:00:00:00:00:02"),  # no such time: not a request day
     ]
     t = frames(spark, views_a=[(1, 10, "2020-04-03 10:00:00"), (5, 10, "2020-04-03 10:00:00")], views_b=[], requests=requests)
     rules = DemandRules(start=dt.date(2020, 4, 3), end=dt.date(2020, 4, 3))
     row = concurrency.peak_concurrency([t["view_log_a"]], t["key_requests"], rules).first()
-    assert row.peak_concurrent_keys == 2 and row.upper_bound in (3, 4)
+    assert row.peak_concurrent_keys == 2 and row.upper_bound == 3
