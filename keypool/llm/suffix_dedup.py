@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keypool.llm.common import read_table, saved, text_groups
@@ -153,9 +153,10 @@ def count_windows(blocks: DataFrame) -> DataFrame:
 
 def repeated_spans(keyed: DataFrame, length: int) -> DataFrame:
     """``KEYS`` and spans: where windows that occur elsewhere begin and end."""
-    same = Window.partitionBy("anchor")
-    runs = find_runs(keyed, length).withColumns({"n": F.count("*").over(same), "copied": F.min("content").over(same) == F.max("content").over(same)})
-    runs = saved(runs.where("n > 1").drop("n"), "runs")
+    runs = saved(find_runs(keyed, length), "all-runs")
+    # Counts are combined before the shuffle and joined back, so a very frequent anchor is spread over tasks.
+    anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") == F.max("content")).alias("copied"))
+    runs = saved(runs.join(anchors.where("n > 1").drop("n"), "anchor"), "runs")
 
     doubtful = runs.where("not copied")
     one = doubtful.groupBy("anchor", "content").agg(F.min(F.struct(*KEYS, "start", "starts", "anchor_at")).alias("of"), F.count("*").alias("copies"))
@@ -170,9 +171,10 @@ def repeated_spans(keyed: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "copies", "first", "core", "before", "after"])
 
     blocks = keyed.join(one, KEYS).select("text", "runs").mapInArrow(cut, "anchor long, content long, copies long, first long, core long, before binary, after binary")
-    same, around = Window.partitionBy("core"), F.struct("before", "after")
-    blocks = blocks.withColumns({"n": F.sum("copies").over(same), "texts": F.count("*").over(same), "equal": F.min(around).over(same) == F.max(around).over(same)})
-    blocks = saved(blocks.where("n > 1").drop("n"), "blocks")
+    blocks = saved(blocks, "all-blocks")
+    around = F.xxhash64("before", F.lit(0), "after")
+    cores = blocks.groupBy("core").agg(F.sum("copies").alias("n"), F.count("*").alias("texts"), (F.min(around) == F.max(around)).alias("equal"))
+    blocks = saved(blocks.join(cores.where("n > 1").drop("n"), "core"), "blocks")
     starts = F.sequence(F.col("first"), F.col("first") + F.length("before") + F.length("after") + 1 - BLOCK)
     settled = blocks.where("equal").select("anchor", "content", F.explode(starts).alias("at"))
     found = settled.union(sort_blocks(blocks.where(~F.col("equal") & (F.col("texts") <= MOST_TEXTS))))
