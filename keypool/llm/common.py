@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keypool.session import run_dir, shared_dir
+from keypool.session import run_dir
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -35,19 +35,16 @@ def new_dir(spark: SparkSession, name: str) -> str:
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder as Parquet and read back.
 
-    Cuts the lineage: a lost executor costs a reread, not a recomputation.
+    Cuts the lineage: a lost executor costs a reread, not a recomputation.  An
+    aggregate that is joined back on its key is saved first, too: Spark splits
+    a very frequent key over tasks only where both sides of a join are
+    shuffled for the join itself.
     """
     path = new_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """A reliable checkpoint in the shared folder, for small tables inside loops."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character unchanged."""
     only_ascii = F.octet_length(text) == F.char_length(text)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keypool.llm.common import checkpointed
+from keypool.llm.common import saved
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,13 +20,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def ordered(df: DataFrame) -> DataFrame:
         return df.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
 
-    links = checkpointed(ordered(edges))
+    links = saved(ordered(edges), "component-links")
     while not links.groupBy("b").count().where("count > 1").isEmpty() or not links.join(links.select(F.col("b").alias("a")), "a", "left_semi").isEmpty():
         both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("m").alias("a"), "b").where("a < b").distinct()
-        least = large.groupBy("b").agg(F.min("a").alias("m"))
+        least = saved(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least-neighbours")
+        large = saved(both.where("b > a").join(least, "a").select(F.col("m").alias("a"), "b").where("a < b").distinct(), "large-star")
+        least = saved(large.groupBy("b").agg(F.min("a").alias("m")), "least-neighbours")
         small = large.join(least, "b").select(F.col("m").alias("a"), F.col("a").alias("b")).union(least.select("m", "b"))
-        links = checkpointed(ordered(small))
+        links = saved(ordered(small), "component-links")
     nodes = links.select(F.col("b").alias("node"), F.col("a").alias("component"))
     return nodes.union(links.select("a", "a").distinct())

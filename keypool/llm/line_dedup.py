@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keypool.llm.common import read_table
+from keypool.llm.common import read_table, saved
 
 SPACE = " \t\n\x0b\x0c\r"
 SLICES = 64
@@ -124,6 +124,7 @@ def repeated_lines(docs: DataFrame, min_docs: int, shortest: int) -> DataFrame:
 
     suspects = docs.select("doc_id", "text").mapInArrow(suspect, f"doc_id {kind}, key binary").distinct()
     kept = suspects.groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("kept_in")).where(F.col("n") >= min_docs)
+    kept = saved(kept, "shared-lines")
     extra = suspects.join(kept, "key").where(~F.col("doc_id").eqNullSafe(F.col("kept_in")))
     return extra.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 

@@ -123,7 +123,7 @@ def links_in_groups(members: DataFrame, kind: Callable, percent: int) -> DataFra
     """Links (a, b) that connect similar members (grp, id, payload) of each group."""
     weight = F.sum(F.octet_length("payload") + 64)
     groups = members.groupBy("grp").agg(weight.alias("bytes"), F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    groups = groups.select("grp", "first", F.ceil(F.col("bytes") / BLOCK_BYTES).cast("int").alias("blocks"))
+    groups = saved(groups.select("grp", "first", F.ceil(F.col("bytes") / BLOCK_BYTES).cast("int").alias("blocks")), "groups")
     placed = members.join(groups, "grp")
     own = F.when(F.col("id") == F.col("first"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
@@ -185,8 +185,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     usable = signed.where("digest is not null and doc_id is not null")
     # Documents with equal sets are one from here on.
     distinct = usable.groupBy("digest").agg(F.min(F.struct("doc_id", "bits", "bands")).alias("of")).select("digest", "of.*")
+    distinct = saved(distinct, "distinct-sets")
     buckets = distinct.select(F.explode("bands").alias("grp"), F.col("doc_id").alias("id"), F.col("bits").alias("payload"))
-    shared = buckets.groupBy("grp").count().where("count > 1").select("grp")
+    shared = saved(buckets.groupBy("grp").count().where("count > 1").select("grp"), "shared-buckets")
     near = connected_components(links_in_groups(buckets.join(shared, "grp", "left_semi"), LowBits, percent))
 
     @F.arrow_udf("binary")

@@ -154,9 +154,8 @@ def count_windows(blocks: DataFrame) -> DataFrame:
 def repeated_spans(keyed: DataFrame, length: int) -> DataFrame:
     """``KEYS`` and spans: where windows that occur elsewhere begin and end."""
     runs = saved(find_runs(keyed, length), "all-runs")
-    # Counts are combined before the shuffle and joined back, so a very frequent anchor is spread over tasks.
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") == F.max("content")).alias("copied"))
-    runs = saved(runs.join(anchors.where("n > 1").drop("n"), "anchor"), "runs")
+    runs = saved(runs.join(saved(anchors.where("n > 1").drop("n"), "anchors"), "anchor"), "runs")
 
     doubtful = runs.where("not copied")
     one = doubtful.groupBy("anchor", "content").agg(F.min(F.struct(*KEYS, "start", "starts", "anchor_at")).alias("of"), F.count("*").alias("copies"))
@@ -174,7 +173,7 @@ def repeated_spans(keyed: DataFrame, length: int) -> DataFrame:
     blocks = saved(blocks, "all-blocks")
     around = F.xxhash64("before", F.lit(0), "after")
     cores = blocks.groupBy("core").agg(F.sum("copies").alias("n"), F.count("*").alias("texts"), (F.min(around) == F.max(around)).alias("equal"))
-    blocks = saved(blocks.join(cores.where("n > 1").drop("n"), "core"), "blocks")
+    blocks = saved(blocks.join(saved(cores.where("n > 1").drop("n"), "cores"), "core"), "blocks")
     starts = F.sequence(F.col("first"), F.col("first") + F.length("before") + F.length("after") + 1 - BLOCK)
     settled = blocks.where("equal").select("anchor", "content", F.explode(starts).alias("at"))
     found = settled.union(sort_blocks(blocks.where(~F.col("equal") & (F.col("texts") <= MOST_TEXTS))))
@@ -184,7 +183,7 @@ def repeated_spans(keyed: DataFrame, length: int) -> DataFrame:
     whole = runs.where("copied").select(*KEYS, "start", (F.col("start") + F.col("starts") - 1 + length).alias("stop"))
     ends = lambda step: F.filter("at", lambda x: ~F.array_contains("at", x + step))
     parts = F.explode(F.arrays_zip(ends(-1).alias("first"), ends(1).alias("last"))).alias("part")
-    found = found.select("anchor", "content", parts)
+    found = saved(found.select("anchor", "content", parts), "repeated-windows")
     part = doubtful.join(found, ["anchor", "content"]).select(
         *KEYS, (F.col("start") + F.col("part.first")).alias("start"), (F.col("start") + F.col("part.last") + length).alias("stop")
     )
