@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from keypool.config import DEFAULT_CAPACITY, DEFAULT_RULES, Capacity, DemandRules
 from keypool.operators import capacity as C
-from keypool.operators import concurrency
+from keypool.operators import concurrency, devices
 from keypool.operators import series as S
 from keypool.operators.demand import gap_filled, listed_customers, locked_titles
 from keypool.plans.demand import daily_series, saved_series
 from keypool.session import run_dir
-from keypool.sources.tables import Inputs, read_inputs, save_table
+from keypool.sources.tables import Inputs, read_inputs, read_table, save_table
 
 # Jobs of this module, for the command-line runner.
 JOBS = (
@@ -27,6 +27,7 @@ JOBS = (
     "daily_dashboard_feed",
     "concurrent_key_demand",
     "concurrency_capacity_report",
+    "idle_key_devices",
 )
 
 FEED_TABLE = "daily_dashboard_feed"
@@ -164,3 +165,21 @@ def concurrency_capacity_report(
     """
     peaks = key_peaks(read_inputs(spark, folder), rules, hold_minutes)
     return C.capacity_summary(peaks.select("date", F.col("peak_concurrent_keys").alias("drm_keys_needed")), cap)
+
+
+def idle_key_devices(
+    spark: SparkSession,
+    folder: str,
+    *,
+    start: dt.date = dt.date(2019, 1, 1),
+    end: dt.date = dt.date(2020, 12, 31),
+    rules: DemandRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Every device that used a key in the period, with its days idle since.
+
+    Devices idle for long are the keys a drawdown can take back first.
+    Columns: device, first_day, last_day, active_days, customers, idle_days.
+    """
+    names = ("play_sessions", "key_sessions", "title_catalog", "service_subscriptions")
+    tables = [read_table(spark, folder, name) for name in names]
+    return devices.idle_devices(devices.device_days(*tables, start, end, rules), end)

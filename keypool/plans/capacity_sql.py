@@ -1,6 +1,6 @@
 """Independent SQL (DuckDB dialect) for the capacity jobs."""
 
-from keypool.plans.demand_sql import SOURCES
+from keypool.plans.demand_sql import LISTED, SOURCES
 from keypool.plans.outliers_sql import FLAGGED, TOTAL_FENCES
 from keypool.plans.statistics_sql import rnd
 
@@ -55,3 +55,21 @@ SELECT stage, keys_held, first_day, last_day,
        (AVG(n) + 2 * STDDEV_SAMP(n)) * 1.2 <= next_held AS next_cut_safe
 FROM stages JOIN filled ON date BETWEEN first_day AND last_day
 GROUP BY stage, keys_held, first_day, last_day, next_held"""
+
+IDLE_KEY_DEVICES = f"""WITH used AS (
+  SELECT CustomerID, Mac, StartTime FROM play_sessions
+  WHERE MovieID IN (SELECT id FROM title_catalog WHERE isDRM = 1)
+  UNION ALL
+  SELECT CustomerID, Mac, StartTime FROM key_sessions
+  WHERE CustomerID <> 0 AND CustomerID IN (SELECT CustomerID FROM service_subscriptions WHERE ServiceID IN {LISTED})
+),
+named AS (
+  SELECT UPPER(regexp_replace(Mac, '[\\s:.\\-]', '', 'g')) AS device, CAST(StartTime AT TIME ZONE 'UTC' AS DATE) AS day, CustomerID
+  FROM used
+)
+SELECT device, MIN(day) AS first_day, MAX(day) AS last_day, COUNT(DISTINCT day) AS active_days,
+       COUNT(DISTINCT CustomerID) AS customers, DATE '2020-12-31' - MAX(day) AS idle_days
+FROM named
+WHERE regexp_full_match(device, '[0-9A-F]{{12}}') AND device <> '000000000000'
+  AND day BETWEEN DATE '2019-01-01' AND DATE '2020-12-31'
+GROUP BY device"""

@@ -58,6 +58,20 @@ SCHEMAS: dict[str, T.StructType] = {
     "view_log_b": VIEW_LOG,
 }
 
+KEY_SESSIONS = T.StructType(
+    [
+        T.StructField("CustomerID", T.LongType()),
+        T.StructField("Mac", T.StringType()),
+        T.StructField("StartTime", T.TimestampType()),
+        T.StructField("EndTime", T.TimestampType()),
+    ]
+)
+
+PLAY_SESSIONS = T.StructType([T.StructField("MovieID", T.LongType()), *KEY_SESSIONS.fields])
+
+# Logs with the device and both ends of each use; only the device jobs read them.
+SESSION_SCHEMAS: dict[str, T.StructType] = {"play_sessions": PLAY_SESSIONS, "key_sessions": KEY_SESSIONS}
+
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
 DAILY_SERIES = T.StructType(

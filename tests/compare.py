@@ -7,11 +7,11 @@ import math
 
 import duckdb
 
-TABLES = ("title_catalog", "service_subscriptions", "key_requests", "view_log_a", "view_log_b")
+TABLES = ("title_catalog", "service_subscriptions", "key_requests", "view_log_a", "view_log_b", "play_sessions", "key_sessions")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the five input tables of ``folder`` as views."""
+    """DuckDB with the input tables of ``folder`` as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:

@@ -66,6 +66,7 @@ CASES = {
     "outlier_flags_by_source": (outliers.outlier_flags_by_source, outliers_sql.OUTLIER_FLAGS_BY_SOURCE),
     "outlier_days_by_source": (outliers.outlier_days_by_source, outliers_sql.OUTLIER_DAYS_BY_SOURCE),
     "capacity_planning_report": (capacity.capacity_planning_report, capacity_sql.CAPACITY_SUMMARY),
+    "idle_key_devices": (capacity.idle_key_devices, capacity_sql.IDLE_KEY_DEVICES),
     "drawdown_monitor": (capacity.drawdown_monitor, capacity_sql.DRAWDOWN_MONITOR),
     "weekday_adjusted_outliers": (outliers.weekday_adjusted_outliers, outliers_sql.WEEKDAY_ADJUSTED_OUTLIERS),
     "ceiling_coverage": (capacity.ceiling_coverage, capacity_sql.CEILING_COVERAGE),
