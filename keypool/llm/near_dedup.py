@@ -197,7 +197,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     members = docs.select(F.col("doc_id").alias("node"), "text").join(near, "node")
     members = members.select(F.col("component").alias("grp"), F.col("node").alias("id"), full_set("text").alias("payload"))
     same = usable.join(distinct.select("digest", F.col("doc_id").alias("first")), "digest").where("doc_id != first").select("first", "doc_id")
-    confirmed = links_in_groups(saved(members.where("octet_length(payload) > 0"), "shingle-sets"), FullSets, percent)
+    # Filtered after saving: before, Spark would move the filter, and with it the sets' making, to all documents.
+    members = saved(members, "shingle-sets").where("octet_length(payload) > 0")
+    confirmed = links_in_groups(members, FullSets, percent)
     components = connected_components(confirmed.union(same))
     joined = signed.join(components, F.col("doc_id") == F.col("node"), "left")
     component = F.coalesce("component", "doc_id")
