@@ -160,11 +160,15 @@ def concurrency_capacity_report(
     """The capacity summary computed on daily peak concurrency instead of daily customers.
 
     A shared pool must cover the keys held at the same moment; this sizes the
-    buffered ceiling and the excess holding from the daily peaks.  Columns as
-    in ``capacity_planning_report``.
+    buffered ceiling and the excess holding from the daily peaks.  One row per
+    measure: ``peak_concurrent_keys`` counts plays and requests with a clock
+    time, ``upper_bound`` adds the devices whose requests have none, so the
+    keys needed lie between the two.  Columns: measure, then those of
+    ``capacity_planning_report``.
     """
     peaks = key_peaks(read_inputs(spark, folder), rules, hold_minutes)
-    return C.capacity_summary(peaks.select("date", F.col("peak_concurrent_keys").alias("drm_keys_needed")), cap)
+    daily = peaks.unpivot("date", ["peak_concurrent_keys", "upper_bound"], "measure", "drm_keys_needed")
+    return C.capacity_summary(daily, cap, by=("measure",)).orderBy("measure")
 
 
 def idle_key_devices(

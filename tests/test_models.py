@@ -279,3 +279,22 @@ def test_concurrency_counts_keys_not_holders(spark):
     rules = DemandRules(start=dt.date(2020, 4, 3), end=dt.date(2020, 4, 3))
     row = concurrency.peak_concurrency([t["view_log_a"]], t["key_requests"], rules).first()
     assert row.peak_concurrent_keys == 2 and row.upper_bound == 3
+
+
+def test_concurrency_report_also_sizes_for_untimed_requests(spark, tmp_path):
+    from keypool.plans.capacity import concurrency_capacity_report
+
+    requests = [
+        (1, "2020-04-03 10:10:00", "00:00:00:00:00:01"),
+        (1, "2020-04-04", "00:00:00:00:00:01"),
+        (1, "2020-04-04", "00:00:00:00:00:02"),
+        (1, "2020-04-04", "00:00:00:00:00:03"),
+    ]
+    tables = frames(spark, views_a=[], views_b=[], requests=requests)
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    rules = DemandRules(start=dt.date(2020, 4, 3), end=dt.date(2020, 4, 4))
+    timed, bound = concurrency_capacity_report(spark, str(tmp_path), rules=rules).collect()
+    assert (timed.measure, timed.peak_day_ever, timed.avg_daily_demand) == ("peak_concurrent_keys", 1, 1)
+    assert (bound.measure, bound.peak_day_ever, bound.avg_daily_demand) == ("upper_bound", 3, 2)
+    assert bound.recommended_ceiling > timed.recommended_ceiling
