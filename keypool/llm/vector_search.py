@@ -6,10 +6,12 @@ closest to the corners of a cube).  A code is cut into substrings, each with
 an index of its own.  Two codes that differ in at most r bits differ in at
 most r/m bits in one of m substrings, so probing every substring within that
 distance retrieves all codes within r.  Those are ranked by exact distance.
+The radius is measured: it holds nearly all true neighbours of some queries.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +24,7 @@ from keypool.llm.common import read_table
 SAMPLE = 10_000  # vectors at most that the codes are learned from
 BLOCK = 8_192  # vectors about in an indexed block
 QUERIES = 4_096  # queries about that meet a block at once
+TRIALS = 256  # queries at most that the radius is measured on
 ONES = np.array([bin(v).count("1") for v in range(256)], np.uint8)
 
 
@@ -73,6 +76,58 @@ class MultiIndex:
         return rows[ONES[self.codes[rows] ^ code].sum(axis=1, dtype=np.int64) <= radius]
 
 
+def true_neighbours(
+    ids: np.ndarray, vectors: np.ndarray, learned: BinaryCodes, k: int
+) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A function that compares batches of rows with all of ``vectors``.
+
+    It returns the ``k`` nearest rows of its batches for each vector, as
+    query_id, vec_id, score (squared distance) and bits in which the codes differ.
+    """
+    centred, codes = vectors - learned.centre, learned.codes(vectors)
+
+    def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = pd.DataFrame({"query_id": ids[:0], "vec_id": ids[:0], "score": np.zeros(0), "bits": ids[:0]})
+        for batch in batches:
+            for at in range(0, len(batch), BLOCK):
+                part = batch.iloc[at : at + BLOCK]
+                own, rows = part["vec_id"].to_numpy(), np.stack(part["embedding"]).astype(float)
+                near = rows - learned.centre
+                score = (near**2).sum(axis=1) - 2 * centred @ near.T + (centred**2).sum(axis=1)[:, None]
+                score[ids[:, None] == own] = np.inf
+                column = np.argpartition(score, min(k, len(own)) - 1, axis=1)[:, :k]
+                query = np.repeat(np.arange(len(ids)), column.shape[1])
+                column = column.ravel()
+                bits = ONES[learned.codes(rows)[column] ^ codes[query]].sum(axis=1, dtype=np.int64)
+                found = pd.DataFrame({"query_id": ids[query], "vec_id": own[column], "score": score[query, column], "bits": bits})
+                best = pd.concat([best, found[np.isfinite(found["score"])]]).sort_values(["score", "vec_id"]).groupby("query_id").head(k)
+        yield best
+
+    return compare
+
+
+def measured_radius(rows: DataFrame, is_query, learned: BinaryCodes, k: int, recall: float) -> int:
+    """The smallest radius that holds the share ``recall`` of the true neighbours.
+
+    They are found by comparing up to ``TRIALS`` of the queries with every row.
+    """
+    trials = rows.where(is_query).orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIALS).collect()
+    everything = 8 * learned.codes(learned.centre[None]).shape[1]
+    if not trials:
+        return everything
+    compare = true_neighbours(np.array([r.vec_id for r in trials]), np.array([r.embedding for r in trials]), learned, k)
+    found = rows.mapInPandas(compare, "query_id long, vec_id long, score double, bits long")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    nearest_rows = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    counts = dict(nearest_rows.groupBy("bits").count().collect())
+    reached = 0
+    for bits in sorted(counts):
+        reached += counts[bits]
+        if reached >= recall * sum(counts.values()):
+            return bits
+    return everything
+
+
 def search_block(
     ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, learned: BinaryCodes, k: int, radius: int
 ) -> pd.DataFrame:
@@ -92,14 +147,15 @@ def search_block(
     return pd.concat(found)
 
 
-def nearest(vectors: DataFrame, is_query, k: int = 10, radius_share: float = 0.42) -> DataFrame:
+def nearest(vectors: DataFrame, is_query, k: int = 10, radius_share: float = 0.42, recall: float = 0.98) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` (vec_id, embedding) for each query row.
 
     ``is_query`` is a condition on vec_id.  Returns query_id, rank, vec_id and
     score, the Euclidean distance; ties go to the smaller vec_id; a query with
     fewer other rows gets all of them.  ``radius_share`` is the share of code
-    bits within which a code counts as near: a larger one finds more of the
-    true neighbours and takes longer.
+    bits within which a code counts as near at least; the radius grows until it
+    holds the share ``recall`` of the true neighbours of up to ``TRIALS`` of the
+    queries.  Larger shares find more and take longer.
 
     Vectors that are null, all zero, hold a null or non-finite number, or
     differ in length from most of the learning sample take no part.  Rows are
@@ -122,9 +178,10 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, radius_share: float = 0.4
     lengths = [len(v) for v in sample]
     size = max(sorted(set(lengths)), key=lengths.count)
     learned = learn_codes(np.array([v for v in sample if len(v) == size]))
-    radius = int(radius_share * 8 * learned.codes(np.zeros((1, size))).shape[1])
-
     rows = rows.where(F.size("embedding") == size)
+    least = int(radius_share * 8 * learned.codes(np.zeros((1, size))).shape[1])
+    radius = max(least, measured_radius(rows, is_query, learned, k, recall))
+
     blocks, groups = -(-total // BLOCK), -(-max(1, rows.where(is_query).count()) // QUERIES)
     hashed = F.xxhash64("vec_id")
     kept = rows.withColumns({"block": F.pmod(hashed, F.lit(blocks)), "group": F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))})

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from keypool.llm.vector_search import MultiIndex, nearest, nearest_embeddings
@@ -25,11 +26,7 @@ def test_index_retrieves_every_code_within_the_radius():
         assert np.array_equal(index.within(codes[7], radius), expected)
 
 
-def test_recall_on_the_embeddings(spark, root):
-    folder = os.path.join(root, "sf0.1")
-    data = spark.read.parquet(f"{folder}/embeddings.parquet").orderBy("vec_id").toPandas()
-    ids, vectors = data["vec_id"].to_numpy(), np.stack(data["embedding"]).astype(float)
-    rows = nearest_embeddings(spark, folder).collect()
+def recall(rows, ids, vectors):
     hits = total = 0
     for q in np.flatnonzero(ids % 100 == 0):
         own = sorted((r.rank, r.vec_id, r.score) for r in rows if r.query_id == ids[q])
@@ -37,7 +34,25 @@ def test_recall_on_the_embeddings(spark, root):
         assert [r[0] for r in own] == list(range(1, 11))
         hits += len({r[1] for r in own} & {v for v, _ in expected})
         total += 10
-    assert hits / total >= 0.9
+    return hits / total
+
+
+def embeddings(spark, folder):
+    data = spark.read.parquet(f"{folder}/embeddings.parquet").orderBy("vec_id").toPandas()
+    return data["vec_id"].to_numpy(), np.stack(data["embedding"]).astype(float)
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_recall_on_the_embeddings(spark, root, size):
+    folder = os.path.join(root, size)
+    assert recall(nearest_embeddings(spark, folder).collect(), *embeddings(spark, folder)) >= 0.95
+
+
+def test_recall_on_vectors_of_unequal_length(spark, root):
+    ids, vectors = embeddings(spark, os.path.join(root, "sf0.1"))
+    vectors *= np.random.default_rng(3).normal(1, 0.3, (len(ids), 1)).clip(0.1)
+    data = spark.createDataFrame(list(zip(ids.tolist(), vectors.tolist())), "vec_id long, embedding array<double>")
+    assert recall(nearest(data, F.col("vec_id") % 100 == 0).collect(), ids, vectors) >= 0.95
 
 
 def test_odd_vectors_ties_and_few_rows(spark):
