@@ -97,14 +97,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     the same doc_id are judged by their own texts.  Items with a null item_id
     mark words but are not listed; items without words match nothing.
     """
-    items = benchmark.select("item_id", "text", F.size(words(F.lower("text"))).alias("n_words")).where("n_words > 0")
+    items = benchmark.select("item_id", "text", F.size(words(ascii_lower(F.col("text")))).alias("n_words")).where("n_words > 0")
     item_windows = items.select("item_id", F.explode(windows_at(F.col("text"))).alias("at")).select("item_id", "at.size", "at.window").distinct()
 
-    # Unicode lower case is cheap and keeps equal words equal; the exact windows below decide.
+    # Unicode lower case would not do: it turns a capital sigma into one of two letters, by what follows the word.
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     keys = ["doc_id", "text_hash"]
-    texts = keyed.select(*keys, F.lower("text").alias("lowered"))
-    tests = items.select("item_id", "n_words", F.lower("text").alias("lowered"))
+    texts = keyed.select(*keys, ascii_lower(F.col("text")).alias("lowered"))
+    tests = items.select("item_id", "n_words", ascii_lower(F.col("text")).alias("lowered"))
     near = matching(fingerprints(texts, keys), fingerprints(tests, ["item_id"]))
     near = near.select(*keys, F.explode(F.sequence(F.col("start"), F.col("start") + GROUPS - 1)).alias("start"), F.lit(WINDOW).alias("size"))
     for (short,) in items.where(F.col("n_words") < WINDOW).select("n_words").distinct().collect():
@@ -123,7 +123,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"),
     )
     hits = hits.select(F.col("doc_id").alias("near_id"), F.col("text_hash").alias("near_hash"), "n_hit", "items")
-    counted = keyed.select(*keys, F.size(words(F.lower("text"))).cast("long").alias("n_words"))
+    counted = keyed.select(*keys, F.size(words(ascii_lower(F.col("text")))).cast("long").alias("n_words"))
     return counted.join(hits, same_text, "left").select(
         "doc_id",
         "n_words",

@@ -56,6 +56,14 @@ def test_odd_texts(spark):
     check(spark, docs, items)
 
 
+def test_capital_greek_words_with_other_punctuation(spark):
+    passage = "ΟΔΟΣ ΛΟΓΟΣ ΝΟΜΟΣ ΤΟΠΟΣ ΧΡΟΝΟΣ ΚΟΣΜΟΣ ΦΙΛΟΣ ΗΛΙΟΣ ΔΡΟΜΟΣ ΠΟΝΟΣ ΑΒ"
+    docs = [(1, passage.replace(" ", ".")), (2, "ΤΙΤΛΟΣ.ΑΒ")]
+    items = [(1, passage), (2, "ΤΙΤΛΟΣ ΑΒ")]
+    assert [n_hit for _, n_hit, _ in expected(docs, items).values()] == [11, 2]
+    check(spark, docs, items)
+
+
 def test_no_items_or_documents(spark):
     check(spark, [(1, PASSAGE)], [])
     check(spark, [], [(1, PASSAGE)])
