@@ -46,6 +46,18 @@ def fixed_holidays(first: int, last: int) -> list[tuple[dt.date, str]]:
     return [(dt.date(y, m, d), name) for y in range(first, last + 1) for m, d, name in FIXED_HOLIDAYS]
 
 
+def event_days(events: DataFrame, first: dt.date, last: dt.date) -> list[tuple[dt.date, str]]:
+    """Each day from ``first`` to ``last`` of the entries of an event calendar.
+
+    An entry without a last day covers its first day only.  Names are trimmed.
+    """
+    begins = F.greatest("FirstDay", F.lit(first))
+    ends = F.least(F.greatest("FirstDay", "LastDay"), F.lit(last))
+    inside = events.select(F.trim("Name").alias("name"), begins.alias("begins"), ends.alias("ends")).where("begins <= ends")
+    days = inside.select(F.explode(F.sequence("begins", "ends")).alias("date"), "name").distinct()
+    return [(r["date"], r["name"]) for r in days.orderBy("date", "name").collect()]
+
+
 def _middle(values: Column) -> Column:
     """Median of an array of numbers (the mean of the middle two)."""
     return F.aggregate(
@@ -65,20 +77,27 @@ def seasonal_factors(
 ) -> DataFrame:
     """Seasonal components of each series: one row per factor.
 
-    ``calendar`` lists dated holidays and known events.  Columns: ``*by,
+    ``calendar`` lists dated holidays and known events; a day with several
+    gets all their names.  Its days count in the factor of a weekday only
+    where that weekday has no others.  Columns: ``*by,
     component, label, date, factor, days``; ``component`` is ``trend``,
     ``weekday``, ``holiday`` or ``event``.
     """
     whole = Window.partitionBy(*by)
     around = whole.orderBy("date").rowsBetween(-3, 3)
-    named = filled.sparkSession.createDataFrame(list(calendar), "date date, holiday string").groupBy("date").agg(F.min("holiday").alias("holiday"))
+    named = filled.sparkSession.createDataFrame(list(calendar), "date date, holiday string").groupBy("date")
+    named = named.agg(F.array_join(F.array_sort(F.collect_set("holiday")), ", ").alias("holiday"))
     days = filled.select(*by, "date", F.col(N).cast("double").alias("y"), F.dayofweek("date").alias("dow"), F.date_format("date", "EEEE").alias("name"))
     days = days.join(F.broadcast(named), "date", "left")
     week = F.collect_list("y").over(around)
     days = days.withColumns({"full": F.size(week) == 7, "level": _middle(week)}).where(F.col("level") > 0)
 
-    plain = F.when(F.col("holiday").isNull(), F.col("y") / F.col("level"))
-    weekday = days.groupBy(*by, "dow", "name").agg(F.median(plain).alias("raw"), F.count(plain).alias("days"))
+    every = F.col("y") / F.col("level")
+    plain = F.when(F.col("holiday").isNull(), every)
+    weekday = days.groupBy(*by, "dow", "name").agg(
+        F.coalesce(F.median(plain), F.median(every)).alias("raw"),
+        F.coalesce(F.nullif(F.count(plain), F.lit(0)), F.count(every)).alias("days"),
+    )
     weekday = weekday.withColumn("weekday", F.col("raw") / F.avg("raw").over(whole))
     days = days.join(weekday.select(*by, "dow", "weekday"), [*by, "dow"]).where(F.col("weekday") > 0)
     days = days.withColumn("flat", F.col("y") / F.col("weekday"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from keypool.config import DEFAULT_RULES, DemandRules
@@ -14,7 +15,7 @@ from keypool.operators import forecast as FC
 from keypool.operators import seasonality
 from keypool.plans.demand import daily_series, sources_of
 from keypool.session import shared_dir
-from keypool.sources.tables import read_inputs
+from keypool.sources.tables import read_inputs, read_table
 
 # Jobs of this module, for the command-line runner.
 JOBS = (
@@ -66,6 +67,18 @@ def arima_demand_forecast(spark: SparkSession, folder: str, *, rules: DemandRule
     return arima.forecast_seasonal_ar1_ml(filled).orderBy("step")
 
 
+def known_days(spark: SparkSession, folder: str, rules: DemandRules) -> list[tuple[dt.date, str]]:
+    """Public holidays with a fixed date, and the days of ``event_calendar`` where ``folder`` has that table."""
+    holidays = seasonality.fixed_holidays(rules.start.year, rules.end.year)
+    try:
+        events = read_table(spark, folder, "event_calendar")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return holidays
+    return holidays + seasonality.event_days(events, rules.start, rules.end)
+
+
 def seasonality_budget_model(
     spark: SparkSession,
     folder: str,
@@ -76,7 +89,8 @@ def seasonality_budget_model(
     """Weekday, holiday and event factors and the trend drift of daily demand.
 
     ``calendar`` lists dated holidays and known events such as tournaments; by
-    default the public holidays with a fixed date in the window's years.
+    default the public holidays with a fixed date in the window's years and
+    the entries of the folder's ``event_calendar``, if it has one.
 
     Columns: component, label, date, factor, days (see
     :func:`keypool.operators.seasonality.seasonal_factors`).
@@ -85,7 +99,7 @@ def seasonality_budget_model(
     # The four components read the series four times: checkpoint it once to
     # the shared folder (which also cuts the lineage back to the raw logs).
     shared_dir(spark)
-    known = seasonality.fixed_holidays(rules.start.year, rules.end.year) if calendar is None else calendar
+    known = known_days(spark, folder, rules) if calendar is None else calendar
     return seasonality.seasonal_factors(filled.checkpoint(), known)
 
 

@@ -69,6 +69,18 @@ KEY_SESSIONS = T.StructType(
 
 PLAY_SESSIONS = T.StructType([T.StructField("MovieID", T.LongType()), *KEY_SESSIONS.fields])
 
+EVENT_CALENDAR = T.StructType(
+    [
+        T.StructField("EventID", T.LongType()),
+        T.StructField("Name", T.StringType()),
+        T.StructField("Kind", T.StringType()),
+        T.StructField("FirstDay", T.DateType()),
+        T.StructField("LastDay", T.DateType()),
+    ]
+)
+
+CALENDAR_SCHEMAS: dict[str, T.StructType] = {"event_calendar": EVENT_CALENDAR}
+
 # Logs with the device and both ends of each use; only the device jobs read them.
 SESSION_SCHEMAS: dict[str, T.StructType] = {"play_sessions": PLAY_SESSIONS, "key_sessions": KEY_SESSIONS}
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keypool.schemas import SCHEMAS, SESSION_SCHEMAS, ddl
+from keypool.schemas import CALENDAR_SCHEMAS, SCHEMAS, SESSION_SCHEMAS, ddl
 
 # Table property that marks the tables this library may replace.
 SAVED_MARK = "keypool.saved"
@@ -21,7 +21,7 @@ SAVED_MARK = "keypool.saved"
 
 def read_table(spark: SparkSession, folder: str, name: str, path: str | None = None) -> DataFrame:
     """One input table under its declared schema, from ``path`` or ``folder/<name>.parquet``."""
-    return spark.read.schema((SCHEMAS | SESSION_SCHEMAS)[name]).parquet(path or f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.schema((SCHEMAS | SESSION_SCHEMAS | CALENDAR_SCHEMAS)[name]).parquet(path or f"{folder.rstrip('/')}/{name}.parquet")
 
 
 @dataclass(frozen=True)
