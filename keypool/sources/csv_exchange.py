@@ -5,6 +5,10 @@ needed with quotes doubled inside them, NULL as an empty unquoted field, an
 empty string as a quoted empty field, timestamps in ISO-8601 UTC with
 microseconds and dates as yyyy-mm-dd.  White space is kept as it is.
 
+Spark can read a CSV file in several parts only if every line break in it ends
+a row.  An export therefore keeps the few rows whose text holds a line break in
+files of their own: ``line_breaks=true`` beside ``line_breaks=false``.
+
 Reads apply the declared schema (no inference) in FAILFAST mode: a value
 that does not fit its column's type fails the job.
 """
@@ -13,6 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,13 +39,22 @@ CSV_OPTIONS = {
 }
 
 
+# Folders of an export are named for this column.
+LINE_BREAKS = "line_breaks"
+# A file with line breaks in its rows is read by one task, so none grows beyond this.
+ROWS_PER_FILE = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Export ``df`` as header CSV files under ``path``.
+    """Export ``df`` as header CSV files under ``path``, for :func:`read_export`.
 
     An export this process wrote before is replaced; any other existing
     ``path`` makes the write fail rather than be deleted.
     """
-    df.write.mode(write_mode(path)).options(**CSV_OPTIONS).csv(path)
+    texts = [F.col(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    broken = F.coalesce(F.concat_ws("", *texts).rlike(r"[\r\n]"), F.lit(False))
+    writer = df.withColumn(LINE_BREAKS, broken).write.mode(write_mode(path)).partitionBy(LINE_BREAKS)
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).options(**CSV_OPTIONS).csv(path)
     owned(path)
 
 
@@ -50,9 +64,13 @@ def write_csv(df: DataFrame, path: str) -> None:
 EMPTY_MARK = "\ue000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a header CSV export under ``schema``; bad values fail the read."""
-    opts = {**CSV_OPTIONS, "emptyValue": EMPTY_MARK, "mode": "FAILFAST", "multiLine": "true"}
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
+    """Read header CSV files under ``schema``; bad values fail the read.
+
+    With ``line_breaks=False``, for files whose texts hold none, Spark splits
+    large files over tasks; otherwise one task reads each file.
+    """
+    opts = {**CSV_OPTIONS, "emptyValue": EMPTY_MARK, "mode": "FAILFAST", "multiLine": line_breaks}
     raw = spark.read.schema(schema).options(**opts).csv(path)
     cols = []
     for field in schema.fields:
@@ -63,6 +81,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return raw.select(*cols)
 
 
+def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read back what :func:`write_csv` wrote to ``path``."""
+    rows = spark.createDataFrame([], schema)
+    for line_breaks in (False, True):
+        try:
+            rows = rows.unionByName(read_csv(spark, f"{path}/{LINE_BREAKS}={str(line_breaks).lower()}", schema, line_breaks))
+        except AnalysisException as error:
+            # An export has no folder for a kind of row that its table lacks.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return rows
+
+
 def unmatched_rows(source: DataFrame, copy: DataFrame) -> DataFrame:
     """Rows of either side with no equal row left on the other, as one count.
 
@@ -82,7 +113,7 @@ def round_trip(spark: SparkSession, tables: dict[str, DataFrame], schemas: dict[
     for name, df in tables.items():
         path = f"{folder}/{name}"
         write_csv(df, path)
-        back = read_csv(spark, path, schemas[name])
+        back = read_export(spark, path, schemas[name])
         src = df.agg(F.count(F.lit(1)).alias("rows_source"))
         read = back.agg(F.count(F.lit(1)).alias("rows_read"))
         parts.append(

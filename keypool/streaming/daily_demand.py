@@ -26,6 +26,8 @@ long-running stream read one snapshot plus the batches after it.
 
 from __future__ import annotations
 
+import bisect
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -41,6 +43,11 @@ from keypool.schemas import KEY_REQUESTS, VIEW_LOG
 from keypool.session import shared_dir
 
 
+# Columns of a batch in the sink, and with its number.
+SERIES = "date date, drm_keys_needed bigint"
+SNAPSHOT = f"{SERIES}, batch_id int"
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     """Landing folders of the three logs, plus the sink and checkpoint folders."""
@@ -165,6 +172,29 @@ def _latest(rows: DataFrame) -> DataFrame:
     return rows.groupBy("date").agg(F.max_by("drm_keys_needed", "batch_id").alias("drm_keys_needed"))
 
 
+def _found(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` reads, or None where its path does not exist."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _newest_batch(spark: SparkSession, sink: str, first: int) -> int:
+    """Number of the newest batch from ``first`` on, ``first - 1`` if there is none.
+
+    Batches have consecutive numbers, so a few probes find the last one; the
+    sink's folders are never listed.
+    """
+    missing = lambda n: _found(lambda: spark.read.schema(SERIES).parquet(f"{sink}/batch_id={n}")) is None
+    span = 1
+    while not missing(first + span - 1):
+        span *= 2
+    return first - 1 + bisect.bisect_left(range(first, first + span), True, key=missing)
+
+
 def compact_sink(spark: SparkSession, sink: str, snapshots: str) -> str:
     """Fold the sink's batches into a snapshot of the current series.
 
@@ -173,29 +203,26 @@ def compact_sink(spark: SparkSession, sink: str, snapshots: str) -> str:
     batches are left in place.  Readers given ``snapshots`` start from the
     newest snapshot and read only later batches.  Returns the folder written.
     """
-    parts = spark.read.parquet(sink)
-    newest = parts.agg(F.max("batch_id")).first()[0]
-    if newest is None:
+    rows, newest = _read_current(spark, sink, snapshots)
+    if newest < 0:
         raise ValueError("the sink holds no batches yet")
-    folder = f"{snapshots}/upto={int(newest)}"
-    _read_current(spark, sink, snapshots).write.mode("errorifexists").parquet(folder)
+    folder = f"{snapshots}/upto={newest}"
+    rows.write.mode("errorifexists").parquet(folder)
     return folder
 
 
-def _read_current(spark: SparkSession, sink: str, snapshots: str | None) -> DataFrame:
-    parts = spark.read.parquet(sink).select("date", "drm_keys_needed", "batch_id")
-    if snapshots is None:
-        return _latest(parts)
-    try:
-        snaps = spark.read.parquet(snapshots)
-    except AnalysisException:
-        # No snapshot has been written yet.
-        return _latest(parts)
-    upto = snaps.select(F.max("upto")).scalar()
-    base = snaps.where(F.col("upto") == upto).select(
-        "date", "drm_keys_needed", F.col("upto").cast("int").alias("batch_id")
-    )
-    return _latest(base.unionByName(parts.where(F.col("batch_id") > upto)))
+def _read_current(spark: SparkSession, sink: str, snapshots: str | None) -> tuple[DataFrame, int]:
+    """The current series, and the number of the newest batch in it."""
+    saved = _found(lambda: spark.read.parquet(snapshots)) if snapshots else None
+    upto = -1 if saved is None else saved.select(F.max("upto")).first()[0]
+    newest = _newest_batch(spark, sink, upto + 1)
+    rows = spark.createDataFrame([], SNAPSHOT)
+    if saved is not None:
+        rows = spark.read.schema(SERIES).parquet(f"{snapshots}/upto={upto}").withColumn("batch_id", F.lit(upto))
+    if newest > upto:
+        later = [f"{sink}/batch_id={n}" for n in range(upto + 1, newest + 1)]
+        rows = rows.unionByName(spark.read.schema(SNAPSHOT).option("basePath", sink).parquet(*later))
+    return _latest(rows), newest
 
 
 def current_demand(
@@ -206,7 +233,7 @@ def current_demand(
     With ``snapshots`` (see :func:`compact_sink`) only the newest snapshot and
     the batches after it are read.
     """
-    latest = _read_current(spark, sink, snapshots)
+    latest, _ = _read_current(spark, sink, snapshots)
     return latest.select(
         "date",
         F.col("drm_keys_needed").cast("bigint").alias("drm_keys_needed"),

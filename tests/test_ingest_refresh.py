@@ -55,6 +55,30 @@ def test_csv_round_trip_timestamps_and_dates(spark, inputs):
     assert {r.tbl: r.rows_unmatched for r in out.collect()} == {"view_log_a": 0, "service_subscriptions": 0}
 
 
+def test_large_exports_are_read_in_parts_and_keep_line_breaks(spark, tmp_path):
+    texts = ["plain", "two\nlines", "carriage\rreturn", 'both "quoted"\r\n, and more', "", None, " "]
+    rows = [(i, texts[i % 7] if i % 50 == 0 else "x" * 80, None, None, None, None, None, None, None, 1) for i in range(7_000)]
+    table = spark.createDataFrame(rows, SCHEMAS["title_catalog"]).coalesce(1)
+    path = f"{tmp_path}/export"
+    csv_exchange.write_csv(table, path)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        back = csv_exchange.read_export(spark, path, SCHEMAS["title_catalog"])
+        plain = csv_exchange.read_csv(spark, f"{path}/line_breaks=false", SCHEMAS["title_catalog"], line_breaks=False)
+        assert len(plain.inputFiles()) == 1 and plain.rdd.getNumPartitions() > 5
+        assert back.count() == 7_000
+        assert csv_exchange.unmatched_rows(table, back).first().rows_unmatched == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_empty_tables_survive_the_exchange(spark, tmp_path):
+    table = spark.createDataFrame([], SCHEMAS["key_requests"])
+    csv_exchange.write_csv(table, f"{tmp_path}/export")
+    assert csv_exchange.read_export(spark, f"{tmp_path}/export", SCHEMAS["key_requests"]).count() == 0
+
+
 def test_csv_read_fails_on_bad_value(spark):
     folder = tempfile.mkdtemp(prefix="keypool-csv-bad-")
     with open(f"{folder}/part.csv", "w", encoding="utf-8") as fh:

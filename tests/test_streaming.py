@@ -144,3 +144,25 @@ def test_compacted_sink_reads_the_same_series(spark):
     assert as_dict(current_demand(spark, paths.sink, snapshots=snapshots)) == full
     inputs = Inputs(t["title_catalog"], t["service_subscriptions"], requests, views_a, views_b)
     assert full == as_dict(daily_series(inputs))
+
+
+def test_readers_with_a_snapshot_open_only_later_batches(spark, tmp_path):
+    from keypool.streaming.daily_demand import compact_sink
+
+    sink, snapshots = f"{tmp_path}/sink", f"{tmp_path}/snapshots"
+    day = lambda n: dt.date(2020, 4, 3) + dt.timedelta(days=n % 3)
+
+    def write(batches):
+        for n in batches:
+            spark.createDataFrame([(day(n), n)], "date date, drm_keys_needed bigint").write.parquet(f"{sink}/batch_id={n}")
+
+    write(range(6))
+    assert as_dict(current_demand(spark, sink)) == {day(3): 3, day(4): 4, day(5): 5}
+    assert compact_sink(spark, sink, snapshots).endswith("upto=5")
+    write(range(6, 11))
+    current = current_demand(spark, sink, snapshots=snapshots)
+    assert as_dict(current) == {day(9): 9, day(10): 10, day(8): 8}
+    opened = {part for file in current.inputFiles() for part in file.split("/") if "=" in part}
+    assert opened == {"upto=5", *(f"batch_id={n}" for n in range(6, 11))}
+    assert compact_sink(spark, sink, snapshots).endswith("upto=10")
+    assert as_dict(current_demand(spark, sink, snapshots=snapshots)) == as_dict(current_demand(spark, sink))
