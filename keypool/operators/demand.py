@@ -254,6 +254,32 @@ def locked_view_days_by_decade(
     return locked_view_days_by_attribute(views, catalog, release_decade("release"), "decade", rules)
 
 
+def title_savings(
+    catalog: DataFrame,
+    subscriptions: DataFrame,
+    requests: DataFrame,
+    views_a: DataFrame,
+    views_b: DataFrame,
+    rules: DemandRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Per locked title played in the window: customer-days, and those that need a key for it alone.
+
+    A customer-day needs its key for one title alone if the customer played no
+    other locked title that day and made no validated request.  Columns:
+    title_id, toptitle, customer_days, keys_saved.
+    """
+    locked = locked_titles(catalog, rules)
+    plays = play_days(views_a, rules).unionByName(play_days(views_b, rules)).where(F.col(CUSTOMER).isNotNull())
+    plays = plays.join(locked, "MovieID", "left_semi").distinct()
+    days = plays.groupBy("MovieID").agg(F.count("*").alias("customer_days"))
+
+    one_title = plays.groupBy(CUSTOMER, DAY).agg(F.min("MovieID").alias("only"), F.max("MovieID").alias("last")).where("only = last")
+    alone = one_title.join(validated_requesters(requests, subscriptions, rules), [CUSTOMER, DAY], "left_anti")
+    saved = alone.groupBy(F.col("only").alias("MovieID")).agg(F.count("*").alias("keys_saved"))
+    titles = catalog.select(F.col("id").alias("MovieID"), "toptitle")
+    return titles.join(days, "MovieID").join(saved, "MovieID", "left").na.fill(0, ["keys_saved"]).withColumnRenamed("MovieID", "title_id")
+
+
 def tagged_union(sources: Mapping[str, DataFrame], name: str = "source") -> DataFrame:
     """Union of (CustomerID, view_date) sources with a column naming each."""
     parts = [df.select(F.lit(src).alias(name), CUSTOMER, DAY) for src, df in sources.items()]

@@ -1,121 +1,117 @@
-"""Weekly, holiday and event seasonality of daily demand, for budget cycles.
-
-A multiplicative decomposition built on medians, so that a holiday or an event
-does not pull the factors it should stand out from:
-
-* weekday factors: the median, per day of week, of demand over the median of
-  the 7 days around it; normalised so the seven factors average 1;
-* trend: the median of ``demand / weekday factor`` over the 7 days around a
-  day (fewer at the ends of the series, so every day has one);
-* holiday factors: ``demand / (trend * weekday factor)`` on each day of the
-  calendar;
-* events: other days where that residual is further from 1 than ``k_sigma``
-  robust standard deviations and than ``least``;
-* trend drift: the least-squares slope of the trend per day, relative to
-  its mean, over the days with a full week around them.
-
-A budget for a future day is then ``level * (1 + drift * days_ahead) *
-weekday factor * holiday factor``.  Every step is an aggregation or a window
-partitioned by the segment columns ``by``.
+"""Weekly, yearly and event seasonality of daily demand, for budget cycles.
+
+Daily demand is modelled as a level, a daily slope, and effects of the
+weekday, the calendar month and the events of the day.  Spark expands the dates
+into terms and adds up their products; the least-squares fit needs only those
+sums, a small matrix whatever the length of the series.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keypool.functions.stats import N
 
-# Public holidays of Viet Nam with a fixed date: month, day, name.
-FIXED_HOLIDAYS = (
-    (1, 1, "New Year's Day"),
-    (4, 30, "Reunification Day"),
-    (5, 1, "International Workers' Day"),
-    (9, 2, "National Day"),
-)
+TREND, WEEKDAY, MONTH, EVENT = "trend", "weekday", "month", "event"
+TERM = ["component", "label"]
+# Combinations of terms with less than this share of the largest variance are taken to have none.
+NEGLIGIBLE = 1e-10
 
 
-def fixed_holidays(first: int, last: int) -> list[tuple[dt.date, str]]:
-    """The holidays with a fixed date in the years ``first`` to ``last``.
+@dataclass(frozen=True)
+class SeasonalModel:
+    """Fitted ``effects`` (component, label, effect) and the standard deviation of what they leave."""
 
-    Those of the lunar calendar (Tet, Hung Kings) move; add them as needed.
-    """
-    return [(dt.date(y, m, d), name) for y in range(first, last + 1) for m, d, name in FIXED_HOLIDAYS]
+    effects: DataFrame
+    residual_sd: float | None
+    origin: dt.date
 
 
-def event_days(events: DataFrame, first: dt.date, last: dt.date) -> list[tuple[dt.date, str]]:
-    """Each day from ``first`` to ``last`` of the entries of an event calendar.
+def event_days(events: DataFrame) -> DataFrame:
+    """(date, event) of every day that an event calendar covers.
 
-    An entry without a last day covers its first day only.  Names are trimmed.
+    Entries of one name, whatever its case and outer spaces, are one event.
+    An entry without a last day covers its first day only.
     """
-    begins = F.greatest("FirstDay", F.lit(first))
-    ends = F.least(F.greatest("FirstDay", "LastDay"), F.lit(last))
-    inside = events.select(F.trim("Name").alias("name"), begins.alias("begins"), ends.alias("ends")).where("begins <= ends")
-    days = inside.select(F.explode(F.sequence("begins", "ends")).alias("date"), "name").distinct()
-    return [(r["date"], r["name"]) for r in days.orderBy("date", "name").collect()]
-
-
-def _middle(values: Column) -> Column:
-    """Median of an array of numbers (the mean of the middle two)."""
-    return F.aggregate(
-        F.slice(F.array_sort(values), F.floor((F.size(values) + 1) / 2).cast("int"), F.when(F.size(values) % 2 == 1, 1).otherwise(2)),
-        F.lit(0.0),
-        lambda total, x: total + x,
-        lambda total: total / F.when(F.size(values) % 2 == 1, 1).otherwise(2),
+    days = F.explode(F.sequence("FirstDay", F.greatest("FirstDay", "LastDay"))).alias("date")
+    return events.select(days, F.lower(F.trim("Name")).alias("event")).distinct()
+
+
+def day_terms(days: DataFrame, events: DataFrame, origin: dt.date) -> DataFrame:
+    """The terms of each of ``days`` (date) as (date, component, label, value)."""
+    term = lambda component, label, value: F.struct(F.lit(component).alias("component"), label.alias("label"), value.cast("double").alias("value"))
+    own = F.array(
+        term(TREND, F.lit("level"), F.lit(1)),
+        term(TREND, F.lit("slope"), F.date_diff("date", F.lit(origin))),
+        term(WEEKDAY, F.date_format("date", "EEEE"), F.lit(1)),
+        term(MONTH, F.date_format("date", "MMMM"), F.lit(1)),
     )
+    happened = days.select("date").join(events, "date").select("date", F.lit(EVENT).alias("component"), F.col("event").alias("label"), F.lit(1.0).alias("value"))
+    return days.select("date", F.inline(own)).unionByName(happened)
 
 
-def seasonal_factors(
-    filled: DataFrame,
-    calendar: Sequence[tuple[dt.date, str]],
-    k_sigma: float = 3.0,
-    least: float = 0.05,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Seasonal components of each series: one row per factor.
-
-    ``calendar`` lists dated holidays and known events; a day with several
-    gets all their names.  Its days count in the factor of a weekday only
-    where that weekday has no others.  Columns: ``*by,
-    component, label, date, factor, days``; ``component`` is ``trend``,
-    ``weekday``, ``holiday`` or ``event``.
+def solved(terms: list[tuple[str, str]], products: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Least-squares effects of ``terms`` from the sums of their products.
+
+    Weekday effects sum to 0, as do month effects.  Events that the data cannot
+    tell apart get the smallest effects that fit equally well.
     """
-    whole = Window.partitionBy(*by)
-    around = whole.orderBy("date").rowsBetween(-3, 3)
-    named = filled.sparkSession.createDataFrame(list(calendar), "date date, holiday string").groupBy("date")
-    named = named.agg(F.array_join(F.array_sort(F.collect_set("holiday")), ", ").alias("holiday"))
-    days = filled.select(*by, "date", F.col(N).cast("double").alias("y"), F.dayofweek("date").alias("dow"), F.date_format("date", "EEEE").alias("name"))
-    days = days.join(F.broadcast(named), "date", "left")
-    week = F.collect_list("y").over(around)
-    days = days.withColumns({"full": F.size(week) == 7, "level": _middle(week)}).where(F.col("level") > 0)
-
-    every = F.col("y") / F.col("level")
-    plain = F.when(F.col("holiday").isNull(), every)
-    weekday = days.groupBy(*by, "dow", "name").agg(
-        F.coalesce(F.median(plain), F.median(every)).alias("raw"),
-        F.coalesce(F.nullif(F.count(plain), F.lit(0)), F.count(every)).alias("days"),
-    )
-    weekday = weekday.withColumn("weekday", F.col("raw") / F.avg("raw").over(whole))
-    days = days.join(weekday.select(*by, "dow", "weekday"), [*by, "dow"]).where(F.col("weekday") > 0)
-    days = days.withColumn("flat", F.col("y") / F.col("weekday"))
-    days = days.withColumn("trend", _middle(F.collect_list("flat").over(around))).where(F.col("trend") > 0)
-    days = days.withColumn("factor", F.col("flat") / F.col("trend"))
-    away = F.abs(F.col("factor") - 1.0)
-    # 1.4826 times the median distance estimates a standard deviation.
-    days = days.withColumn("bound", F.greatest(F.lit(least), F.lit(k_sigma * 1.4826) * F.median(away).over(whole)))
-
-    no_date, one = F.lit(None).cast("date"), F.lit(1).cast("bigint")
-    full = F.when(F.col("full"), F.col("trend"))
-    drift = days.groupBy(*by).agg((F.regr_slope(full, F.unix_date("date").cast("double")) / F.avg(full)).alias("factor"), F.count(full).alias("days"))
-    row = lambda df, component, label, date, factor, n: df.select(
-        *by, F.lit(component).alias("component"), label.alias("label"), date.alias("date"), F.col(factor).alias("factor"), n.alias("days")
-    )
-    return (
-        row(drift, "trend", F.lit("daily_drift"), no_date, "factor", F.col("days"))
-        .unionByName(row(weekday, "weekday", F.col("name"), no_date, "weekday", F.col("days")))
-        .unionByName(row(days.where("holiday is not null"), "holiday", F.col("holiday"), F.col("date"), "factor", one))
-        .unionByName(row(days.where("holiday is null").where(away > F.col("bound")), "event", F.col("name"), F.col("date"), "factor", one))
-    )
+    size = np.sqrt(np.maximum(np.diag(products), 1.0))
+    scaled, aims = products / np.outer(size, size), targets / size
+    for component in (WEEKDAY, MONTH):
+        # The level can take up any common part of these effects, so asking for a sum of 0 costs no fit.
+        ours = np.array([c == component for c, _ in terms]) / size
+        scaled = scaled + np.outer(ours, ours) / max(ours @ ours, 1e-300)
+    event = np.array([c == EVENT for c, _ in terms], bool)
+    inverse = np.linalg.pinv(scaled[~event][:, ~event], rcond=NEGLIGIBLE, hermitian=True)
+    shared = scaled[event][:, ~event]
+    # Events are fitted to what the other terms leave, in their own units so that "smallest" means their effects.
+    units = size[event]
+    left = (scaled[event][:, event] - shared @ inverse @ shared.T) * np.outer(units, units)
+    effects = np.zeros(len(terms))
+    if event.any():
+        effects[event] = np.linalg.pinv(left, rcond=NEGLIGIBLE, hermitian=True) @ ((aims[event] - shared @ inverse @ aims[~event]) * units)
+    effects[~event] = inverse @ (aims[~event] - shared.T @ (effects[event] * units)) / size[~event]
+    return effects
+
+
+def fit_seasonality(series: DataFrame, events: DataFrame, origin: dt.date) -> SeasonalModel:
+    """Fit ``series`` (date, drm_keys_needed) with the days of :func:`event_days`.
+
+    The slope counts days from ``origin``.
+    """
+    spark = series.sparkSession
+    terms = day_terms(series, events, origin)
+    other = terms.select("date", *(F.col(c).alias(f"other_{c}") for c in (*TERM, "value")))
+    pairs = terms.join(other, "date").groupBy(*TERM, "other_component", "other_label")
+    products = pairs.agg(F.sum(F.col("value") * F.col("other_value")).alias("total")).collect()  # one row per pair of terms
+    targets = terms.join(series, "date").groupBy(*TERM).agg(F.sum(F.col("value") * F.col(N)).alias("total")).collect()
+
+    names = sorted((r.component, r.label) for r in targets)
+    at = {name: i for i, name in enumerate(names)}
+    matrix, aims = np.zeros((len(names), len(names))), np.zeros(len(names))
+    for r in products:
+        matrix[at[r.component, r.label], at[r.other_component, r.other_label]] = r.total
+    for r in targets:
+        aims[at[r.component, r.label]] = r.total
+    rows = [(*name, float(effect)) for name, effect in zip(names, solved(names, matrix, aims))]
+    effects = spark.createDataFrame(rows, "component string, label string, effect double")
+    fitted = expected_demand(series, events, SeasonalModel(effects, None, origin)).join(series, "date")
+    deviation = fitted.agg(F.stddev_samp(F.col(N) - F.col("expected_keys"))).first()[0]
+    return SeasonalModel(effects, deviation, origin)
+
+
+def expected_demand(days: DataFrame, events: DataFrame, model: SeasonalModel) -> DataFrame:
+    """date, expected_keys, weekday_effect, month_effect and event_effect of ``days`` (date).
+
+    Events that the fit has not seen have no effect.
+    """
+    known = day_terms(days, events, model.origin).join(F.broadcast(model.effects), TERM, "left")
+    effect = F.coalesce(F.col("effect"), F.lit(0.0)) * F.col("value")
+    of = lambda component: F.sum(F.when(F.col("component") == component, effect).otherwise(0.0)).alias(f"{component}_effect")
+    return known.groupBy("date").agg(F.sum(effect).alias("expected_keys"), of(WEEKDAY), of(MONTH), of(EVENT))

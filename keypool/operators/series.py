@@ -12,6 +12,7 @@ by ``by``.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -150,3 +151,28 @@ def period_comparison(daily: DataFrame, cap: Capacity = DEFAULT_CAPACITY, by: Se
     before, after = cap.period_labels
     period = F.when(F.col("date") < F.lit(cap.cutover), F.lit(before)).otherwise(F.lit(after))
     return daily.groupBy(*by, period.alias("period")).agg(*moment_columns(prefix_days="days"))
+
+
+def monthly_confirmation(
+    filled: DataFrame, start: dt.date, end: dt.date, cap: Capacity = DEFAULT_CAPACITY
+) -> DataFrame:
+    """Each month of a long gap-filled series against a study window inside it.
+
+    ``vs_study_pct`` compares the month's mean with the window's;
+    ``days_over_ceiling`` counts days above the window's buffered ceiling.
+    Columns: month, avg_keys, peak_keys, vs_study_pct, weekend_premium_pct,
+    days_over_ceiling.
+    """
+    studied = F.when(F.col("date").between(F.lit(start), F.lit(end)), F.col(N))
+    whole = Window.partitionBy()
+    mean, sd = F.avg(studied).over(whole), F.stddev_samp(studied).over(whole)
+    days = filled.select("date", N, mean.alias("study_mean"), ((mean + cap.k_sigma * sd) * cap.buffer).alias("ceiling"))
+    on = lambda weekdays: F.avg(F.when(F.dayofweek("date").isin(*weekdays), F.col(N)))
+    percent = lambda value, base: F.try_divide((value - base) * 100, base)
+    return days.groupBy(F.trunc("date", "month").alias("month")).agg(
+        F.avg(N).alias("avg_keys"),
+        F.max(N).alias("peak_keys"),
+        percent(F.avg(N), F.first("study_mean")).alias("vs_study_pct"),
+        percent(on(cap.weekend_days), on(cap.baseline_days)).alias("weekend_premium_pct"),
+        F.count_if(F.col(N) > F.col("ceiling")).alias("days_over_ceiling"),
+    )

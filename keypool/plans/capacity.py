@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keypool.config import DEFAULT_CAPACITY, DEFAULT_RULES, Capacity, DemandRules
+from keypool.functions.dates import calendar_columns
 from keypool.operators import capacity as C
 from keypool.operators import concurrency, devices
 from keypool.operators import series as S
-from keypool.operators.demand import gap_filled, listed_customers, locked_titles
+from keypool.operators.demand import gap_filled, listed_customers, locked_titles, title_savings
+from keypool.operators.outliers import outlier_flags, outlier_report
 from keypool.plans.demand import daily_series, saved_series
 from keypool.session import run_dir
 from keypool.sources.tables import Inputs, read_inputs, read_table, save_table
@@ -28,10 +30,18 @@ JOBS = (
     "concurrent_key_demand",
     "concurrency_capacity_report",
     "idle_key_devices",
+    "key_reclaim_plan",
+    "unlock_savings",
+    "full_year_confirmation",
 )
 
 FEED_TABLE = "daily_dashboard_feed"
 
+# Period that the session logs cover.
+SESSIONS_START, SESSIONS_END = dt.date(2019, 1, 1), dt.date(2020, 12, 31)
+# Days without use after which a device could lose its key.
+IDLE_LIMITS = (0, 7, 30, 90, 365)
+
 # First day and keys held of each stage of the proposed drawdown.
 DRAWDOWN_PLAN = (
     (dt.date(2020, 4, 3), 334_000),
@@ -126,6 +136,24 @@ def daily_dashboard_feed(
     return save_table(feed, FEED_TABLE, run_dir(spark, f"tables/{FEED_TABLE}")).orderBy("date")
 
 
+def session_uses(spark: SparkSession, folder: str, rules: DemandRules) -> DataFrame:
+    """Every play and key session in ``folder`` that needs a key."""
+    names = ("play_sessions", "key_sessions", "title_catalog", "service_subscriptions")
+    return devices.key_uses(*(read_table(spark, folder, name) for name in names), rules)
+
+
+def concurrent_key_demand(
+    spark: SparkSession, folder: str, *, start: dt.date = SESSIONS_START, end: dt.date = SESSIONS_END, rules: DemandRules = DEFAULT_RULES
+) -> DataFrame:
+    """Per day: the most devices that held a key at the same moment, and when.
+
+    This is what a shared pool must cover.  Uses come from the session logs,
+    which record when a key was taken and when it came back.  Columns: date,
+    peak_keys, peak_time.
+    """
+    return devices.peak_keys(session_uses(spark, folder, rules), start, end).orderBy("date")
+
+
 def key_peaks(inputs: Inputs, rules: DemandRules, hold_minutes: int) -> DataFrame:
     """Daily peaks over the plays and requests that need a key."""
     locked = locked_titles(inputs.catalog, rules)
@@ -135,20 +163,6 @@ def key_peaks(inputs: Inputs, rules: DemandRules, hold_minutes: int) -> DataFram
     return concurrency.peak_concurrency(views, asked, rules, hold_minutes)
 
 
-def concurrent_key_demand(
-    spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, hold_minutes: int = 120
-) -> DataFrame:
-    """Per day: the peak number of keys held at once, and when.
-
-    A key is held for ``hold_minutes`` (two hours by default) from each play
-    start or timed key request, in five-minute slots.  Columns: date,
-    peak_concurrent_keys, peak_at, customers_starting, upper_bound (with the
-    devices whose requests carry no clock time).
-    """
-    peaks = key_peaks(read_inputs(spark, folder), rules, hold_minutes)
-    return peaks.orderBy("date")
-
-
 def concurrency_capacity_report(
     spark: SparkSession,
     folder: str,
@@ -172,18 +186,66 @@ def concurrency_capacity_report(
 
 
 def idle_key_devices(
+    spark: SparkSession, folder: str, *, start: dt.date = SESSIONS_START, end: dt.date = SESSIONS_END, rules: DemandRules = DEFAULT_RULES
+) -> DataFrame:
+    """Every device that used a key in the period, with its days idle since.
+
+    Devices idle for long are the keys a drawdown can take back first.
+    Columns: device, first_day, last_day, active_days, customers, idle_days.
+    """
+    return devices.idle_devices(devices.device_days(session_uses(spark, folder, rules), start, end), end)
+
+
+def key_reclaim_plan(
     spark: SparkSession,
     folder: str,
     *,
-    start: dt.date = dt.date(2019, 1, 1),
-    end: dt.date = dt.date(2020, 12, 31),
+    limits: Sequence[int] = IDLE_LIMITS,
+    start: dt.date = SESSIONS_START,
+    end: dt.date = SESSIONS_END,
     rules: DemandRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Every device that used a key in the period, with its days idle since.
+    """Keys to hold, and keys issued anew, if devices idle for too long lose theirs.
 
-    Devices idle for long are the keys a drawdown can take back first.
-    Columns: device, first_day, last_day, active_days, customers, idle_days.
+    One row per limit in days.  A short limit needs fewer keys and issues them
+    more often.  Columns: idle_limit_days, peak_keys, peak_date, avg_keys,
+    issues, reissues.
     """
-    names = ("play_sessions", "key_sessions", "title_catalog", "service_subscriptions")
-    tables = [read_table(spark, folder, name) for name in names]
-    return devices.idle_devices(devices.device_days(*tables, start, end, rules), end)
+    days = devices.device_days(session_uses(spark, folder, rules), start, end)
+    return devices.reclaim_plan(days, limits, start, end).orderBy("idle_limit_days")
+
+
+def unlock_savings(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:
+    """For each locked title, the daily keys that are needed for it alone.
+
+    Unlocking the title would save exactly those.  Columns: title_id, toptitle,
+    customer_days (days on which a customer played it), keys_saved.
+    """
+    inputs = read_inputs(spark, folder)
+    return title_savings(inputs.catalog, inputs.subscriptions, inputs.requests, inputs.views_a, inputs.views_b, rules)
+
+
+def full_year_confirmation(
+    spark: SparkSession,
+    folder: str,
+    *,
+    start: dt.date = SESSIONS_START,
+    end: dt.date = SESSIONS_END,
+    rules: DemandRules = DEFAULT_RULES,
+    cap: Capacity = DEFAULT_CAPACITY,
+) -> DataFrame:
+    """Whether the study window's ceiling and its high demand hold over whole years.
+
+    The series counts, for every date, the customers who began to use a key in
+    the session logs; the study window is that of ``rules``.  The series is
+    saved as the table ``daily_key_customers``, and its outlier days by both
+    methods as ``full_year_outliers``.
+
+    Columns: month, avg_keys, peak_keys, vs_study_pct, weekend_premium_pct,
+    days_over_ceiling.
+    """
+    daily = devices.daily_key_customers(session_uses(spark, folder, rules), start, end)
+    series = save_table(daily, "daily_key_customers", run_dir(spark, "tables/daily_key_customers"))
+    flags = outlier_flags(series.select("*", *calendar_columns("date")), cap)
+    save_table(outlier_report(flags), "full_year_outliers", run_dir(spark, "tables/full_year_outliers"))
+    return S.monthly_confirmation(series, rules.start, rules.end, cap).orderBy("month")

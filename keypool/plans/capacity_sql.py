@@ -1,6 +1,6 @@
 """Independent SQL (DuckDB dialect) for the capacity jobs."""
 
-from keypool.plans.demand_sql import LISTED, SOURCES
+from keypool.plans.demand_sql import IN_WINDOW, LISTED, SOURCES
 from keypool.plans.outliers_sql import FLAGGED, TOTAL_FENCES
 from keypool.plans.statistics_sql import rnd
 
@@ -56,20 +56,91 @@ SELECT stage, keys_held, first_day, last_day,
 FROM stages JOIN filled ON date BETWEEN first_day AND last_day
 GROUP BY stage, keys_held, first_day, last_day, next_held"""
 
-IDLE_KEY_DEVICES = f"""WITH used AS (
-  SELECT CustomerID, Mac, StartTime FROM play_sessions
+KEY_USES = f"""used AS (
+  SELECT CustomerID, Mac, StartTime, EndTime FROM play_sessions
   WHERE MovieID IN (SELECT id FROM title_catalog WHERE isDRM = 1)
   UNION ALL
-  SELECT CustomerID, Mac, StartTime FROM key_sessions
+  SELECT CustomerID, Mac, StartTime, EndTime FROM key_sessions
   WHERE CustomerID <> 0 AND CustomerID IN (SELECT CustomerID FROM service_subscriptions WHERE ServiceID IN {LISTED})
 ),
 named AS (
-  SELECT UPPER(regexp_replace(Mac, '[\\s:.\\-]', '', 'g')) AS device, CAST(StartTime AT TIME ZONE 'UTC' AS DATE) AS day, CustomerID
+  SELECT UPPER(regexp_replace(Mac, '[\\s:.\\-]', '', 'g')) AS device, CAST(StartTime AT TIME ZONE 'UTC' AS DATE) AS day,
+         CustomerID, epoch_us(StartTime) AS began, epoch_us(greatest(StartTime, coalesce(EndTime, StartTime))) AS ended
   FROM used
-)
+),
+devices AS (
+  SELECT * FROM named WHERE regexp_full_match(device, '[0-9A-F]{{12}}') AND device <> '000000000000'
+)"""
+
+IDLE_KEY_DEVICES = f"""WITH {KEY_USES}
 SELECT device, MIN(day) AS first_day, MAX(day) AS last_day, COUNT(DISTINCT day) AS active_days,
        COUNT(DISTINCT CustomerID) AS customers, DATE '2020-12-31' - MAX(day) AS idle_days
-FROM named
-WHERE regexp_full_match(device, '[0-9A-F]{{12}}') AND device <> '000000000000'
-  AND day BETWEEN DATE '2019-01-01' AND DATE '2020-12-31'
+FROM devices WHERE day BETWEEN DATE '2019-01-01' AND DATE '2020-12-31'
 GROUP BY device"""
+
+# Overlapping uses of a device are merged over its whole history, and keys held are carried over midnight.
+CONCURRENT_KEY_DEMAND = f"""WITH {KEY_USES},
+dates AS (SELECT CAST(d AS DATE) AS date, epoch_us(d) AS midnight FROM generate_series(TIMESTAMP '2019-01-01', TIMESTAMP '2020-12-31', INTERVAL 1 DAY) AS days(d)),
+opened AS (
+  SELECT *, began > MAX(ended) OVER (PARTITION BY device ORDER BY began, ended ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS apart FROM devices
+),
+numbered AS (
+  SELECT *, SUM(CASE WHEN coalesce(apart, TRUE) THEN 1 ELSE 0 END) OVER (PARTITION BY device ORDER BY began, ended ROWS UNBOUNDED PRECEDING) AS hold FROM opened
+),
+holds AS (SELECT device, MIN(began) AS began, MAX(ended) AS ended FROM numbered GROUP BY device, hold),
+changes AS (
+  SELECT began AS moment, 1 AS change FROM holds UNION ALL SELECT ended + 1, -1 FROM holds UNION ALL SELECT midnight, 0 FROM dates
+),
+moments AS (SELECT moment, SUM(change) AS change FROM changes GROUP BY moment),
+running AS (SELECT moment, SUM(change) OVER (ORDER BY moment) AS keys FROM moments),
+daily AS (
+  SELECT CAST(make_timestamp(moment) AS DATE) AS date, MAX(keys) AS peak_keys, arg_min(moment, (-keys, moment)) AS peak FROM running GROUP BY 1
+)
+SELECT date, CAST(peak_keys AS BIGINT) AS peak_keys, CASE WHEN peak_keys > 0 THEN make_timestamp(peak) END AS peak_time
+FROM dates JOIN daily USING (date) ORDER BY date"""
+
+KEY_RECLAIM_PLAN = f"""WITH {KEY_USES},
+active AS (SELECT DISTINCT device, day FROM devices WHERE day BETWEEN DATE '2019-01-01' AND DATE '2020-12-31'),
+spaced AS (SELECT *, day - LAG(day) OVER (PARTITION BY device ORDER BY day) AS since FROM active),
+limits AS (SELECT unnest([0, 7, 30, 90, 365])::INT AS idle_limit_days),
+issued AS (
+  SELECT idle_limit_days, COUNT(*) FILTER (WHERE device IS NOT NULL AND (since IS NULL OR since > idle_limit_days)) AS issues,
+         COUNT(*) FILTER (WHERE since > idle_limit_days) AS reissues
+  FROM limits LEFT JOIN spaced ON TRUE GROUP BY 1
+),
+dates AS (SELECT CAST(d AS DATE) AS date FROM generate_series(TIMESTAMP '2019-01-01', TIMESTAMP '2020-12-31', INTERVAL 1 DAY) AS days(d)),
+held AS (
+  SELECT idle_limit_days, date, COUNT(DISTINCT device) AS keys
+  FROM limits CROSS JOIN dates LEFT JOIN active ON date BETWEEN day AND day + idle_limit_days GROUP BY 1, 2
+)
+SELECT idle_limit_days, MAX(keys) AS peak_keys, CASE WHEN MAX(keys) > 0 THEN arg_min(date, (-keys, date)) END AS peak_date,
+       AVG(keys) AS avg_keys, ANY_VALUE(issues) AS issues, ANY_VALUE(reissues) AS reissues
+FROM held JOIN issued USING (idle_limit_days) GROUP BY idle_limit_days ORDER BY idle_limit_days"""
+
+UNLOCK_SAVINGS = f"""WITH {SOURCES},
+played AS (
+  SELECT DISTINCT CustomerID, MovieID, CAST(Date AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM (SELECT CustomerID, MovieID, Date FROM view_log_a UNION ALL SELECT CustomerID, MovieID, Date FROM view_log_b)
+  WHERE CustomerID IS NOT NULL AND MovieID IN (SELECT id FROM locked) AND CAST(Date AT TIME ZONE 'UTC' AS DATE) {IN_WINDOW}
+)
+SELECT t.id AS title_id, t.toptitle, COUNT(*) AS customer_days,
+       COUNT(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM played o WHERE o.CustomerID = p.CustomerID AND o.day = p.day AND o.MovieID <> p.MovieID)
+                          AND NOT EXISTS (SELECT 1 FROM validated v WHERE v.CustomerID = p.CustomerID AND v.view_date = p.day)) AS keys_saved
+FROM played p JOIN title_catalog t ON t.id = p.MovieID
+GROUP BY t.id, t.toptitle"""
+
+FULL_YEAR_CONFIRMATION = f"""WITH {KEY_USES},
+series AS (
+  SELECT CAST(d AS DATE) AS date, COUNT(DISTINCT CustomerID) AS n
+  FROM generate_series(TIMESTAMP '2019-01-01', TIMESTAMP '2020-12-31', INTERVAL 1 DAY) AS days(d) LEFT JOIN named ON day = CAST(d AS DATE)
+  GROUP BY 1
+),
+study AS (SELECT AVG(n) AS m, (AVG(n) + 2 * STDDEV_SAMP(n)) * 1.2 AS c FROM series WHERE date {IN_WINDOW}),
+months AS (
+  SELECT date_trunc('month', date)::DATE AS month, AVG(n) AS avg_keys, MAX(n) AS peak_keys, COUNT(*) FILTER (WHERE n > c) AS over,
+         ANY_VALUE(m) AS m, AVG(n) FILTER (WHERE isodow(date) IN (6, 7)) AS w, AVG(n) FILTER (WHERE isodow(date) <= 4) AS b
+  FROM series, study GROUP BY 1
+)
+SELECT month, avg_keys, peak_keys, (avg_keys - m) * 100 / NULLIF(m, 0) AS vs_study_pct, (w - b) * 100 / NULLIF(b, 0) AS weekend_premium_pct,
+       over AS days_over_ceiling
+FROM months ORDER BY month"""

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keypool.config import DEFAULT_RULES, DemandRules
-from keypool.operators import arima
+from keypool.config import DEFAULT_CAPACITY, DEFAULT_RULES, Capacity, DemandRules
+from keypool.functions.dates import window_days
+from keypool.operators import arima, devices
 from keypool.operators import demand as D
 from keypool.operators import forecast as FC
 from keypool.operators import seasonality
+from keypool.plans.capacity import SESSIONS_END, SESSIONS_START, session_uses
 from keypool.plans.demand import daily_series, sources_of
-from keypool.session import shared_dir
-from keypool.sources.tables import read_inputs, read_table
+from keypool.session import run_dir, shared_dir
+from keypool.sources.tables import read_inputs, read_table, save_table
 
 # Jobs of this module, for the command-line runner.
 JOBS = (
@@ -67,40 +68,36 @@ def arima_demand_forecast(spark: SparkSession, folder: str, *, rules: DemandRule
     return arima.forecast_seasonal_ar1_ml(filled).orderBy("step")
 
 
-def known_days(spark: SparkSession, folder: str, rules: DemandRules) -> list[tuple[dt.date, str]]:
-    """Public holidays with a fixed date, and the days of ``event_calendar`` where ``folder`` has that table."""
-    holidays = seasonality.fixed_holidays(rules.start.year, rules.end.year)
-    try:
-        events = read_table(spark, folder, "event_calendar")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return holidays
-    return holidays + seasonality.event_days(events, rules.start, rules.end)
-
-
 def seasonality_budget_model(
     spark: SparkSession,
     folder: str,
     *,
+    start: dt.date = SESSIONS_START,
+    end: dt.date = SESSIONS_END,
+    last_budget_day: dt.date = dt.date(2021, 12, 31),
     rules: DemandRules = DEFAULT_RULES,
-    calendar: Sequence[tuple[dt.date, str]] | None = None,
+    cap: Capacity = DEFAULT_CAPACITY,
 ) -> DataFrame:
-    """Weekday, holiday and event factors and the trend drift of daily demand.
+    """Daily keys to budget for after ``end``, from weekly, yearly and event seasonality.
 
-    ``calendar`` lists dated holidays and known events such as tournaments; by
-    default the public holidays with a fixed date in the window's years and
-    the entries of the folder's ``event_calendar``, if it has one.
+    The model is fitted to the customers per day who began to use a key in the
+    session logs, with the days of ``event_calendar``.  The effect of every
+    weekday, month and event is saved as the table ``seasonal_effects``.
+    ``safe_keys`` adds the usual margin to what is expected.
 
-    Columns: component, label, date, factor, days (see
-    :func:`keypool.operators.seasonality.seasonal_factors`).
+    Columns: date, expected_keys, weekday_effect, month_effect, event_effect,
+    safe_keys.
     """
-    filled = D.gap_filled(daily_series(read_inputs(spark, folder), rules), rules)
-    # The four components read the series four times: checkpoint it once to
-    # the shared folder (which also cuts the lineage back to the raw logs).
     shared_dir(spark)
-    known = known_days(spark, folder, rules) if calendar is None else calendar
-    return seasonality.seasonal_factors(filled.checkpoint(), known)
+    # The fit reads the series three times.
+    series = devices.daily_key_customers(session_uses(spark, folder, rules), start, end).checkpoint()
+    events = seasonality.event_days(read_table(spark, folder, "event_calendar"))
+    model = seasonality.fit_seasonality(series, events, start)
+    save_table(model.effects, "seasonal_effects", run_dir(spark, "tables/seasonal_effects"))
+    days = window_days(spark, end + dt.timedelta(days=1), last_budget_day)
+    expected = seasonality.expected_demand(days, events, model)
+    safe = (F.col("expected_keys") + F.lit(cap.k_sigma) * F.lit(model.residual_sd)) * F.lit(cap.buffer)
+    return expected.withColumn("safe_keys", safe).orderBy("date")
 
 
 def forecast_backtest(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES) -> DataFrame:

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keypool.config import DEFAULT_CAPACITY, DEFAULT_RULES, Capacity, DemandRules
 from keypool.operators import series as S
+from keypool.operators.demand import gap_filled
+from keypool.operators.shifts import shift_periods
 from keypool.plans.demand import daily_series, saved_series
-from keypool.session import run_dir
+from keypool.session import run_dir, shared_dir
 from keypool.sources.tables import read_inputs, save_table
 
 # Jobs of this module, for the command-line runner.
@@ -29,6 +31,7 @@ JOBS = (
     "weekly_summary",
     "rolling_average",
     "period_comparison",
+    "demand_shift_periods",
 )
 
 
@@ -158,3 +161,15 @@ def period_comparison(
     Columns: period, days, avg_keys, std_dev, min_keys, max_keys.
     """
     return S.period_comparison(series_of(spark, folder, rules), cap)
+
+
+def demand_shift_periods(spark: SparkSession, folder: str, *, rules: DemandRules = DEFAULT_RULES, least: int = 7) -> DataFrame:
+    """Periods of steady demand, split where its level shifted.
+
+    Finds dates such as the end of a lockdown from the demand itself; the
+    weekly cycle is not taken for a shift.  ``least`` is the shortest period in
+    days.  Columns: period, first_day, last_day, days, avg_keys, shift_keys.
+    """
+    filled = gap_filled(series_of(spark, folder, rules), rules).select("date", "drm_keys_needed")
+    shared_dir(spark)
+    return shift_periods(filled.checkpoint(), least).orderBy("period")

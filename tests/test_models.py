@@ -250,24 +250,6 @@ def test_arima_leaves_out_series_without_a_likelihood_maximum(spark):
     assert arima.fit_seasonal_ar1_ml(series(spark, short)).count() == 0
 
 
-@pytest.mark.parametrize("start", [dt.date(2020, 4, 3), dt.date(2021, 4, 2)])
-def test_seasonality_gives_known_factors_back(spark, start):
-    from keypool.operators.seasonality import fixed_holidays, seasonal_factors
-
-    weekly = [0.9, 0.95, 0.9, 1.0, 1.15, 1.2, 0.9]  # Monday to Sunday, averaging 1
-    special = {start + dt.timedelta(days=1): 2.0, start + dt.timedelta(days=19): 2.0, dt.date(start.year, 4, 30): 1.5, dt.date(start.year, 5, 1): 1.5}
-    days = [start + dt.timedelta(days=i) for i in range(60)]
-    rows = [(d, round(100_000 * weekly[d.weekday()] * special.get(d, 1.0))) for d in days]
-    daily = spark.createDataFrame(rows, "date date, drm_keys_needed bigint")
-    found = seasonal_factors(daily, fixed_holidays(start.year, start.year)).collect()
-    weekday = {r.label: r.factor for r in found if r.component == "weekday"}
-    assert all(math.isclose(weekday[d.strftime("%A")], weekly[d.weekday()], rel_tol=1e-3) for d in days[:7])
-    dated = {r.date: (r.component, round(r.factor, 2)) for r in found if r.date}
-    kinds = {d: ("holiday" if d.month == 5 or d.day == 30 else "event", f) for d, f in special.items()}
-    assert dated == kinds
-    assert abs(next(r.factor for r in found if r.component == "trend")) < 1e-4
-
-
 def test_concurrency_counts_keys_not_holders(spark):
     requests = [
         (1, "2020-04-03 10:10:00", "00:1a:2b:3c:4d:5e"),  # the customer also plays: one key
@@ -298,27 +280,3 @@ def test_concurrency_report_also_sizes_for_untimed_requests(spark, tmp_path):
     assert (timed.measure, timed.peak_day_ever, timed.avg_daily_demand) == ("peak_concurrent_keys", 1, 1)
     assert (bound.measure, bound.peak_day_ever, bound.avg_daily_demand) == ("upper_bound", 3, 2)
     assert bound.recommended_ceiling > timed.recommended_ceiling
-
-
-def test_seasonality_knows_every_day_of_the_event_calendar(spark, tmp_path):
-    from keypool.operators.seasonality import seasonal_factors
-    from keypool.plans.forecasting import known_days
-
-    rules = DemandRules(start=dt.date(2020, 4, 3), end=dt.date(2020, 4, 16))
-    fixed = known_days(spark, str(tmp_path), rules)
-    assert (dt.date(2020, 4, 30), "Reunification Day") in fixed
-    # Made-up entries: one that began before the window, one inside it, one of a single day, one outside.
-    events = [(1, "Order", "shock", "2020-04-01", "2020-04-12"), (2, " Fair ", None, "2020-04-10", "2020-04-11"), (3, "Cup", "tournament", "2020-04-14", None), (4, "Late", None, "2020-05-01", None)]
-    table = spark.createDataFrame(events, "EventID long, Name string, Kind string, FirstDay string, LastDay string")
-    table = table.withColumns({c: table[c].cast("date") for c in ("FirstDay", "LastDay")})
-    table.write.parquet(f"{tmp_path}/event_calendar.parquet")
-    known = known_days(spark, str(tmp_path), rules)
-    april = lambda day: dt.date(2020, 4, day)
-    expected = {(april(d), "Order") for d in range(3, 13)} | {(april(10), "Fair"), (april(11), "Fair"), (april(14), "Cup")}
-    assert set(known) - set(fixed) == expected
-
-    daily = spark.createDataFrame([(april(d), 100) for d in range(3, 17)], "date date, drm_keys_needed bigint")
-    found = seasonal_factors(daily, known).collect()
-    labels = {r.date.day: r.label for r in found if r.component == "holiday"}
-    assert labels == {d: "Order" for d in range(3, 13)} | {10: "Fair, Order", 11: "Fair, Order", 14: "Cup"}
-    assert {r.label: r.days for r in found if r.component == "weekday"}["Saturday"] == 2

@@ -67,6 +67,10 @@ CASES = {
     "outlier_days_by_source": (outliers.outlier_days_by_source, outliers_sql.OUTLIER_DAYS_BY_SOURCE),
     "capacity_planning_report": (capacity.capacity_planning_report, capacity_sql.CAPACITY_SUMMARY),
     "idle_key_devices": (capacity.idle_key_devices, capacity_sql.IDLE_KEY_DEVICES),
+    "concurrent_key_demand": (capacity.concurrent_key_demand, capacity_sql.CONCURRENT_KEY_DEMAND),
+    "key_reclaim_plan": (capacity.key_reclaim_plan, capacity_sql.KEY_RECLAIM_PLAN),
+    "unlock_savings": (capacity.unlock_savings, capacity_sql.UNLOCK_SAVINGS),
+    "full_year_confirmation": (capacity.full_year_confirmation, capacity_sql.FULL_YEAR_CONFIRMATION),
     "drawdown_monitor": (capacity.drawdown_monitor, capacity_sql.DRAWDOWN_MONITOR),
     "weekday_adjusted_outliers": (outliers.weekday_adjusted_outliers, outliers_sql.WEEKDAY_ADJUSTED_OUTLIERS),
     "ceiling_coverage": (capacity.ceiling_coverage, capacity_sql.CEILING_COVERAGE),
@@ -93,7 +97,7 @@ ORDERED = {
     "monthly_trend_by_year", "weekly_summary", "rolling_average", "outlier_summary",
     "outlier_detection_report", "daily_dashboard_feed", "demand_forecast", "demand_forecast_by_source",
     "daily_demand_by_package", "demand_by_origin_country", "demand_by_release_decade", "device_identity_audit",
-    "demand_by_content_type",
+    "demand_by_content_type", "concurrent_key_demand", "key_reclaim_plan", "full_year_confirmation",
 }
 
 # Fits and recurrences accumulate rounding differently in the two engines.

@@ -24,6 +24,9 @@ LAZY_JOBS = [
     capacity.ceiling_coverage,
     capacity.concurrent_key_demand,
     capacity.concurrency_capacity_report,
+    capacity.idle_key_devices,
+    capacity.key_reclaim_plan,
+    capacity.unlock_savings,
     demand.daily_demand_by_package,
     demand.demand_by_origin_country,
     demand.demand_by_release_decade,
