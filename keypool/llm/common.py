@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keypool.session import run_dir
 
+BROADCAST_ROWS = 1_000_000  # rows of a few numbers up to which a table is sent to every executor
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -45,6 +46,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def for_join(rows: DataFrame, name: str) -> DataFrame:
+    """``rows``, a few numbers each, saved and ready to be joined with whole texts.
+
+    Up to ``BROADCAST_ROWS`` rows go to every executor, so that the texts stay
+    where they are; more are joined by a shuffle of both sides.
+    """
+    rows = saved(rows, name)
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character unchanged."""
     only_ascii = F.octet_length(text) == F.char_length(text)
@@ -59,8 +70,13 @@ def fresh_name(df: DataFrame, base: str) -> str:
     return base
 
 
-def text_groups(texts: list[str | None], chars: int = 1_000_000) -> Iterator[list[str | None]]:
-    """``texts`` in lists of about ``chars`` characters, or a single longer text."""
+def text_groups(texts: Iterable[str | None] | pa.Array, chars: int = 1_000_000) -> Iterator[list[str | None]]:
+    """``texts`` in lists of about ``chars`` characters, or a single longer text.
+
+    Of an Arrow array only one list at a time is turned into Python strings.
+    """
+    if isinstance(texts, pa.Array):
+        texts = (text.as_py() for text in texts)
     own, size = [], 0
     for text in texts:
         own.append(text)

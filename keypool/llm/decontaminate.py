@@ -13,13 +13,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keypool.llm.common import ascii_lower, read_table
+from keypool.llm.common import BROADCAST_ROWS, ascii_lower, for_join, read_table, saved
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # everything in ASCII but digits and lower-case letters
 WINDOW = 10
 GROUP = 4
 GROUPS = WINDOW - GROUP + 1  # word groups in a window
-BROADCAST_ROWS = 1_000_000  # benchmark hashes up to which they are sent to every executor
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -112,9 +111,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         near = near.union(matching(short_groups(texts, keys, short), same).select(*keys, "start", F.lit(short)))
 
     near = near.groupBy(*keys).agg(F.collect_set(F.struct("start", "size")).alias("places"))
-    near = near.select(F.col("doc_id").alias("near_id"), F.col("text_hash").alias("near_hash"), "places")
+    near = saved(near.select(F.col("doc_id").alias("near_id"), F.col("text_hash").alias("near_hash"), "places"), "suspected-places")
     same_text = F.col("doc_id").eqNullSafe(F.col("near_id")) & (F.col("text_hash") == F.col("near_hash"))
-    exact = keyed.join(near, same_text).select(*keys, F.explode(windows_at(F.col("text"), F.col("places"))).alias("at"))
+    # Only texts under suspicion are dealt out for the exact comparison.
+    suspects = keyed.join(for_join(near.select("near_hash").distinct(), "suspects"), F.col("text_hash") == F.col("near_hash"), "left_semi")
+    exact = suspects.join(near, same_text).select(*keys, F.explode(windows_at(F.col("text"), F.col("places"))).alias("at"))
     exact = exact.select(*keys, "at.*").distinct()
     hits = exact.join(item_windows, ["size", "window"])
     covered = F.collect_set(F.sequence(F.col("start"), F.col("start") + F.col("size") - 1))

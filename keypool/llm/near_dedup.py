@@ -23,13 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keypool.llm.common import read_table, runs, saved, text_groups
+from keypool.llm.common import for_join, read_table, runs, saved, text_groups
 from keypool.llm.components import connected_components
 from keypool.llm.shingles import mixed, shingle_sets
 
 BANDS, ROWS = 32, 5  # finds a pair of similarity 0.8 with probability 0.999997
+GROUP_CHARS = 500_000  # of the texts that are cut into shingles at once
 SLACK = 0.3  # six standard deviations of the estimate from the kept bits
-BLOCK_BYTES = 16_000_000  # of signatures or sets that one block of a group holds
+BLOCK_BYTES = 8_000_000  # of signatures or sets that one block of a group holds
 RANDOM = np.random.default_rng(23)
 FACTORS = RANDOM.integers(0, 2**31, BANDS * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 OFFSETS = RANDOM.integers(0, 2**32, BANDS * ROWS).astype(np.uint32)
@@ -53,7 +54,7 @@ def sign(docs: DataFrame, size: int) -> DataFrame:
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in text_groups(batch.column(1).to_pylist()):
+            for texts in text_groups(batch.column(1), GROUP_CHARS):
                 sets = shingle_sets(texts, size)
                 full = np.array([len(s) > 0 for s in sets], bool)
                 rows = np.where(full, np.cumsum(full) - 1, -1)
@@ -187,14 +188,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     distinct = usable.groupBy("digest").agg(F.min(F.struct("doc_id", "bits", "bands")).alias("of")).select("digest", "of.*")
     distinct = saved(distinct, "distinct-sets")
     buckets = distinct.select(F.explode("bands").alias("grp"), F.col("doc_id").alias("id"), F.col("bits").alias("payload"))
-    shared = saved(buckets.groupBy("grp").count().where("count > 1").select("grp"), "shared-buckets")
+    shared = for_join(buckets.groupBy("grp").count().where("count > 1").select("grp"), "shared-buckets")
     near = connected_components(links_in_groups(buckets.join(shared, "grp", "left_semi"), LowBits, percent))
 
     @F.arrow_udf("binary")
     def full_set(texts: pa.Array) -> pa.Array:
-        return pa.array([s.tobytes() for part in text_groups(texts.to_pylist()) for s in shingle_sets(part, size)], pa.binary())
+        return pa.array([s.tobytes() for part in text_groups(texts, GROUP_CHARS) for s in shingle_sets(part, size)], pa.binary())
 
-    members = docs.select(F.col("doc_id").alias("node"), "text").join(near, "node")
+    members = docs.select(F.col("doc_id").alias("node"), "text").join(for_join(near, "candidates"), "node")
     members = members.select(F.col("component").alias("grp"), F.col("node").alias("id"), full_set("text").alias("payload"))
     same = usable.join(distinct.select("digest", F.col("doc_id").alias("first")), "digest").where("doc_id != first").select("first", "doc_id")
     # Filtered after saving: before, Spark would move the filter, and with it the sets' making, to all documents.
