@@ -18,35 +18,44 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keypool.llm.common import new_dir, read_table, text_groups, tokenizer_file
-from keypool.llm.pieces import leading_piece_and_rest
+from keypool.llm.pieces import SPACE_RUN, leading_piece_and_rest
 
 ROWS = 256  # sequences in a record batch
+GROUP_CHARS = 8_000_000  # of the texts encoded at once
+TOGETHER = 20_000  # new pieces encoded as one text
+SPACE = "\u0120"  # how byte-level vocabularies write a space
 
 
 class PieceEncoder:
     """Encodes texts with a ``tokenizers`` file, keeping the ids of pieces seen.
 
     A byte-level tokenizer never merges across the space before a word, so a
-    text's ids are those of its space-led pieces joined.  The memory holds at
-    most ``limit`` pieces.
+    text's ids are those of its space-led pieces joined, unless it spells one
+    of the tokenizer's added tokens.  The memory holds about ``limit`` pieces;
+    when it is full the older half stays, as common words come early.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        vocabulary = self.tokenizer.get_vocab()
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
+        self.led_by_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.led_by_space[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
         self.limit = limit
         self.known: dict[str, bytes] = {}
 
@@ -54,17 +63,46 @@ class PieceEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.dtype).tobytes() for x in found]
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces, most of them as running text whose ids are cut before every space."""
+        spaced = [p for p in pieces if " " in p]
+        self.known.update(zip(spaced, self._encode([" " + p for p in spaced])))
+        plain = [p for p in pieces if " " not in p]
+        for at in range(0, len(plain), TOGETHER):
+            part = plain[at : at + TOGETHER]
+            ids = self._encode([" " + " ".join(part)])[0]
+            cuts = np.flatnonzero(self.led_by_space[np.frombuffer(ids, self.dtype)]) * self.dtype.itemsize
+            ends = [*cuts[1:].tolist(), len(ids)]
+            self.known.update(zip(part, (ids[i:j] for i, j in zip(cuts.tolist(), ends)), strict=True))
+
+    def _cut(self, texts: list[str]) -> pa.ListArray:
+        """The pieces of each text, without the spaces between them."""
+        whole = [any(token in text for token in self.added) for text in texts]
+        if not any(whole) and not any(map(SPACE_RUN.search, texts)):
+            return pc.split_pattern(pa.array(texts, pa.string()), " ")
+        cut = [(text, []) if w else leading_piece_and_rest(text) for text, w in zip(texts, whole)]
+        return pa.array([[first, *rest] for first, rest in cut], pa.list_(pa.string()))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed little-endian integers."""
-        cut = [leading_piece_and_rest(t) for t in texts]
-        pieces = set().union(*(rest for _, rest in cut))
-        missing = list(pieces - self.known.keys())
-        if len(self.known) + len(missing) > self.limit:
-            self.known.clear()
-            missing = list(pieces)
-        made = self._encode([first for first, _ in cut] + [" " + p for p in missing])
-        self.known.update(zip(missing, made[len(cut) :]))
-        return [b"".join([first, *map(self.known.__getitem__, rest)]) for first, (_, rest) in zip(made, cut)]
+        cut = self._cut(texts)
+        words = cut.flatten().dictionary_encode()
+        pieces, at = words.dictionary.to_pylist(), words.indices.to_numpy().copy()
+        # A text's first piece has no space before it, so it gets ids of its own.
+        starts = cut.offsets.to_numpy()[:-1]
+        leading = [pieces[i] for i in at[starts]]
+        at[starts] = len(pieces) + np.arange(len(texts))
+        used = np.bincount(at)[: len(pieces)].tolist()
+        if len(self.known) > self.limit:
+            self.known = dict(islice(self.known.items(), self.limit // 2))
+        ids = list(map(self.known.get, pieces))
+        new = [i for i, (found, n) in enumerate(zip(ids, used)) if found is None and n]
+        self._learn([pieces[i] for i in new])
+        for i in new:
+            ids[i] = self.known[pieces[i]]
+        ids += self._encode(leading)
+        ids = pa.LargeListArray.from_arrays(cut.offsets.cast(pa.int64()), pa.array(ids, pa.large_binary()).take(pa.array(at)))
+        return pc.binary_join(ids, pa.scalar(b"", pa.large_binary())).to_pylist()
 
 
 @lru_cache(maxsize=2)
@@ -150,7 +188,7 @@ def write_token_files(
                 sink = store.open_output_stream(draft)
                 writer = SequenceWriter(sink, length, encoder.dtype)
             doc_ids = iter(batch.column(0).to_pylist())
-            for texts in text_groups(batch.column(1).to_pylist()):
+            for texts in text_groups(batch.column(1), GROUP_CHARS):
                 for ids in encoder.encode([t or "" for t in texts]):
                     total += len(ids) // encoder.dtype.itemsize + 1
                     writer.add(next(doc_ids), ids + end)

@@ -17,8 +17,10 @@ TEXTS = [
     None,
     "",
     "  two  spaces \n new line\n\n\tTab 's it's don't <|endoftext|>",
+    "one  <|endoftext|>  two<|endoftext|> three",
     "Größe, naïve café 123,45 … 日本語 🙂🙂  end ",
     "a \u00a0b \u2003 c\x1cd \x85 e\r\n f",
+    "end. end... _end_ can't' 12% x²! e\u0301! .. 's? don't's \u0301. a\u00a0.",
     "same words same words\nsame words",
     "same words same words\nsame words",
     "word " * 30_000,
@@ -38,7 +40,6 @@ def test_token_files_hold_the_library_ids_in_document_order(spark, docs):
 
     path = tokenizer_file("byte_bpe_50k.json")
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     files = token_files.write_token_files(docs, new_dir(spark, "test"), path, length=64)
     rows = sorted(token_files.read_token_files(spark, files).collect(), key=lambda r: r.start)
     start = 0
@@ -90,11 +91,27 @@ def test_cuts_of_long_texts_keep_every_character():
     assert all(p[0] == " " and not p[1].isspace() for p in parts[1:])
 
 
+@pytest.mark.parametrize("blank", ["\n", " ", "\u00a0\t"])
+def test_very_long_white_space(blank):
+    bpe = byte_bpe.encoding(tokenizer_file(byte_bpe.RANKS))
+    for text in ("a{}b", "a.{} b 1", "{}", "x{}", "{}y{}\n z"):
+        text = text.replace("{}", blank * 6_000 + blank * 6_000)
+        assert byte_bpe.part_ids(bpe, text) == bpe.encode_ordinary(text)
+    text = "a" + blank * 1_000_000 + "b"
+    assert bpe.decode(byte_bpe.part_ids(bpe, text)) == text
+
+
 def test_jobs_cover_every_document(spark, root):
     folder = os.path.join(root, "sf0.001")
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
     index = token_files.token_file_index(spark, folder).collect()
     trip = byte_bpe.byte_bpe_round_trip(spark, folder).collect()
     assert {r.doc_id for r in index} == {r.doc_id for r in trip} == set(texts)
-    assert all(r.n_tokens >= 1 and 0 <= r.ids_crc32 < 2**32 for r in index)
-    assert zlib.crc32(b"") == 0
+
+    from tokenizers import Tokenizer
+
+    whole, start = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), 0
+    for row in sorted(index, key=lambda r: r.doc_id):
+        ids = np.array([*whole.encode(texts[row.doc_id] or "", add_special_tokens=False).ids, 0], "<u4")
+        assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes()))
+        start += len(ids)
