@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -18,6 +19,10 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 # The pattern that splits a text before merging, as published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG = 50_000  # characters from which a text is encoded in parts
+# A run of white space too long for the library's pattern matcher, but for a last
+# character that something follows: the pattern takes the run as one match.
+BLANK = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_BLANK = re.compile(rf"(?<!{BLANK}){BLANK}{{10000,}}(?:\Z|(?={BLANK}))")
 
 
 @lru_cache(maxsize=2)
@@ -37,6 +42,15 @@ def token_bytes(path: str) -> pa.Array:
     return pa.array(map(bpe.decode_single_token_bytes, range(bpe.n_vocab)), pa.large_binary())
 
 
+def part_ids(bpe, part: str) -> list[int]:
+    """The ids of a text; very long white space is merged without the pattern."""
+    ids, at = [], 0
+    for blank in LONG_BLANK.finditer(part) if len(part) >= 10_000 else ():
+        ids += bpe.encode_ordinary(part[at : blank.start()]) + bpe._encode_single_piece(blank[0])
+        at = blank.end()
+    return ids + bpe.encode_ordinary(part[at:])
+
+
 def encode(text: Column, ranks: str) -> Column:
     """The token ids of ``text`` (array of int); null gives an empty array.
 
@@ -49,7 +63,7 @@ def encode(text: Column, ranks: str) -> Column:
         bpe, found = encoding(ranks), []
         for text in texts:
             parts = safe_parts(text.as_py() or "", LONG)
-            found.append(np.concatenate([np.array(bpe.encode_ordinary(part), np.int32) for part in parts]))
+            found.append(np.concatenate([np.array(part_ids(bpe, part), np.int32) for part in parts]))
         offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found) if found else [], pa.int32()))
 

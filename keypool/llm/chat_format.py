@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from keypool.llm.common import runs
 
@@ -165,8 +166,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         if row:
             yield close()
 
-    kind = formatted.schema["conv_id"].dataType.simpleString()
-    schema = f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    arrow = pa.schema([("conv_id", pa.int64() if kind == "bigint" else pa.string()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
+    kind = formatted.schema["conv_id"].dataType
+    schema = f"conv_id {kind.simpleString()}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    arrow = pa.schema([("conv_id", to_arrow_type(kind)), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
     ordered = formatted.select("conv_id", "turn", "turn_text", "loss_spans").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "turn_text")
     return ordered.mapInArrow(digest, schema)

@@ -5,8 +5,7 @@ vocabulary.  A word's probability is the sum, over all ways to cut it into
 pieces, of the product of their probabilities; a forward pass computes it
 without listing the ways.  The language with the most probable words wins.
 
-Words are runs of letters, lower-cased, with a space in front; a run longer
-than ``LETTERS`` is scored in parts.
+Words are runs of letters, lower-cased, with a space in front.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -23,48 +23,57 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keypool.llm.common import read_table, tokenizer_file
+from keypool.llm.common import read_table, text_groups, tokenizer_file
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-LETTERS = 16
-WORD = re.compile(r"[^\W\d_]{1,%d}" % LETTERS)
-LONGEST = 8  # bytes of the longest piece used; so a piece fits one integer
+WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 SAMPLE = 300  # documents about, per language, that the probabilities are learned from
 ROUNDS = 4  # of expectation maximisation
 UNSEEN = 0.02  # count added to every piece
+TAUGHT_BYTES = 64  # longest word that the probabilities are learned from
+RESCALE = 16  # bytes after which a word's sums are brought back to about 1
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 @lru_cache(maxsize=1)
 def vocabulary(path: str) -> list[bytes]:
-    """All single bytes and the file's pieces of at most ``LONGEST`` bytes."""
+    """All single bytes and all pieces of a rank file."""
     with open(path, "rb") as lines:
-        pieces = {base64.b64decode(line.split()[0]) for line in lines}
-    return sorted({bytes([b]) for b in range(256)} | {p for p in pieces if len(p) <= LONGEST})
+        return sorted({bytes([b]) for b in range(256)} | {base64.b64decode(line.split()[0]) for line in lines})
 
 
 class Pieces:
-    """Finds the pieces of a vocabulary inside many words at once."""
+    """Finds the pieces of a vocabulary inside many words at once, by 64-bit hashes."""
 
     def __init__(self, pieces: list[bytes]):
         self.size = len(pieces)
-        self.tables = []
-        for length in range(1, LONGEST + 1):
-            own = sorted((int.from_bytes(p, "big"), i) for i, p in enumerate(pieces) if len(p) == length)
-            keys, numbers = np.array([k for k, _ in own], np.uint64), np.array([n for _, n in own], np.int64)
-            self.tables.append((np.append(keys, np.uint64(2**64 - 1)), np.append(numbers, self.size)))
-
-    def at(self, words: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
-        """For words of one length (rows of bytes): (start, stop) to the piece
-        number of each word there, ``size`` standing for no piece."""
-        found, keys = {}, np.zeros(words.shape, np.uint64)
+        self.tables = {}
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        for length in np.unique(lengths).tolist():
+            own = np.flatnonzero(lengths == length)
+            keys = np.zeros(len(own), np.uint64)
+            for column in np.frombuffer(b"".join(pieces[i] for i in own), np.uint8).reshape(-1, length).T:
+                keys = keys * FACTOR + column + np.uint64(1)
+            order = np.argsort(keys)
+            self.tables[length] = keys[order], own[order]
+
+    def ending(self, words: np.ndarray) -> np.ndarray:
+        """For words of one length (rows of bytes) the numbers of their pieces.
+
+        The entry [word, stop, length - 1] is the piece of that length before
+        ``stop``, or ``size`` for no piece.
+        """
         width = words.shape[1]
-        for length, (known, numbers) in enumerate(self.tables[:width], 1):
-            keys = (keys[:, : width - length + 1] << np.uint64(8)) | words[:, length - 1 :]
-            at = np.searchsorted(known, keys)
-            at = np.where(known[at] == keys, at, len(known) - 1)
-            for start in range(width - length + 1):
-                found[start, start + length] = numbers[at[:, start]]
+        longest = min(width, max(self.tables))
+        found = np.full((len(words), width + 1, longest), self.size, np.int32)
+        keys = np.zeros(words.shape, np.uint64)
+        for length in range(1, longest + 1):
+            keys = keys[:, : width - length + 1] * FACTOR + words[:, length - 1 :] + np.uint64(1)
+            if length in self.tables:
+                known, numbers = self.tables[length]
+                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                found[:, length:, length - 1] = np.where(known[at] == keys, numbers[at], self.size)
         return found
 
 
@@ -76,42 +85,57 @@ def by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield at, np.frombuffer(b"".join(words[i] for i in at), np.uint8).reshape(-1, length).astype(np.uint64)
 
 
-def forward(places: dict, width: int, chances: np.ndarray) -> list[np.ndarray]:
-    """Summed probability of all segmentations up to each position.
+def forward(numbers: np.ndarray, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Summed probability of all segmentations up to each position, and its scale.
 
-    ``chances`` has a row per piece (the last, for no piece, is 0) and a
-    column per language.
+    ``numbers`` are those of :meth:`Pieces.ending`; ``chances`` has a row per
+    piece (the last, for no piece, is 0) and a column per language.  A word's
+    probability is its last sum times e to its scale, which is 0 for words of
+    up to ``TAUGHT_BYTES`` bytes.
     """
-    sums = [np.ones((len(places[0, 1]), chances.shape[1]))]
-    for stop in range(1, width + 1):
-        sums.append(sum(sums[start] * chances[places[start, stop]] for start in range(max(0, stop - LONGEST), stop)))
-    return sums
+    words, stops, longest = numbers.shape
+    sums, scale = np.ones((words, stops, chances.shape[1])), np.zeros((words, 1))
+    for stop in range(1, stops):
+        reach = min(stop, longest)
+        before = sums[:, stop - reach : stop][:, ::-1]
+        sums[:, stop] = np.einsum("wpl,wpl->wl", before, chances[numbers[:, stop, :reach]])
+        if stops > TAUGHT_BYTES + 1 and stop % RESCALE == 0:
+            most = np.maximum(sums[:, stop].max(axis=1, keepdims=True), 1e-300)
+            sums[:, max(0, stop + 1 - longest) : stop + 1] /= most[:, None]
+            scale += np.log(most)
+    return sums, scale
 
 
 def learn_pieces(words: list[bytes], counts: np.ndarray, pieces: list[bytes]) -> np.ndarray:
     """Piece probabilities that make ``words`` likely, by expectation maximisation."""
     finder = Pieces(pieces)
-    groups = [(at, rows.shape[1], finder.at(rows)) for at, rows in by_length(words)]
-    chances = np.full((len(pieces) + 1, 1), 1 / len(pieces))
+    groups = [(at, finder.ending(rows)) for at, rows in by_length(words) if rows.shape[1] <= TAUGHT_BYTES]
+    chances = np.full(len(pieces) + 1, 1 / len(pieces))
     chances[-1] = 0
     for _ in range(ROUNDS):
         expected = np.full(len(pieces) + 1, UNSEEN)
-        for at, width, places in groups:
-            before = forward(places, width, chances)
-            after = [np.ones_like(before[0])] * (width + 1)
-            for start in range(width - 1, -1, -1):
-                after[start] = sum(after[stop] * chances[places[start, stop]] for stop in range(start + 1, min(width, start + LONGEST) + 1))
-            share = counts[at, None] / np.maximum(before[width], 1e-300)
-            for (start, stop), numbers in places.items():
-                weight = before[start] * chances[numbers] * after[stop] * share
-                expected += np.bincount(numbers, weight[:, 0], len(expected))
-        chances = (expected / expected[:-1].sum())[:, None]
+        for at, numbers in groups:
+            _, stops, longest = numbers.shape
+            before = forward(numbers, chances[:, None])[0][:, :, 0]
+            after = np.zeros_like(before)
+            after[:, -1] = counts[at] / np.maximum(before[:, -1], 1e-300)
+            for stop in range(stops - 1, 0, -1):
+                reach = min(stop, longest)
+                own = numbers[:, stop, :reach]
+                weight = chances[own] * after[:, stop, None]
+                after[:, stop - reach : stop] += weight[:, ::-1]
+                expected += np.bincount(own.ravel(), (weight * before[:, stop - reach : stop][:, ::-1]).ravel(), len(expected))
+        chances = expected / expected[:-1].sum()
         chances[-1] = 0
-    return chances[:-1, 0]
+    return chances[:-1]
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    words = WORD.findall((text or "").lower())
+    if not words or "".join(words).isalpha():
+        return words
+    # Signs like fractions and Roman numerals match as well, but aren't letters.
+    return ["".join(run) for word in words for letters, run in groupby(word, str.isalpha) if letters]
 
 
 @dataclass
@@ -121,7 +145,7 @@ class LanguageModel:
     languages: list[str]
     pieces: list[bytes]
     chances: np.ndarray
-    limit: int = 400_000  # words whose scores are kept
+    limit: int = 250_000  # words whose scores are kept
     known: dict[str, int] = field(default_factory=dict, repr=False)
 
     def __getstate__(self) -> dict:
@@ -135,11 +159,13 @@ class LanguageModel:
         scores = np.zeros((len(new), len(self.languages)))
         chances = np.vstack([self.chances, np.zeros(len(self.languages))])
         for at, rows in by_length([b" " + w.encode() for w in new]):
-            scores[at] = np.log(np.maximum(forward(self.finder.at(rows), rows.shape[1], chances)[-1], 1e-300))
+            for start in range(0, len(at), 4096):
+                sums, scale = forward(self.finder.ending(rows[start : start + 4096]), chances)
+                scores[at[start : start + 4096]] = np.log(np.maximum(sums[:, -1], 1e-300)) + scale
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.scores = np.vstack([self.scores, scores])
 
-    def predict(self, texts: list[str | None], chars: int = 2_000_000) -> list[tuple[str, float]]:
+    def predict(self, texts: list[str | None], chars: int = 1_000_000) -> list[tuple[str, float]]:
         """Language and its share of the probability, for each text."""
         found, at = [], 0
         while at < len(texts):
@@ -187,7 +213,7 @@ def learn_languages(labelled: DataFrame, vocabulary_file: str, sample: int = SAM
     counts = chosen.select("lang", F.explode(split("text")).alias("word")).groupBy("lang", "word").count()
     learned = counts.groupBy("lang").applyInPandas(learn, "lang string, piece binary, chance double, rest double").toPandas()
     languages = sorted(learned["lang"].unique())
-    pieces = sorted({bytes([b]) for b in range(256)} | set(map(bytes, learned["piece"])))
+    pieces = vocabulary(vocabulary_file)
     number = {p: i for i, p in enumerate(pieces)}
     chances = np.zeros((len(pieces), len(languages)))
     for i, language in enumerate(languages):
@@ -202,7 +228,8 @@ def language(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
-        langs, scores = zip(*model.predict(texts.to_pylist())) if len(texts) else ((), ())
+        found = [x for group in text_groups(texts) for x in model.predict(group)]
+        langs, scores = zip(*found) if found else ((), ())
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     return predict(text)

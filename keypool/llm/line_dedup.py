@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keypool.llm.common import read_table, saved
+from keypool.llm.common import fresh_name, read_table, saved
 
 SPACE = " \t\n\x0b\x0c\r"
 SLICES = 64
@@ -168,9 +168,10 @@ def dedup_lines(docs: DataFrame, min_docs: int = 3, shortest: int = 20) -> DataF
 def drop_shared_lines(docs: DataFrame, min_docs: int = 3, shortest: int = 20) -> DataFrame:
     """``docs`` with the same columns and rows and the text :func:`dedup_lines`
     leaves; a column n_chars is brought up to date."""
-    lines = repeated_lines(docs, min_docs, shortest).select(F.col("doc_id").alias("holder"), F.col("keys").alias("lines to drop"))
-    text = without_lines(F.col("text"), F.col("lines to drop"), shortest)["text"]
-    made = docs.join(lines, F.col("doc_id").eqNullSafe(F.col("holder")), "left").withColumn("text", text)
+    holder, dropped = fresh_name(docs, "holder"), fresh_name(docs, "lines_to_drop")
+    lines = repeated_lines(docs, min_docs, shortest).select(F.col("doc_id").alias(holder), F.col("keys").alias(dropped))
+    text = without_lines(F.col("text"), F.col(dropped), shortest)["text"]
+    made = docs.join(lines, F.col("doc_id").eqNullSafe(F.col(holder)), "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         made = made.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return made.select(docs.columns)

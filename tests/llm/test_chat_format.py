@@ -54,3 +54,12 @@ def test_digests_of_conversations(spark):
 def test_empty_table(spark):
     turns = spark.createDataFrame([], f"conv_id long, turn long, role string, parts {PARTS}")
     assert conversation_digests(format_turns(turns)).count() == 0
+
+
+@pytest.mark.parametrize("kind", ["int", "string"])
+def test_conversation_ids_keep_their_type(spark, kind):
+    # Made-up turns.
+    turns = spark.createDataFrame([(1, 0, "user", "Hi"), (1, 1, "assistant", "Yes"), (2, 0, "user", None)], "conv_id int, turn int, role string, text string")
+    digests = conversation_digests(format_turns(text_parts(turns.withColumn("conv_id", turns["conv_id"].cast(kind)))))
+    assert dict(digests.dtypes)["conv_id"] == kind
+    assert sorted((str(r.conv_id), r.n_turns, r.loss_chars) for r in digests.collect()) == [("1", 2, 3), ("2", 1, 0)]

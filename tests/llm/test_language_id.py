@@ -19,13 +19,26 @@ def all_ways(word, chances):
 
 
 def test_forward_sums_every_segmentation():
-    pieces = [bytes([b]) for b in b"abc "] + [b"ab", b"bc", b" a", b"abc"]
+    pieces = [bytes([b]) for b in b"abc "] + [b"ab", b"bc", b" a", b"abc", b"abcabcabcab"]
     chances = np.linspace(0.05, 0.3, len(pieces))[:, None]
     finder, table = lid.Pieces(pieces), np.vstack([chances, [[0]]])
-    for word in (b" abc", b"aabcab", b"c"):
+    for word in (b" abc", b"aabcab", b"c", b"cabcabcabcabc"):
         (at, rows), = lid.by_length([word])
-        total = lid.forward(finder.at(rows), len(word), table)[-1][0, 0]
-        assert math.isclose(total, all_ways(word, dict(zip(pieces, chances[:, 0]))))
+        sums, scale = lid.forward(finder.ending(rows), table)
+        assert math.isclose(sums[0, -1, 0], all_ways(word, dict(zip(pieces, chances[:, 0])))) and scale == 0
+
+
+def test_long_words_are_scored_whole():
+    pieces, table = [b"a", b"b", b"ab"], np.array([[0.001, 0.002], [0.003, 0.001], [0.005, 0.004], [0, 0]])
+    word = b"ab" * 2000
+    sums, scale = lid.forward(lid.Pieces(pieces).ending(next(lid.by_length([word]))[1]), table)
+    # Every "ab" is one piece or two.
+    assert np.allclose(np.log(sums[0, -1]) + scale[0], 2000 * np.log([0.005 + 0.001 * 0.003, 0.004 + 0.002 * 0.001]))
+
+
+def test_only_letters_make_words():
+    assert lid.words_of("½ ² Ⅷ _ 12 ٣") == []
+    assert lid.words_of("Ab½c d_e Ñandú 日本" + "x" * 40) == ["ab", "c", "d", "e", "ñandú", "日本" + "x" * 40]
 
 
 def test_held_out_accuracy(spark, root):

@@ -14,8 +14,8 @@ def test_every_decision_takes_effect(spark):
     folder = new_dir(spark, "pipeline-test")
     line = "\nSubscribe to our newsletter today"
     texts = {1: EN.format("the"), 2: EN.format("the").upper(), 3: FR.format("Anne") + line, 4: "the fox said " + ITEM + " to the dog", 5: None, 6: "12 34", 7: "the dog and the fox" + line, 8: "the cat" + line}
-    rows = [(i, t, "fr" if i == 3 else "en", "s", len(t or ""), "extra") for i, t in texts.items()]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, keys string")
+    rows = [(i, t, "fr" if i == 3 else "en", "s", len(t or ""), "extra", "x", "y") for i, t in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, keys string, holder string, dropped_id string")
     docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     stage = docs
