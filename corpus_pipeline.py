@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keypool.llm.byte_bpe import RANKS, decode, encode
-from keypool.llm.common import read_table, saved, tokenizer_file
+from keypool.llm.common import for_join, fresh_name, read_table, saved, tokenizer_file
 from keypool.llm.decontaminate import find_contamination
 from keypool.llm.language_id import UNKNOWN, VOCABULARY, language, learn_languages
 from keypool.llm.line_dedup import drop_shared_lines
@@ -31,16 +31,25 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles."""
-    extra = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("extra_id")).distinct()
-    return docs.join(extra, docs["doc_id"] == extra["extra_id"], "left_anti")
+    """Keep one document of each group that shares 80 % of its five-word shingles.
+
+    Rows with the same doc_id are one document, which stays or goes as a whole.
+    """
+    extra = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    return without(docs, extra, "near-duplicates")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     found = find_contamination(docs, read_table(spark, folder, "benchmark"))
-    leaks = found.where("n_hit > 0").select(F.col("doc_id").alias("leak_id")).distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["leak_id"]), "left_anti")
+    return without(docs, found.where("n_hit > 0").select("doc_id").distinct(), "contaminated")
+
+
+def without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
+    """``docs`` but those whose doc_id is in ``dropped``."""
+    key = fresh_name(docs, "dropped_id")
+    gone = for_join(dropped.select(F.col("doc_id").alias(key)), name)
+    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col(key)), "left_anti")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
