@@ -22,7 +22,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """At least ``size`` powers of ``BASE`` and of its inverse, modulo 2**64."""
-    return _powers(1 << max(21, size.bit_length()))
+    return _powers(1 << max(20, size.bit_length()))
 
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
