@@ -3,8 +3,9 @@
 Two Bloom filters find the few lines worth comparing.  Each task sends 8-byte
 hashes of its lines, at most two of a kind, to the task that owns their slice
 of the filters.  A hash already in the once-seen filter enters the twice-seen
-one.  Only lines in the twice-seen filter, of one size at any input, are then
-shuffled and counted exactly, so a false hit costs time and changes nothing.
+one.  Only lines in the twice-seen filter are then shuffled and counted
+exactly, so a false hit costs time and changes nothing.  Both filters and the
+number of slices follow the size of the texts.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +24,9 @@ from pyspark.sql import functions as F
 from keypool.llm.common import fresh_name, read_table, saved
 
 SPACE = " \t\n\x0b\x0c\r"
-SLICES = 64
-ONCE_BITS = 1 << 27  # of each slice's once-seen filter, held by one task at a time
-TWICE_BITS = 1 << 22  # of each slice's twice-seen filter; all slices make 32 MB
+BITS = 10  # of a filter for each line it may hold: about one false hit in a hundred
+ONCE_BITS = 1 << 27  # at most in a slice's once-seen filter, held by one task at a time
+TWICE_BITS = 1 << 30  # at most in all twice-seen filters, which every executor gets
 
 
 def line_key(line: str, shortest: int) -> bytes | None:
@@ -38,17 +40,44 @@ def line_keys(text: str | None, shortest: int) -> set[bytes]:
     return {k for line in (text or "").split("\n") if (k := line_key(line, shortest))}
 
 
+class FilterSizes(NamedTuple):
+    """Number of slices, and bits of each slice's two filters (multiples of 8)."""
+
+    slices: int
+    once: int
+    twice: int
+
+
+def filter_sizes(docs: DataFrame, shortest: int) -> FilterSizes:
+    """Sizes for the most lines of ``shortest`` characters that the texts can hold.
+
+    The twice-seen filters have room for a third of the lines, up to 100
+    million repeated ones.  Beyond that, more other lines are shuffled with them.
+    """
+    size = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    lines = size // (max(shortest, 1) + 1) + 1
+    slices = max(docs.sparkSession.sparkContext.defaultParallelism, -(-lines * BITS // ONCE_BITS))
+    once = -(-lines * BITS // slices)
+    twice = min(once // 3, TWICE_BITS // slices)
+    return FilterSizes(slices, once + -once % 8, twice + -twice % 8 or 8)
+
+
 class BloomFilter:
-    """A set of 64-bit hashes that may hold more than was added, never less."""
+    """A set of 64-bit hashes that may hold more than was added, never less.
+
+    ``data`` may join the filters of several slices.
+    """
 
     def __init__(self, bits: int, data: bytes | None = None):
         self.bits = np.uint64(bits)
         self.data = np.frombuffer(data, np.uint8) if data else np.zeros(bits // 8, np.uint8)
+        self.slices = np.uint64(8 * len(self.data) // bits)
 
     def _places(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         step = (hashes >> np.uint64(32)) | np.uint64(1)
+        first = hashes % self.slices * self.bits
         for i in range(4):
-            place = ((hashes >> np.uint64(8)) + np.uint64(i) * step) % self.bits
+            place = first + ((hashes >> np.uint64(8)) + np.uint64(i) * step) % self.bits
             yield place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8)
 
     def add(self, hashes: np.ndarray) -> None:
@@ -66,7 +95,7 @@ def hashes_of(keys: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys))
 
 
-def twice_seen(docs: DataFrame, shortest: int) -> dict[int, bytes]:
+def twice_seen(docs: DataFrame, shortest: int, sizes: FilterSizes) -> dict[int, bytes]:
     """The twice-seen filter's slices, compressed."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,9 +103,11 @@ def twice_seen(docs: DataFrame, shortest: int) -> dict[int, bytes]:
             keys = [k for text in batch.column(0) for k in line_keys(text.as_py(), shortest)]
             hashes, counts = np.unique(hashes_of(keys), return_counts=True)
             hashes = np.concatenate([hashes, hashes[counts > 1]])
-            slices = hashes % np.uint64(SLICES)
-            packed = {s: hashes[slices == s].tobytes() for s in np.unique(slices).tolist()}
-            yield pa.RecordBatch.from_arrays([pa.array(list(packed), pa.int32()), pa.array(list(packed.values()), pa.binary())], ["slice", "hashes"])
+            slices = hashes % np.uint64(sizes.slices)
+            order = np.argsort(slices, kind="stable")
+            found, starts = np.unique(slices[order], return_index=True)
+            packed = [own.tobytes() for own in np.split(hashes[order], starts[1:])][: len(found)]
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(packed, pa.binary())], ["slice", "hashes"])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = once = twice = None
@@ -89,7 +120,7 @@ def twice_seen(docs: DataFrame, shortest: int) -> dict[int, bytes]:
                 if part != current:
                     if twice:
                         yield close()
-                    current, once, twice = part, BloomFilter(ONCE_BITS), BloomFilter(TWICE_BITS)
+                    current, once, twice = part, BloomFilter(sizes.once), BloomFilter(sizes.twice)
                 hashes, counts = np.unique(np.frombuffer(packed, np.uint64), return_counts=True)
                 twice.add(hashes[(counts > 1) | once.has(hashes)])
                 once.add(hashes)
@@ -97,28 +128,26 @@ def twice_seen(docs: DataFrame, shortest: int) -> dict[int, bytes]:
             yield close()
 
     sent = docs.select("text").mapInArrow(send, "slice int, hashes binary")
-    built = sent.repartition(SLICES, "slice").sortWithinPartitions("slice").mapInArrow(build, "slice int, filter binary")
+    built = sent.repartition(sizes.slices, "slice").sortWithinPartitions("slice").mapInArrow(build, "slice int, filter binary")
     return {r["slice"]: bytes(r["filter"]) for r in built.collect()}
 
 
-def repeated_lines(docs: DataFrame, min_docs: int, shortest: int) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_docs: int, shortest: int, sizes: FilterSizes | None = None) -> DataFrame:
     """Lines to drop: doc_id and keys, digests of the lines that ``min_docs``
     documents or more hold and a larger doc_id keeps."""
     spark = docs.sparkSession
-    filters = spark.sparkContext.broadcast(twice_seen(docs, shortest))
+    sizes = sizes or filter_sizes(docs, shortest)
+    filters = spark.sparkContext.broadcast(twice_seen(docs, shortest, sizes))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def suspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = {s: BloomFilter(TWICE_BITS, zlib.decompress(data)) for s, data in filters.value.items()}
+        none = zlib.compress(bytes(sizes.twice // 8))
+        known = BloomFilter(sizes.twice, b"".join(zlib.decompress(filters.value.get(s, none)) for s in range(sizes.slices)))
         for batch in batches:
             keys = [list(line_keys(text.as_py(), shortest)) for text in batch.column(1)]
             rows = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
             flat = [k for own in keys for k in own]
-            hashes = hashes_of(flat)
-            slices, hit = hashes % np.uint64(SLICES), np.zeros(len(flat), bool)
-            for s, own in known.items():
-                at = np.flatnonzero(slices == s)
-                hit[at] = own.has(hashes[at])
+            hit = known.has(hashes_of(flat))
             digests = [hashlib.sha256(flat[i]).digest() for i in np.flatnonzero(hit)]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows[hit])), pa.array(digests, pa.binary())], ["doc_id", "key"])
 

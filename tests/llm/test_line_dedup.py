@@ -7,7 +7,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from keypool.llm.line_dedup import BloomFilter, dedup_lines, line_dedup_report
+from keypool.llm import line_dedup
+from keypool.llm.line_dedup import BloomFilter, FilterSizes, dedup_lines, filter_sizes, line_dedup_report, repeated_lines
 
 COMMON = "  This Line Is In Many Documents\t"
 ROWS = [(i, f"own line number {i} of this text\n{COMMON if i % 2 else COMMON.lower()}\nshort\n{COMMON}\x0b", "x") for i in range(40)]
@@ -59,6 +60,20 @@ def test_filter_never_forgets():
     assert seen.has(hashes[:2500]).all() and seen.has(hashes[2500:]).mean() < 0.05
 
 
+def test_full_filters_change_nothing(spark):
+    docs = spark.createDataFrame(ROWS, "doc_id long, text string, keys string").repartition(6)
+    exact, full = ({(r.doc_id, *sorted(r["keys"])) for r in repeated_lines(docs, 3, 20, sizes).collect()} for sizes in (None, FilterSizes(3, 8, 8)))
+    assert exact == full and len(exact) > 40
+
+
+def test_slices_follow_the_size_of_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "ONCE_BITS", 1 << 10)
+    docs = spark.createDataFrame([("a line of the text\n" * 1000,)] * 20, "text string")
+    few, many = filter_sizes(docs.limit(10), 20), filter_sizes(docs, 20)
+    assert many.slices == pytest.approx(2 * few.slices, rel=0.01)
+    assert max(few.once, many.once) <= (1 << 10) + 8
+
+
 @pytest.mark.parametrize("size", ["sf0.01"])
 def test_report_on_documents(spark, root, size):
     import hashlib
