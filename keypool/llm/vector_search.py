@@ -2,11 +2,12 @@
 
 Vectors get binary codes from rotations learned on a sample (iterative
 quantization: principal axes, then the rotation that brings the vectors
-closest to the corners of a cube).  A code is cut into substrings, each with
-an index of its own.  Two codes that differ in at most r bits differ in at
-most r/m bits in one of m substrings, so probing every substring within that
-distance retrieves all codes within r.  Those are ranked by exact distance.
-The radius is measured: it holds nearly all true neighbours of some queries.
+closest to the corners of a cube).  A code is cut into substrings of 16 bits,
+each with an index of its own.  Codes that differ in fewer than m * (reach + 1)
+bits differ in at most ``reach`` bits in one of m substrings, so probing every
+substring that far retrieves them all.  What is found is ranked by exact
+distance.  The reach and the number of substrings are measured: the cheapest
+pair that finds nearly all true neighbours of some queries.
 """
 
 from __future__ import annotations
@@ -24,56 +25,63 @@ from keypool.llm.common import read_table
 SAMPLE = 10_000  # vectors at most that the codes are learned from
 BLOCK = 8_192  # vectors about in an indexed block
 QUERIES = 4_096  # queries about that meet a block at once
-TRIALS = 256  # queries at most that the radius is measured on
-ONES = np.array([bin(v).count("1") for v in range(256)], np.uint8)
+TRIALS = 256  # queries at most that the reach is measured on
+CODE_BITS = 1024  # of a code at least
+BITS = 16  # of a substring
+REACHES = 5  # reaches to choose from, 0 and up; beyond them every row is compared
+ONES = np.bitwise_count(np.arange(1 << BITS, dtype=np.uint16))
+PROBES = [np.flatnonzero(ONES <= reach) for reach in range(REACHES)]
 
 
 @dataclass(frozen=True)
 class BinaryCodes:
-    """Centre and rotations that turn a vector into a code of bytes."""
+    """Centre and rotations that turn a vector into a code of 16-bit substrings."""
 
     centre: np.ndarray
     axes: np.ndarray
 
     def codes(self, vectors: np.ndarray) -> np.ndarray:
-        return np.packbits((vectors - self.centre) @ self.axes > 0, axis=1)
+        return np.packbits((vectors - self.centre) @ self.axes > 0, axis=1).view(np.uint16)
 
 
-def learn_codes(vectors: np.ndarray, rotations: int = 4, rounds: int = 20, seed: int = 11) -> BinaryCodes:
-    """Learn ``rotations`` independent rotations; a code has that many bits per dimension."""
+def learn_codes(vectors: np.ndarray, bits: int = CODE_BITS, rounds: int = 20, seed: int = 11) -> BinaryCodes:
+    """Learn rotations from different starts, one bit per dimension each, until a code has ``bits``."""
     random = np.random.default_rng(seed)
     centre = vectors.mean(axis=0)
     _, _, axes = np.linalg.svd(np.cov((vectors - centre).T).reshape(vectors.shape[1], -1))
     projected, learned = (vectors - centre) @ axes.T, []
-    for _ in range(rotations):
+    for _ in range(-(-bits // vectors.shape[1])):
         turn, _ = np.linalg.qr(random.normal(size=(vectors.shape[1],) * 2))
         for _ in range(rounds):
             left, _, right = np.linalg.svd(projected.T @ np.sign(projected @ turn))
             turn = left @ right
         learned.append(axes.T @ turn)
     codes = np.concatenate(learned, axis=1)
-    codes = np.pad(codes, ((0, 0), (0, -codes.shape[1] % 8)))
+    codes = np.pad(codes, ((0, 0), (0, -codes.shape[1] % BITS)))
     return BinaryCodes(centre, codes)
 
 
 class MultiIndex:
-    """An index of codes for each of their bytes."""
-
-    def __init__(self, codes: np.ndarray):
-        self.codes = codes
-        self.order = np.argsort(codes, axis=0, kind="stable").T
-        self.starts = np.stack([np.searchsorted(np.sort(column), np.arange(257)) for column in codes.T])
-
-    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
-        """Rows whose code differs from ``code`` in at most ``radius`` bits."""
-        found = np.zeros(len(self.codes), bool)
-        reach = radius // len(code)
-        for byte, order, starts in zip(code, self.order, self.starts):
-            probes = np.flatnonzero(ONES[np.arange(256) ^ byte] <= reach)
-            for at, to in zip(starts[probes], starts[probes + 1]):
-                found[order[at:to]] = True
-        rows = np.flatnonzero(found)
-        return rows[ONES[self.codes[rows] ^ code].sum(axis=1, dtype=np.int64) <= radius]
+    """An index of codes for each of their first ``substrings`` substrings."""
+
+    def __init__(self, codes: np.ndarray, substrings: int):
+        used = codes[:, :substrings]
+        self.rows = len(codes)
+        self.order = np.argsort(used, axis=0, kind="stable").T
+        counts = np.stack([np.bincount(column, minlength=1 << BITS) for column in used.T])
+        self.starts = np.pad(np.cumsum(counts, axis=1, dtype=np.int32), ((0, 0), (1, 0)))
+
+    def candidates(self, code: np.ndarray, reach: int) -> np.ndarray:
+        """Rows with a substring that differs from that of ``code`` in at most ``reach`` bits."""
+        if reach >= REACHES:
+            return np.arange(self.rows)
+        found = np.zeros(self.rows, bool)
+        for value, order, starts in zip(code, self.order, self.starts):
+            probes = PROBES[reach] ^ int(value)
+            first, counts = starts[probes], starts[probes + 1] - starts[probes]
+            within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            found[order[np.repeat(first, counts) + within]] = True
+        return np.flatnonzero(found)
 
 
 def true_neighbours(
@@ -82,12 +90,13 @@ def true_neighbours(
     """A function that compares batches of rows with all of ``vectors``.
 
     It returns the ``k`` nearest rows of its batches for each vector, as
-    query_id, vec_id, score (squared distance) and bits in which the codes differ.
+    query_id, vec_id, score (squared distance) and needed: for each reach, how
+    many substrings an index needs to find the row.
     """
     centred, codes = vectors - learned.centre, learned.codes(vectors)
 
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best = pd.DataFrame({"query_id": ids[:0], "vec_id": ids[:0], "score": np.zeros(0), "bits": ids[:0]})
+        best = pd.DataFrame({"query_id": ids[:0], "vec_id": ids[:0], "score": np.zeros(0), "needed": np.zeros(0, object)})
         for batch in batches:
             for at in range(0, len(batch), BLOCK):
                 part = batch.iloc[at : at + BLOCK]
@@ -98,64 +107,63 @@ def true_neighbours(
                 column = np.argpartition(score, min(k, len(own)) - 1, axis=1)[:, :k]
                 query = np.repeat(np.arange(len(ids)), column.shape[1])
                 column = column.ravel()
-                bits = ONES[learned.codes(rows)[column] ^ codes[query]].sum(axis=1, dtype=np.int64)
-                found = pd.DataFrame({"query_id": ids[query], "vec_id": own[column], "score": score[query, column], "bits": bits})
+                apart = ONES[learned.codes(rows)[column] ^ codes[query]]
+                hits = [np.pad(apart <= reach, ((0, 0), (0, 1)), constant_values=True) for reach in range(REACHES)]
+                needed = np.stack([hit.argmax(axis=1) + 1 for hit in hits], axis=1)
+                found = pd.DataFrame({"query_id": ids[query], "vec_id": own[column], "score": score[query, column], "needed": list(needed)})
                 best = pd.concat([best, found[np.isfinite(found["score"])]]).sort_values(["score", "vec_id"]).groupby("query_id").head(k)
         yield best
 
     return compare
 
 
-def measured_radius(rows: DataFrame, is_query, learned: BinaryCodes, k: int, recall: float) -> int:
-    """The smallest radius that holds the share ``recall`` of the true neighbours.
+def measured_reach(rows: DataFrame, is_query, learned: BinaryCodes, k: int, recall: float) -> tuple[int, int]:
+    """Reach and number of substrings that find the share ``recall`` of the true
+    neighbours with the fewest rows compared.
 
-    They are found by comparing up to ``TRIALS`` of the queries with every row.
+    The neighbours come from comparing up to ``TRIALS`` of the queries with every row.
     """
     trials = rows.where(is_query).orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIALS).collect()
-    everything = 8 * learned.codes(learned.centre[None]).shape[1]
     if not trials:
-        return everything
+        return REACHES, 1
     compare = true_neighbours(np.array([r.vec_id for r in trials]), np.array([r.embedding for r in trials]), learned, k)
-    found = rows.mapInPandas(compare, "query_id long, vec_id long, score double, bits long")
+    found = rows.mapInPandas(compare, "query_id long, vec_id long, score double, needed array<long>")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    nearest_rows = found.withColumn("rank", rank).where(F.col("rank") <= k)
-    counts = dict(nearest_rows.groupBy("bits").count().collect())
-    reached = 0
-    for bits in sorted(counts):
-        reached += counts[bits]
-        if reached >= recall * sum(counts.values()):
-            return bits
-    return everything
+    needed = np.array([r.needed for r in found.withColumn("rank", rank).where(F.col("rank") <= k).select("needed").collect()])
+    if not len(needed):
+        return REACHES, 1
+    counts = np.quantile(needed, recall, axis=0, method="higher")
+    substrings = learned.codes(learned.centre[None]).shape[1]
+    choices = [(n * len(PROBES[reach]), reach, int(n)) for reach, n in enumerate(counts) if n <= substrings]
+    return min(choices)[1:] if choices else (REACHES, 1)
 
 
 def search_block(
-    ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, learned: BinaryCodes, k: int, radius: int
+    ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, learned: BinaryCodes, k: int, reach: int, substrings: int
 ) -> pd.DataFrame:
     """The ``k`` nearest found in a block for each query, without the query's own row.
 
-    The radius grows until ``k`` rows are found or all are.
+    The reach grows until ``k`` rows are found or all are.
     """
-    index, found = MultiIndex(learned.codes(vectors)), []
-    bits = 8 * index.codes.shape[1]
+    index, found = MultiIndex(learned.codes(vectors), substrings), []
     for query_id, query, code in zip(query_ids, queries, learned.codes(queries)):
-        reach = radius
-        while len(rows := (r := index.within(code, reach))[ids[r] != query_id]) < k and reach < bits:
-            reach = min(bits, reach + bits // 8)
+        own = reach
+        while len(rows := (r := index.candidates(code, own))[ids[r] != query_id]) < k and own < REACHES:
+            own += 1
         distance = np.sqrt(((vectors[rows] - query) ** 2).sum(axis=1))
         best = np.lexsort((ids[rows], distance))[:k]
         found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[rows][best], "score": distance[best]}))
     return pd.concat(found)
 
 
-def nearest(vectors: DataFrame, is_query, k: int = 10, radius_share: float = 0.42, recall: float = 0.98) -> DataFrame:
+def nearest(vectors: DataFrame, is_query, k: int = 10, recall: float = 0.98) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` (vec_id, embedding) for each query row.
 
     ``is_query`` is a condition on vec_id.  Returns query_id, rank, vec_id and
     score, the Euclidean distance; ties go to the smaller vec_id; a query with
-    fewer other rows gets all of them.  ``radius_share`` is the share of code
-    bits within which a code counts as near at least; the radius grows until it
-    holds the share ``recall`` of the true neighbours of up to ``TRIALS`` of the
-    queries.  Larger shares find more and take longer.
+    fewer other rows gets all of them.  The index is made to find the share
+    ``recall`` of the true neighbours of up to ``TRIALS`` of the queries.
+    Larger shares find more and take longer.
 
     Vectors that are null, all zero, hold a null or non-finite number, or
     differ in length from most of the learning sample take no part.  Rows are
@@ -179,8 +187,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, radius_share: float = 0.4
     size = max(sorted(set(lengths)), key=lengths.count)
     learned = learn_codes(np.array([v for v in sample if len(v) == size]))
     rows = rows.where(F.size("embedding") == size)
-    least = int(radius_share * 8 * learned.codes(np.zeros((1, size))).shape[1])
-    radius = max(least, measured_radius(rows, is_query, learned, k, recall))
+    reach, substrings = measured_reach(rows, is_query, learned, k, recall)
 
     blocks, groups = -(-total // BLOCK), -(-max(1, rows.where(is_query).count()) // QUERIES)
     hashed = F.xxhash64("vec_id")
@@ -193,7 +200,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, radius_share: float = 0.4
         if block.empty or queries.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         sides = [x for df in (block, queries) for x in (df["vec_id"].to_numpy(), np.stack(df["embedding"]).astype(float))]
-        return search_block(*sides, learned, k, radius)
+        return search_block(*sides, learned, k, reach, substrings)
 
     found = kept.groupBy("block", "group").cogroup(asked.groupBy("block", "group")).applyInPandas(search, schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keypool.llm.vector_search import MultiIndex, nearest, nearest_embeddings
+from keypool.llm.vector_search import MultiIndex, learn_codes, measured_reach, nearest, nearest_embeddings
 
 
 def brute(ids, vectors, query, k=10):
@@ -17,13 +17,26 @@ def brute(ids, vectors, query, k=10):
     return [(int(ids[i]), float(distance[i])) for i in order]
 
 
-def test_index_retrieves_every_code_within_the_radius():
-    codes = np.random.default_rng(1).integers(0, 256, (500, 4), np.uint8)
-    index = MultiIndex(codes)
-    bits = np.unpackbits(codes, axis=1)
-    for radius in (0, 3, 9, 14):
-        expected = np.flatnonzero((bits != bits[7]).sum(axis=1) <= radius)
-        assert np.array_equal(index.within(codes[7], radius), expected)
+def test_index_retrieves_every_code_within_reach():
+    codes = np.random.default_rng(1).integers(0, 1 << 16, (3000, 4), np.uint16)
+    index = MultiIndex(codes, 3)
+    apart = np.bitwise_count(codes[:, :3] ^ codes[7, :3])
+    for reach in range(5):
+        found = index.candidates(codes[7], reach)
+        assert np.array_equal(found, np.flatnonzero((apart <= reach).any(axis=1)))
+        assert set(np.flatnonzero(apart.sum(axis=1) < 3 * (reach + 1))) <= set(found)
+    assert len(index.candidates(codes[7], 5)) == 3000
+
+
+def test_index_leaves_most_rows_out(spark, root):
+    ids, vectors = embeddings(spark, os.path.join(root, "sf0.1"))
+    rows = spark.createDataFrame(list(zip(ids.tolist(), vectors.tolist())), "vec_id long, embedding array<double>")
+    learned = learn_codes(vectors)
+    reach, substrings = measured_reach(rows, F.col("vec_id") % 100 == 0, learned, 10, 0.98)
+    codes = learned.codes(vectors)
+    index = MultiIndex(codes, substrings)
+    share = np.mean([len(index.candidates(code, reach)) for code in codes[::20]]) / len(codes)
+    assert share < 0.5
 
 
 def recall(rows, ids, vectors):
