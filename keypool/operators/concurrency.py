@@ -10,20 +10,15 @@ device) unless a device they requested a key for holds it already.
 
 Time is cut into ``slot_minutes`` slots.  The computation is a sweep line:
 
-1. each holder's hold starts are reduced to distinct slots (map-side), so a
-   holder with a huge share of rows is at most one row per slot;
-2. per holder, starts closer than the hold length merge into one interval
-   (a window partitioned by holder; each partition is bounded by the slots
-   in the period, whatever the log volume);
-3. every interval adds +1 at its first slot and -1 after its last; deltas
-   are summed per slot, and the number of holders at a slot is the running
-   sum of deltas.  The running sum is two-level: a prefix over per-day
-   totals (one row per day, the only unpartitioned window) gives each day's
-   holders carried in at midnight, and a window partitioned by day adds the
-   day's own deltas, so the slot-level work is spread over the days;
+1. each hold is cut at midnight into pieces of one day;
+2. per holder and day, a piece lasts until its end or until the holder's next
+   piece begins, so overlapping holds count once (a window partitioned by
+   holder and day: a holder with a huge share of rows is spread over the days);
+3. every piece adds +1 at its first slot and -1 after its last; these are
+   summed per slot (map-side), and the number of holders at a slot is the
+   running sum within its day;
 4. the daily peak is the largest running value among that day's slots,
-   including the day's first slot so that holds carried over from the
-   previous day count.
+   including the day's first slot, so that days without a hold have a peak of 0.
 """
 
 from __future__ import annotations
@@ -95,14 +90,16 @@ def _weighted_holders(starts: DataFrame) -> DataFrame:
         holder("customer:", customer, 1),
         F.when(asked, holder("asked:", customer, -1)),
     )
-    return starts.select("slot", F.explode(holders).alias("h")).where("h is not null").select("slot", "h.*").distinct()
+    return starts.select("slot", F.explode(holders).alias("h")).where("h is not null").select("slot", "h.*")
 
 
-def untimed_devices(requests: DataFrame, rules: DemandRules) -> DataFrame:
+def untimed_devices(requests: DataFrame, rules: DemandRules, tasks: int | None = None) -> DataFrame:
     """Per day, devices whose requests have no clock time that day: keys that
     may have been held at the peak on top of those counted."""
     days = requests.select(request_day("Date").alias("date"), device_name().alias("device"), F.col("Date").rlike(TIMED_REQUEST).alias("timed"))
-    days = days.where(F.col("date").between(F.lit(rules.start), F.lit(rules.end))).groupBy("date", "device").agg(F.max("timed").alias("timed"))
+    days = days.where(F.col("date").between(F.lit(rules.start), F.lit(rules.end)))
+    days = days.repartition(tasks, "date", "device") if tasks else days
+    days = days.groupBy("date", "device").agg(F.max("timed").alias("timed"))
     return days.groupBy("date").agg(F.count_if(~F.col("timed")).alias("untimed"))
 
 
@@ -112,12 +109,14 @@ def peak_concurrency(
     rules: DemandRules = DEFAULT_RULES,
     hold_minutes: int = 120,
     slot_minutes: int = 5,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Per window day: the peak of keys held at once, when it occurs, customers
     starting to hold one that day, and an upper bound with untimed requests.
 
     ``views`` and ``requests`` hold only rows that need a key: plays of locked
-    titles and requests of listed customers.
+    titles and requests of listed customers.  ``tasks`` is the number of tasks
+    that holders and devices are dealt over; Spark chooses it by default.
     """
     if (24 * 60) % slot_minutes or hold_minutes < slot_minutes:
         raise ValueError("slot_minutes must divide a day and not exceed hold_minutes")
@@ -133,37 +132,40 @@ def peak_concurrency(
         starts = starts.unionByName(part)
     starts = _weighted_holders(starts)
 
-    by_holder = Window.partitionBy("holder").orderBy("slot")
-    breaks = F.when(F.col("slot") - F.lag("slot").over(by_holder) < F.lit(k), F.lit(0)).otherwise(F.lit(1))
-    sessions = starts.withColumn("_new", breaks).withColumn("_sid", F.sum("_new").over(by_holder))
-    intervals = sessions.groupBy("holder", "weight", "_sid").agg(
-        F.min("slot").alias("first"), (F.max("slot") + F.lit(k)).alias("after")
+    first_day, last_day = (F.unix_date(F.lit(day)) for day in (rules.start, rules.end))
+    day_of = lambda slot: F.floor(slot / F.lit(per_day)).cast("int")
+    begins, ends = F.col("day") * F.lit(per_day), (F.col("day") + 1) * F.lit(per_day)
+    days = F.sequence(day_of(F.col("slot")), day_of(F.col("slot") + F.lit(k - 1)))
+    pieces = starts.select("holder", "weight", "slot", F.explode(days).alias("day")).where(F.col("day").between(first_day, last_day))
+    pieces = pieces.select(
+        "holder",
+        "weight",
+        "day",
+        F.greatest("slot", begins).alias("first"),
+        F.least(F.col("slot") + F.lit(k), ends).alias("after"),
+        (F.col("slot") >= begins).alias("starts"),
     )
-    deltas = intervals.select(F.col("first").alias("slot"), F.col("weight").alias("d")).unionByName(
-        intervals.select(F.col("after").alias("slot"), (-F.col("weight")).alias("d"))
+    key = ["holder", "weight", "day"]
+    pieces = pieces.repartition(tasks, *key) if tasks else pieces
+    by_holder = Window.partitionBy(*key).orderBy("first", "after", "starts")
+    # Holds are equally long, so in this order no piece ends before an earlier one.
+    new = F.col("starts") & ~F.lag("starts", 1, False).over(by_holder) & F.col("holder").startswith("customer:")
+    held = pieces.select(
+        "day", "weight", "first", F.least("after", F.lead("first").over(by_holder)).alias("after"), new.cast("int").alias("starting")
     )
-    first_slot = F.unix_date(F.lit(rules.start)).cast("bigint") * F.lit(per_day)
-    last_slot = (F.unix_date(F.lit(rules.end)).cast("bigint") + F.lit(1)) * F.lit(per_day) - F.lit(1)
-    midnights = deltas.sparkSession.range(1).select(
-        F.explode(F.sequence(first_slot, last_slot, F.lit(per_day))).alias("slot"), F.lit(0).alias("d")
-    )
-    day_of = F.floor(F.col("slot") / F.lit(per_day)).cast("int")
-    per_slot = deltas.unionByName(midnights).groupBy("slot").agg(F.sum("d").alias("d")).withColumn("_day", day_of)
-    totals = per_slot.groupBy("_day").agg(F.sum("d").alias("_total"))
-    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select("_day", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_carry"))
-    within = Window.partitionBy("_day").orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
-    running = per_slot.join(carried, "_day", "inner").withColumn("held", F.col("_carry") + F.sum("d").over(within))
-    in_window = running.where(F.col("slot").between(first_slot, last_slot))
-    day = F.date_from_unix_date(F.floor(F.col("slot") / F.lit(per_day)).cast("int"))
-    peaks = in_window.groupBy(day.alias("date")).agg(
+    change = lambda slot, d, starting: F.struct(slot.alias("slot"), d.alias("d"), starting.alias("starting"))
+    changes = F.array(change(F.col("first"), F.col("weight"), F.col("starting")), change(F.col("after"), -F.col("weight"), F.lit(0)))
+    midnights = starts.sparkSession.range(1).select(F.explode(F.sequence(first_day, last_day)).alias("day"))
+    midnights = midnights.select("day", begins.cast("bigint").alias("slot"), F.lit(0).alias("d"), F.lit(0).alias("starting"))
+    changed = held.select("day", F.explode(changes).alias("c")).select("day", "c.*").unionByName(midnights)
+    per_slot = changed.groupBy("day", "slot").agg(F.sum("d").alias("d"), F.sum("starting").alias("starting"))
+    within = Window.partitionBy("day").orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
+    peaks = per_slot.withColumn("held", F.sum("d").over(within)).groupBy(F.date_from_unix_date("day").alias("date")).agg(
         F.max("held").cast("bigint").alias("peak_concurrent_keys"),
         F.min_by("slot", F.struct(-F.col("held"), F.col("slot"))).alias("_peak_slot"),
+        F.sum("starting").alias("customers_starting"),
     )
-    starters = starts.groupBy(F.date_from_unix_date(F.floor(F.col("slot") / F.lit(per_day)).cast("int")).alias("date")).agg(
-        F.count_distinct(F.when(F.col("holder").startswith("customer:"), F.col("holder"))).alias("customers_starting")
-    )
-    out = peaks.join(starters, "date", "left").join(untimed_devices(requests, rules), "date", "left")
+    out = peaks.join(untimed_devices(requests, rules, tasks), "date", "left")
     return out.select(
         "date",
         "peak_concurrent_keys",

@@ -42,6 +42,9 @@ SESSIONS_START, SESSIONS_END = dt.date(2019, 1, 1), dt.date(2020, 12, 31)
 # Days without use after which a device could lose its key.
 IDLE_LIMITS = (0, 7, 30, 90, 365)
 
+# Rows of the logs, about, that one task of the concurrency report handles.
+TASK_ROWS = 1_000_000
+
 # First day and keys held of each stage of the proposed drawdown.
 DRAWDOWN_PLAN = (
     (dt.date(2020, 4, 3), 334_000),
@@ -155,12 +158,18 @@ def concurrent_key_demand(
 
 
 def key_peaks(inputs: Inputs, rules: DemandRules, hold_minutes: int) -> DataFrame:
-    """Daily peaks over the plays and requests that need a key."""
+    """Daily peaks over the plays and requests that need a key.
+
+    The number of tasks follows the rows of the logs, so that each task's
+    memory stays the same however long the logs are.
+    """
+    asks, plays = inputs.requests.count(), inputs.views_a.count() + inputs.views_b.count()
     locked = locked_titles(inputs.catalog, rules)
     views = [v.join(locked, "MovieID", "left_semi") for v in (inputs.views_a, inputs.views_b)]
     real = inputs.requests.where(F.col("CustomerID") != F.lit(rules.sentinel_id))
     asked = real.join(listed_customers(inputs.subscriptions, rules), "CustomerID", "left_semi")
-    return concurrency.peak_concurrency(views, asked, rules, hold_minutes)
+    # A request has up to three holders, a play has one.
+    return concurrency.peak_concurrency(views, asked, rules, hold_minutes, tasks=1 + (3 * asks + plays) // TASK_ROWS)
 
 
 def concurrency_capacity_report(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 import os
 
 import numpy as np
@@ -280,3 +281,27 @@ def test_concurrency_report_also_sizes_for_untimed_requests(spark, tmp_path):
     assert (timed.measure, timed.peak_day_ever, timed.avg_daily_demand) == ("peak_concurrent_keys", 1, 1)
     assert (bound.measure, bound.peak_day_ever, bound.avg_daily_demand) == ("upper_bound", 3, 2)
     assert bound.recommended_ceiling > timed.recommended_ceiling
+
+
+def test_concurrency_report_takes_more_tasks_for_longer_logs(spark, monkeypatch, capsys):
+    from keypool.plans import capacity
+    from keypool.sources.tables import Inputs
+
+    views = [(i, 10, f"2020-04-03 {i:02}:00:00") for i in range(1, 13)]
+    t = frames(spark, views_a=views, views_b=[], requests=[(1, "2020-04-03 10:10:00", "00:00:00:00:00:01")])
+    inputs = Inputs(t["title_catalog"], t["service_subscriptions"], t["key_requests"], t["view_log_a"], t["view_log_b"])
+    rules = DemandRules(start=dt.date(2020, 4, 3), end=dt.date(2020, 4, 3))
+    whole = capacity.key_peaks(inputs, rules, 120).collect()
+    monkeypatch.setattr(capacity, "TASK_ROWS", 2)
+    split = capacity.key_peaks(inputs, rules, 120)
+    assert split.collect() == whole
+    split.explain()
+    assert re.search(r"hashpartitioning\(holder\S* weight\S* day\S* 8\), REPARTITION_BY_NUM", capsys.readouterr().out)
+
+
+def test_concurrency_holds_of_more_than_a_day(spark):
+    views = [(1, 10, "2020-04-02 23:00:00"), (1, 10, "2020-04-03 01:00:00"), (2, 10, "2020-04-03 12:00:00")]
+    t = frames(spark, views_a=views, views_b=[], requests=[])
+    rules = DemandRules(start=dt.date(2020, 4, 3), end=dt.date(2020, 4, 6))
+    rows = concurrency.peak_concurrency([t["view_log_a"]], t["key_requests"], rules, hold_minutes=36 * 60).orderBy("date").collect()
+    assert [(r.peak_concurrent_keys, r.customers_starting) for r in rows] == [(2, 2), (2, 0), (0, 0), (0, 0)]
