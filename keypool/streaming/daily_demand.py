@@ -15,8 +15,9 @@ reduced to (customer, day) rows, the three are unioned, and
 * a per-day ``count`` of customers gives the demand, emitted in update mode:
   each micro-batch writes only the days it changed.
 
-State is one row per open customer-day plus one per day, and is checkpointed,
-so a restarted query continues without counting anyone twice.  The sink is a
+State is one row per open customer-day plus one per day.  It is kept on the
+executors' disks, so that it may outgrow their memory, and is checkpointed, so
+a restarted query continues without counting anyone twice.  The sink is a
 folder of per-batch parquet parts (``batch_id=N``): writes are append-only,
 and a micro-batch replayed after a failure writes the same rows again, so
 reading the latest batch per day gives an exactly-once view.  Compaction
@@ -27,7 +28,8 @@ long-running stream read one snapshot plus the batches after it.
 from __future__ import annotations
 
 import bisect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -46,6 +48,12 @@ from keypool.session import shared_dir
 # Columns of a batch in the sink, and with its number.
 SERIES = "date date, drm_keys_needed bigint"
 SNAPSHOT = f"{SERIES}, batch_id int"
+# Spark's default store would hold every customer-day in the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -136,6 +144,19 @@ def _sink_writer(sink: str):
     return write
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """``values`` as settings of the session, with the former ones back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def start_daily_demand(
     spark: SparkSession,
     paths: StreamPaths,
@@ -151,6 +172,7 @@ def start_daily_demand(
 
     ``available_now`` processes what has landed (in micro-batches of
     ``max_files_per_trigger`` files) and stops; otherwise the query runs on.
+    A checkpoint that was begun with another state store keeps that one.
     """
     counts = daily_counts(
         viewer_day_stream(spark, paths, catalog, subscriptions, rules, max_files_per_trigger), lateness_days
@@ -164,7 +186,8 @@ def start_daily_demand(
         writer = writer.queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with settings(spark, STATE_ON_DISK):  # a query keeps the settings it started with
+        return writer.start()
 
 
 def _latest(rows: DataFrame) -> DataFrame:

@@ -60,6 +60,20 @@ def test_stream_equals_batch_across_restart(spark):
     assert all(r.utilization_pct == round(r.drm_keys_needed * 100 / 334000, 2) for r in got)
 
 
+def test_state_is_kept_on_disk_and_settings_stay(spark):
+    t = frames(spark)
+    paths = stream_paths(tempfile.mkdtemp(prefix="keypool-stream-"))
+    for name, folder in (("view_log_a", paths.views_a), ("view_log_b", paths.views_b), ("key_requests", paths.requests)):
+        land(t[name], folder)
+    store = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(store)
+    q = start_daily_demand(spark, paths, t["title_catalog"], t["service_subscriptions"], available_now=True)
+    assert spark.conf.get(store) == before
+    q.awaitTermination()
+    operators = [o for p in q.recentProgress for o in p["stateOperators"]]
+    assert operators and all(any(k.startswith("rocksdb") for k in o["customMetrics"]) for o in operators)
+
+
 def test_late_rows_inside_and_beyond_allowance(spark):
     # Made-up plays of locked title 10: day 1, then day 10 twice, then a late
     # day-8 row (inside a 3-day allowance) and a late day-2 row (beyond it).
