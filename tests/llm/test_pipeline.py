@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+
 import corpus_pipeline
 from keypool.llm.common import new_dir
 
@@ -28,6 +30,13 @@ def test_every_decision_takes_effect(spark):
     assert {r.doc_id for r in result} == set(kept) and all(r.exact and r.n_tokens == len(r.token_ids) for r in result)
 
 
+def test_python_gets_documents_in_small_batches(spark):
+    count = lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches)
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    corpus_pipeline.drop_repeated_lines(spark, spark.createDataFrame([(1, "the cat")], "doc_id long, text string"), "")
+    assert max(r.n for r in spark.range(0, 2000, 1, 1).mapInArrow(count, "n long").collect()) <= 500
+
+
 def test_no_documents(spark):
     folder = new_dir(spark, "pipeline-test")
     spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(f"{folder}/documents.parquet")
